@@ -13,3 +13,11 @@ expressions and Structured Streaming.  Modules:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's Python functions (UDF bodies, mapInPandas callbacks) to the
+# executors by value, so workers need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
