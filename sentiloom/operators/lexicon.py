@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiloom.functions import text
+from sentiloom.functions.text import words
 
 MAX_BROADCAST_TERMS = 500_000
 
@@ -61,7 +62,7 @@ def _match_udf(broadcast_terms):
     def match_one(s: str) -> tuple[int, int]:
         terms = broadcast_terms.value
         score = hits = 0
-        for w in text.words(s):
+        for w in words(s):
             p = terms.get(w)
             if p is not None:
                 score += p
