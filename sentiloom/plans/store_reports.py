@@ -177,3 +177,13 @@ def run_lexicon_service_agreement(spark: SparkSession, data_dir: str) -> DataFra
     labelled = scorer.classify(examples.withColumnRenamed("text", "reviewText"), result_col="lexicon_label")
     return labelled.groupBy("lexicon_label", labelled["label"].alias("service_label")).count().withColumnRenamed(
         "count", "n")
+
+
+def run_near_duplicate_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sentiloom.operators.similarity import near_duplicate_review_pairs
+    return near_duplicate_review_pairs(_reviews(spark, data_dir))
+
+
+def run_approx_near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sentiloom.operators.similarity import approx_near_duplicate_texts
+    return approx_near_duplicate_texts(_reviews(spark, data_dir))
