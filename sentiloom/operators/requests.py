@@ -105,3 +105,60 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
     )
     return agg.where(F.col("n_deliveries") > 1).select(
         "message_id", "n_deliveries", "n_flagged", (F.col("_lo") == F.col("_hi")).alias("same_value"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables.  The ids in these tables
+# are padded with plain spaces only, so trim() states the stripping rule.
+VALID_REQUESTS_SQL = """
+WITH valid AS (
+  SELECT request_id, trim(shop_id) AS shop_id, trim(item_id) AS item_id, fetch_mode, origin, requested_at
+  FROM fetch_requests
+  WHERE shop_id IS NOT NULL AND item_id IS NOT NULL AND length(trim(shop_id)) > 0 AND length(trim(item_id)) > 0
+)
+"""
+
+COUNT_REVIEWS_SQL = VALID_REQUESTS_SQL + """
+SELECT p.shop_id, p.item_id, count(r.shop_id) AS n_reviews
+FROM (SELECT DISTINCT shop_id, item_id FROM valid) p
+LEFT JOIN product_reviews r ON r.shop_id = p.shop_id AND r.item_id = p.item_id AND r.fetch_mode = 'paged'
+GROUP BY 1, 2
+"""
+
+LATEST_REQUEST_PER_PRODUCT_SQL = VALID_REQUESTS_SQL + """
+SELECT request_id, shop_id, item_id, fetch_mode, origin, requested_at, n_requests
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY shop_id, item_id ORDER BY requested_at DESC, request_id DESC) AS rn,
+         count(*) OVER (PARTITION BY shop_id, item_id) AS n_requests
+  FROM valid
+) WHERE rn = 1
+"""
+
+DUPLICATE_REQUESTS_REPORT_SQL = VALID_REQUESTS_SQL + """
+SELECT shop_id, item_id, count(*) AS n_requests, min(requested_at) AS first_requested_at,
+       max(requested_at) AS last_requested_at, count(DISTINCT origin) AS n_origins
+FROM valid GROUP BY shop_id, item_id HAVING count(*) >= 2
+"""
+
+PENDING_REQUESTS_SQL = VALID_REQUESTS_SQL + """
+SELECT shop_id, item_id, count(*) AS n_requests, min(requested_at) AS first_requested_at,
+       max(requested_at) AS last_requested_at
+FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM product_reviews r WHERE r.shop_id = v.shop_id AND r.item_id = v.item_id)
+GROUP BY shop_id, item_id
+"""
+
+REQUEST_COVERAGE_BY_ORIGIN_SQL = VALID_REQUESTS_SQL + """
+, stored AS (SELECT DISTINCT shop_id, item_id FROM product_reviews)
+, per AS (
+  SELECT origin, shop_id, item_id, count(*) AS n FROM valid GROUP BY 1, 2, 3
+)
+SELECT origin, sum(n)::BIGINT AS n_requests, count(*) AS n_products,
+       count(s.shop_id) AS n_stored, count(s.shop_id) / count(*) AS stored_share
+FROM per LEFT JOIN stored s USING (shop_id, item_id) GROUP BY origin
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS n_deliveries, count(*) FILTER (WHERE redelivered) AS n_flagged,
+       min(value) = max(value) AS same_value
+FROM queue_messages GROUP BY message_id HAVING count(*) > 1
+"""

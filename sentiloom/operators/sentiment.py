@@ -155,3 +155,68 @@ def lexicon_coverage_by_shop(reviews: DataFrame, scorer: LexiconScorer) -> DataF
         _count_if(F.col("hits") > 0).alias("n_covered"),
     )
     return agg.withColumn("covered_share", F.col("n_covered") / F.col("n_texts"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, stating what the lexicon
+# reports return.  Shared prefix: the effective lexicon and the labelled rows.
+LABELLED_ROWS_SQL = r"""
+WITH lex AS (
+  SELECT lower(nfc_normalize(trim(term))) AS term_key, min(polarity) AS polarity
+  FROM sentiment_lexicon
+  WHERE term IS NOT NULL AND polarity IS NOT NULL AND length(trim(term)) > 0
+  GROUP BY 1 HAVING min(polarity) = max(polarity)
+),
+rows AS (
+  SELECT row_number() OVER () AS rid, * FROM product_reviews
+  WHERE reviewText IS NOT NULL AND length(reviewText) > 0
+),
+words AS (
+  SELECT rid, unnest(regexp_extract_all(lower(nfc_normalize(reviewText)), '[\p{L}\p{M}\p{N}]+')) AS w FROM rows
+),
+scores AS (SELECT rid, sum(polarity) AS score FROM words JOIN lex ON w = term_key GROUP BY rid),
+labelled AS (
+  SELECT rows.*, CASE WHEN coalesce(score, 0) > 0 THEN 'GOOD' WHEN coalesce(score, 0) < 0 THEN 'BAD'
+                      ELSE 'NOMAL' END AS result
+  FROM rows LEFT JOIN scores USING (rid)
+)
+"""
+
+SENTIMENT_LABEL_COUNTS_SQL = LABELLED_ROWS_SQL + """
+SELECT result, count(*) AS n FROM labelled GROUP BY result
+"""
+
+PRODUCT_SENTIMENT_SUMMARY_SQL = LABELLED_ROWS_SQL + """
+SELECT shop_id, item_id,
+       count(*) FILTER (WHERE result = 'GOOD') AS n_good,
+       count(*) FILTER (WHERE result = 'NOMAL') AS n_neutral,
+       count(*) FILTER (WHERE result = 'BAD') AS n_bad,
+       count(*) AS n_total,
+       count(*) FILTER (WHERE result = 'GOOD') / count(*) AS good_share
+FROM labelled GROUP BY shop_id, item_id
+"""
+
+SHOP_SENTIMENT_SUMMARY_SQL = LABELLED_ROWS_SQL + """
+SELECT shop_id, count(DISTINCT item_id) AS n_products, count(*) AS n_total,
+       count(*) FILTER (WHERE result = 'GOOD') AS n_good,
+       count(*) FILTER (WHERE result = 'BAD') AS n_bad,
+       count(*) FILTER (WHERE result = 'GOOD') / count(*) AS good_share,
+       count(*) FILTER (WHERE result = 'BAD') / count(*) AS bad_share
+FROM labelled GROUP BY shop_id
+"""
+
+RATE_LABEL_CROSSTAB_SQL = LABELLED_ROWS_SQL + """
+SELECT nullif(trim(rate), '') AS rate_value, result, count(*) AS n FROM labelled GROUP BY 1, 2
+"""
+
+TEXT_LENGTH_BY_LABEL_SQL = LABELLED_ROWS_SQL + """
+SELECT result, count(*) AS n, CAST(min(length(reviewText)) AS INTEGER) AS min_len,
+       avg(length(reviewText)) AS avg_len, CAST(max(length(reviewText)) AS INTEGER) AS max_len
+FROM labelled GROUP BY result
+"""
+
+CLEAN_LEXICON_SQL = r"""
+SELECT lower(nfc_normalize(trim(term))) AS term_key, CAST(min(polarity) AS INTEGER) AS polarity, count(*) AS n_entries
+FROM sentiment_lexicon
+WHERE term IS NOT NULL AND polarity IS NOT NULL AND length(trim(term)) > 0
+GROUP BY 1 HAVING min(polarity) = max(polarity)
+"""

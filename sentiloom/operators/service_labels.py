@@ -58,3 +58,23 @@ def service_label_examples(replies: DataFrame) -> DataFrame:
     labels = normalize_service_labels(replies)
     return labels.where(F.col("known") & (F.length("comment") > 0)).select(
         F.col("comment").alias("text"), "label")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables.
+NORMALIZE_SERVICE_LABELS_SQL = """
+WITH ok AS (
+  SELECT comment, arg_max(body, (replied_at, reply_id)) AS body, max(replied_at) AS replied_at
+  FROM service_replies WHERE http_status = 200 GROUP BY comment
+), n AS (SELECT comment, count(*) AS n_replies FROM service_replies GROUP BY comment)
+SELECT comment, replace(replace(body, chr(13), ''), chr(10), '') AS label,
+       replace(replace(body, chr(13), ''), chr(10), '') IN ('GOOD', 'NOMAL', 'BAD') AS known,
+       n_replies, replied_at
+FROM ok JOIN n USING (comment)
+"""
+
+SERVICE_LABEL_CONFLICTS_SQL = """
+SELECT comment, list_sort(list(DISTINCT replace(replace(body, chr(13), ''), chr(10), ''))) AS labels,
+       count(*) AS n_replies
+FROM service_replies WHERE http_status = 200
+GROUP BY comment HAVING count(DISTINCT replace(replace(body, chr(13), ''), chr(10), '')) >= 2
+"""

@@ -151,3 +151,41 @@ def requeue_candidates(reviews: DataFrame, max_age_days: int = 30) -> DataFrame:
     return stale.select(
         "shop_id", "item_id", "last_written_at",
         F.to_json(F.struct("shop_id", "item_id")).alias("value"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables.
+INVALID_RATE_VALUES_SQL = """
+SELECT rate, count(*) AS n FROM product_reviews
+WHERE rate IS NULL OR rate NOT IN ('1', '2', '3', '4', '5')
+GROUP BY rate
+"""
+
+REVIEW_ROW_INDEX_GAPS_SQL = """
+SELECT shop_id, item_id, fetch_mode, count(*) AS n_rows, count(DISTINCT row_index) AS n_indexes,
+       max(row_index) AS max_index,
+       NOT (min(row_index) = 0 AND max(row_index) = count(DISTINCT row_index) - 1) AS has_gap,
+       count(*) - count(DISTINCT row_index) AS n_repeated
+FROM product_reviews GROUP BY shop_id, item_id, fetch_mode
+"""
+
+TOP_SHOPS_BY_REVIEW_VOLUME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, shop_id) AS INTEGER) AS rank_no, shop_id, n_rows, n_products
+FROM (SELECT shop_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_products FROM product_reviews GROUP BY shop_id)
+ORDER BY rank_no LIMIT 10
+"""
+
+ORDER_ID_CONFLICTS_SQL = r"""
+WITH keyed AS (
+  SELECT shop_id, item_id, reviewText, trim(orderId) AS o FROM product_reviews
+  WHERE orderId IS NOT NULL AND reviewText IS NOT NULL
+), canon AS (
+  SELECT shop_id, item_id, reviewText,
+         CASE WHEN regexp_matches(o, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AND regexp_matches(o, '[.eE]')
+                   AND TRY_CAST(o AS DECIMAL(38, 6)) = TRY_CAST(TRY_CAST(o AS DECIMAL(38, 6)) AS DECIMAL(38, 0))
+              THEN CAST(CAST(TRY_CAST(o AS DECIMAL(38, 6)) AS DECIMAL(38, 0)) AS VARCHAR)
+              ELSE o END AS order_key
+  FROM keyed
+)
+SELECT shop_id, item_id, order_key, count(DISTINCT reviewText) AS n_texts, count(*) AS n_rows
+FROM canon GROUP BY 1, 2, 3 HAVING count(DISTINCT reviewText) >= 2
+"""

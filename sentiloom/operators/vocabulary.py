@@ -30,3 +30,15 @@ def frequent_unmatched_terms(reviews: DataFrame, lexicon: DataFrame, k: int = 50
     order = [F.desc("n"), F.asc("token")]
     return remaining.orderBy(*order).limit(k).select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"), "token", "n", "df")
+
+
+# Reference SQL (DuckDB dialect): word statistics over the labelled rows.
+TERM_DOCUMENT_FREQUENCY_SQL = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, reviewText FROM product_reviews
+  WHERE reviewText IS NOT NULL AND length(reviewText) > 0
+), words AS (
+  SELECT rid, unnest(regexp_extract_all(lower(nfc_normalize(reviewText)), '[\p{L}\p{M}\p{N}]+')) AS token FROM rows
+)
+SELECT token, count(*) AS tf, count(DISTINCT rid) AS df FROM words GROUP BY token
+"""
