@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiloom.functions import text
+from sentiloom.functions.parallel import spread
 from sentiloom.functions.text import words
 
 MAX_BROADCAST_TERMS = 500_000
@@ -100,7 +101,7 @@ class LexiconScorer:
               hits_col: str | None = None) -> DataFrame:
         """Add the lexicon score (and optionally the number of lexicon words) of ``text_col``."""
         if self._udf is not None:
-            out = df.withColumn("_match", self._udf(F.col(text_col)))
+            out = spread(df).withColumn("_match", self._udf(F.col(text_col)))
         else:
             out = self._score_by_join(df, text_col)
         out = out.withColumn(score_col, F.coalesce(F.col("_match.score"), F.lit(0)).cast("int"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
+from sentiloom.functions.parallel import spread
 from sentiloom.operators.lexicon import clean_lexicon
 from sentiloom.operators.remote import materialize
 from sentiloom.operators.reviews import labelled_rows
@@ -21,7 +22,7 @@ from sentiloom.operators.reviews import labelled_rows
 
 def review_words(reviews: DataFrame) -> DataFrame:
     """(doc, word): each labelled row's distinct words; ``doc`` is the stored row's identity."""
-    rows = labelled_rows(reviews).select(
+    rows = spread(labelled_rows(reviews)).select(
         F.xxhash64("shop_id", "item_id", "fetch_mode", "row_index", "reviewText").alias("doc"), "reviewText")
     return rows.select("doc", F.explode(F.array_distinct(text.tokens("reviewText"))).alias("word")).distinct()
 

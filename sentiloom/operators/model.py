@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
+from sentiloom.functions.parallel import spread
 
 LABELS = ("GOOD", "NOMAL", "BAD")
 HELD_OUT_BUCKETS = 5  # one bucket of five: 20%
@@ -26,7 +27,7 @@ def held_out(col: str = "text") -> F.Column:
 
 
 def _features(df: DataFrame, text_col: str) -> DataFrame:
-    return df.withColumn("_folded", text.folded(text_col))
+    return spread(df).withColumn("_folded", text.folded(text_col))
 
 
 def _label_index(col: str = "label") -> F.Column:

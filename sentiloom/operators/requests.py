@@ -162,3 +162,19 @@ SELECT message_id, count(*) AS n_deliveries, count(*) FILTER (WHERE redelivered)
        min(value) = max(value) AS same_value
 FROM queue_messages GROUP BY message_id HAVING count(*) > 1
 """
+
+MESSAGE_DECODE_SUMMARY_SQL = """
+WITH o AS (
+  SELECT *, coalesce(json_valid(value) AND json_type(value) = 'OBJECT', false) AS is_obj FROM queue_messages
+), v AS (
+  SELECT *, CASE
+    WHEN NOT is_obj THEN 'malformed'
+    WHEN ((json_type(value, '$.shop_id') = 'VARCHAR' AND length(trim(json_extract_string(value, '$.shop_id'))) > 0)
+          OR json_type(value, '$.shop_id') IN ('BIGINT', 'UBIGINT', 'HUGEINT'))
+     AND ((json_type(value, '$.item_id') = 'VARCHAR' AND length(trim(json_extract_string(value, '$.item_id'))) > 0)
+          OR json_type(value, '$.item_id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')) THEN 'ok'
+    ELSE 'missing_id' END AS outcome
+  FROM o
+)
+SELECT outcome, count(*) AS n_deliveries, count(DISTINCT message_id) AS n_messages FROM v GROUP BY outcome
+"""

@@ -1,13 +1,17 @@
 """Near-duplicate review texts by Jaccard similarity of their word sets.
 
 * :func:`near_duplicate_review_pairs` is exact within each product.  It uses prefix
-  filtering: with words in one fixed global order, two sets with Jaccard >= t must
-  share a word among the first ``n - ceil(t * n) + 1`` words of each.  Candidates
-  are joined on (product, prefix word) with a size filter and then verified exactly,
-  so the join never pairs every text of a product with every other.
+  filtering: with words in one fixed order, two sets with Jaccard >= t must share a
+  word among the first ``n - ceil(t * n) + 1`` words of each.  Candidates are joined
+  on (product, prefix word) with a size filter and then verified exactly, so the
+  join never pairs every text of a product with every other.
 * :func:`approx_near_duplicate_texts` works across the whole store with MinHash LSH:
   ``bands x rows`` min-hashes per set, candidates share a whole band, and every
   candidate is verified exactly, so results hold only true pairs.
+
+Texts and word sets are written once to the shared work folder; the candidate
+joins carry only compact text ids (two independent hashes, 96 bits) and sizes, and
+the word sets are joined back only for the distinct candidate pairs.
 """
 
 from __future__ import annotations
@@ -18,45 +22,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
+from sentiloom.functions.parallel import spread
+from sentiloom.operators.remote import materialize
 
 MIN_WORDS = 5
 THRESHOLD = 0.8
+EPS = 1e-9
 
 
 def _word_sets(df: DataFrame, keys, min_words: int) -> DataFrame:
-    sets = df.select(*keys, "reviewText").distinct().withColumn(
+    """Distinct texts (per key) with their word set, size and id; written once."""
+    sets = spread(df.where(F.col("reviewText").isNotNull()).select(*keys, "reviewText").distinct()).withColumn(
         "words", F.array_distinct(text.tokens("reviewText")))
-    return sets.withColumn("n_words", F.size("words")).where(F.col("n_words") >= min_words)
+    sets = sets.withColumn("n_words", F.size("words")).where(F.col("n_words") >= min_words)
+    sets = sets.withColumns({"id1": F.xxhash64("reviewText"), "id2": F.hash("reviewText")})
+    return materialize(sets, "word-sets")
 
 
 def _jaccard(a, b):
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def _verify(pairs: DataFrame, sets: DataFrame, keys, threshold: float) -> DataFrame:
+    """Join both word sets to the distinct candidate pairs and keep those at or above the threshold."""
+    side = [*keys, "id1", "id2", "reviewText", "words"]
+    a = sets.select(*[F.col(c).alias(f"{c}_a" if c not in keys else c) for c in side])
+    b = sets.select(*[F.col(c).alias(f"{c}_b" if c not in keys else c) for c in side])
+    joined = pairs.join(a, [*keys, "id1_a", "id2_a"]).join(b, [*keys, "id1_b", "id2_b"])
+    scored = joined.withColumn("jaccard", _jaccard(F.col("words_a"), F.col("words_b")))
+    kept = scored.where(F.col("jaccard") >= threshold)
+    return kept.select(
+        *keys,
+        F.least("reviewText_a", "reviewText_b").alias("text_a"),
+        F.greatest("reviewText_a", "reviewText_b").alias("text_b"),
+        "jaccard",
+    )
+
+
+def _pairs_from_groups(groups: DataFrame, keys, group_col: str, extra_cond=None) -> DataFrame:
+    """Distinct id pairs of rows sharing (keys, group_col); each pair once (smaller id first)."""
+    a, b = groups.alias("a"), groups.alias("b")
+    cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in [*keys, group_col]]
+    cond.append(F.struct(F.col("a.id1"), F.col("a.id2")) < F.struct(F.col("b.id1"), F.col("b.id2")))
+    if extra_cond is not None:
+        cond.append(extra_cond)
+    joined = a.join(b, cond)
+    return joined.select(
+        *[F.col(f"a.{k}").alias(k) for k in keys],
+        F.col("a.id1").alias("id1_a"), F.col("a.id2").alias("id2_a"),
+        F.col("b.id1").alias("id1_b"), F.col("b.id2").alias("id2_b"),
+    ).distinct()
+
+
 def near_duplicate_review_pairs(reviews: DataFrame, threshold: float = THRESHOLD,
                                 min_words: int = MIN_WORDS) -> DataFrame:
     """Per product, every pair of distinct texts whose word sets have Jaccard >= threshold."""
     keys = ["shop_id", "item_id"]
-    sets = _word_sets(reviews.where(F.col("reviewText").isNotNull()), keys, min_words)
+    sets = _word_sets(reviews, keys, min_words)
     ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w"))))
     # A prefix one word too long only adds candidates; one too short would lose pairs.
-    prefix_len = F.col("n_words") - F.ceil(F.col("n_words") * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefixed = sets.withColumn("prefix", F.transform(F.slice(ordered, 1, prefix_len), lambda s: s["w"]))
-    tokens = prefixed.select(*keys, "reviewText", "words", "n_words", F.explode("prefix").alias("w"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    cond = (
-        (F.col("a.shop_id") == F.col("b.shop_id")) & (F.col("a.item_id") == F.col("b.item_id"))
-        & (F.col("a.w") == F.col("b.w")) & (F.col("a.reviewText") < F.col("b.reviewText"))
-        & (F.col("b.n_words") >= F.col("a.n_words") * threshold - 1e-9)
-        & (F.col("a.n_words") >= F.col("b.n_words") * threshold - 1e-9)
-    )
-    cands = a.join(b, cond).select(
-        F.col("a.shop_id").alias("shop_id"), F.col("a.item_id").alias("item_id"),
-        F.col("a.reviewText").alias("text_a"), F.col("b.reviewText").alias("text_b"),
-        F.col("a.words").alias("wa"), F.col("b.words").alias("wb"),
-    ).dropDuplicates(["shop_id", "item_id", "text_a", "text_b"])
-    scored = cands.withColumn("jaccard", _jaccard(F.col("wa"), F.col("wb")))
-    return scored.where(F.col("jaccard") >= threshold).select("shop_id", "item_id", "text_a", "text_b", "jaccard")
+    prefix_len = F.col("n_words") - F.ceil(F.col("n_words") * F.lit(threshold) - F.lit(EPS)) + 1
+    prefix = F.transform(F.slice(ordered, 1, prefix_len), lambda s: s["w"])
+    groups = sets.select(*keys, "id1", "id2", "n_words", F.explode(prefix).alias("w"))
+    size_ok = ((F.col("b.n_words") >= F.col("a.n_words") * threshold - EPS)
+               & (F.col("a.n_words") >= F.col("b.n_words") * threshold - EPS))
+    pairs = _pairs_from_groups(groups, keys, "w", size_ok)
+    return _verify(pairs, sets, keys, threshold)
 
 
 def lsh_bands_for(threshold: float, target_recall: float = 0.98, rows: int = 8) -> int:
@@ -70,21 +101,17 @@ def approx_near_duplicate_texts(reviews: DataFrame, threshold: float = THRESHOLD
     """Pairs of distinct texts (text_a < text_b) with Jaccard >= threshold, found by MinHash LSH."""
     bands = bands or lsh_bands_for(threshold, rows=rows)
     k = bands * rows
-    sets = _word_sets(reviews.where(F.col("reviewText").isNotNull()), [], min_words)
+    sets = _word_sets(reviews, [], min_words)
+    hashed = F.transform("words", lambda w: F.xxhash64(w))
     signature = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.array_min(F.transform("words", lambda w: F.xxhash64(w, i))),
+        lambda i: F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, i))),
     )
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(j, F.slice(F.col("sig"), j * rows + 1, rows)),
+        lambda j: F.xxhash64(j, F.slice(F.col("_sig"), j * rows + 1, rows)),
     )
-    banded = sets.withColumn("sig", signature).select(
-        "reviewText", "words", F.explode(band_keys).alias("band"))
-    a, b = banded.alias("a"), banded.alias("b")
-    cands = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.reviewText") < F.col("b.reviewText"))).select(
-        F.col("a.reviewText").alias("text_a"), F.col("b.reviewText").alias("text_b"),
-        F.col("a.words").alias("wa"), F.col("b.words").alias("wb"),
-    ).dropDuplicates(["text_a", "text_b"])
-    scored = cands.withColumn("jaccard", _jaccard(F.col("wa"), F.col("wb")))
-    return scored.where(F.col("jaccard") >= threshold).select("text_a", "text_b", "jaccard")
+    banded = sets.select("id1", "id2", hashed.alias("_h")).select(
+        "id1", "id2", signature.alias("_sig")).select("id1", "id2", F.explode(band_keys).alias("band"))
+    pairs = _pairs_from_groups(banded, [], "band")
+    return _verify(pairs, sets, [], threshold)

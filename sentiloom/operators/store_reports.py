@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiloom.functions import strings, text
+from sentiloom.functions.parallel import spread
 from sentiloom.operators.reviews import labelled_rows, with_order_key
 
 # A star rating is valid when it is exactly one of these texts.
@@ -81,7 +82,7 @@ def _accented_udf(s: pd.Series) -> pd.Series:
 
 def unaccented_text_share(reviews: DataFrame) -> DataFrame:
     """Per shop, the share of texts (holding a letter) written without Vietnamese diacritics."""
-    rows = reviews.where(F.col("reviewText").rlike(r"\p{L}")).select(
+    rows = spread(reviews.where(F.col("reviewText").rlike(r"\p{L}")).select("shop_id", "reviewText")).select(
         "shop_id", _accented_udf("reviewText").alias("accented"))
     agg = rows.groupBy("shop_id").agg(
         F.count(F.lit(1)).alias("n_texts"), _count_if(~F.col("accented")).alias("n_unaccented"))

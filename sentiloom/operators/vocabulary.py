@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
+from sentiloom.functions.parallel import spread
 from sentiloom.operators.lexicon import keyed_terms
 from sentiloom.operators.reviews import labelled_rows
 
 
 def word_occurrences(reviews: DataFrame) -> DataFrame:
     """(token, n) once per labelled row and distinct word of it, n = occurrences in that row."""
-    return labelled_rows(reviews).select(F.explode(text.token_counts("reviewText")).alias("tc")).select(
+    rows = spread(labelled_rows(reviews).select("reviewText"))
+    return rows.select(F.explode(text.token_counts("reviewText")).alias("tc")).select(
         F.col("tc.token").alias("token"), F.col("tc.n").alias("n"))
 
 

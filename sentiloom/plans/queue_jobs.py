@@ -31,3 +31,11 @@ def run_requeue_stale_products(spark: SparkSession, data_dir: str) -> DataFrame:
     written = read_queue(spark, queue).select("value")
     stale = requeue_candidates(tables.product_reviews(spark, data_dir))
     return stale.join(written, "value", "left_semi").select("shop_id", "item_id", "last_written_at", "value")
+
+
+# Reference SQL (DuckDB dialect): stale products to re-enqueue.
+REQUEUE_STALE_PRODUCTS_SQL = """
+WITH p AS (SELECT shop_id, item_id, max(written_at) AS last_written_at FROM product_reviews GROUP BY 1, 2)
+SELECT shop_id, item_id, last_written_at, CAST(json_object('shop_id', shop_id, 'item_id', item_id) AS VARCHAR) AS value
+FROM p WHERE last_written_at < (SELECT max(written_at) FROM product_reviews) - INTERVAL 30 DAY
+"""

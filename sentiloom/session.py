@@ -18,9 +18,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "sentiloom", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect: UTC, AQE, no UI."""
-    builder = SparkSession.builder
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect: UTC, AQE, no UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode runs
+    the executors inside the driver).
+    """
+    builder = SparkSession.builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
