@@ -165,14 +165,14 @@ FROM queue_messages GROUP BY message_id HAVING count(*) > 1
 
 MESSAGE_DECODE_SUMMARY_SQL = """
 WITH o AS (
-  SELECT *, coalesce(json_valid(value) AND json_type(value) = 'OBJECT', false) AS is_obj FROM queue_messages
+  SELECT *, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS is_obj FROM queue_messages
 ), v AS (
   SELECT *, CASE
     WHEN NOT is_obj THEN 'malformed'
-    WHEN ((json_type(value, '$.shop_id') = 'VARCHAR' AND length(trim(json_extract_string(value, '$.shop_id'))) > 0)
-          OR json_type(value, '$.shop_id') IN ('BIGINT', 'UBIGINT', 'HUGEINT'))
-     AND ((json_type(value, '$.item_id') = 'VARCHAR' AND length(trim(json_extract_string(value, '$.item_id'))) > 0)
-          OR json_type(value, '$.item_id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')) THEN 'ok'
+    WHEN (((CASE WHEN is_obj THEN json_type(value, '$.shop_id') END) = 'VARCHAR' AND length(trim((CASE WHEN is_obj THEN json_extract_string(value, '$.shop_id') END))) > 0)
+          OR (CASE WHEN is_obj THEN json_type(value, '$.shop_id') END) IN ('BIGINT', 'UBIGINT', 'HUGEINT'))
+     AND (((CASE WHEN is_obj THEN json_type(value, '$.item_id') END) = 'VARCHAR' AND length(trim((CASE WHEN is_obj THEN json_extract_string(value, '$.item_id') END))) > 0)
+          OR (CASE WHEN is_obj THEN json_type(value, '$.item_id') END) IN ('BIGINT', 'UBIGINT', 'HUGEINT')) THEN 'ok'
     ELSE 'missing_id' END AS outcome
   FROM o
 )
