@@ -58,3 +58,15 @@ def dedupe_product_reviews(reviews: DataFrame) -> DataFrame:
     unmatched = keyed.where(F.col("order_key").isNull()).dropDuplicates(
         ["shop_id", "item_id", "fetch_mode", "row_index"])
     return chosen.unionByName(unmatched)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables.
+NORMALIZE_REVIEWS_SQL = """
+SELECT shop_id, item_id, fetch_mode, row_index, nullif(reviewText, '') AS reviewText, rate, orderId, written_at
+FROM product_reviews
+"""
+
+SELECT_REVIEW_TEXT_SQL = """
+SELECT reviewText, shop_id, item_id, orderId FROM product_reviews
+WHERE reviewText IS NOT NULL AND length(reviewText) > 0
+"""

@@ -173,10 +173,10 @@ rows AS (
 words AS (
   SELECT rid, unnest(regexp_extract_all(lower(nfc_normalize(reviewText)), '[\p{L}\p{M}\p{N}]+')) AS w FROM rows
 ),
-scores AS (SELECT rid, sum(polarity) AS score FROM words JOIN lex ON w = term_key GROUP BY rid),
+scores AS (SELECT rid, sum(polarity) AS score, count(*) AS hits FROM words JOIN lex ON w = term_key GROUP BY rid),
 labelled AS (
-  SELECT rows.*, CASE WHEN coalesce(score, 0) > 0 THEN 'GOOD' WHEN coalesce(score, 0) < 0 THEN 'BAD'
-                      ELSE 'NOMAL' END AS result
+  SELECT rows.*, coalesce(hits, 0) AS hits,
+         CASE WHEN coalesce(score, 0) > 0 THEN 'GOOD' WHEN coalesce(score, 0) < 0 THEN 'BAD' ELSE 'NOMAL' END AS result
   FROM rows LEFT JOIN scores USING (rid)
 )
 """
@@ -220,3 +220,60 @@ FROM sentiment_lexicon
 WHERE term IS NOT NULL AND polarity IS NOT NULL AND length(trim(term)) > 0
 GROUP BY 1 HAVING min(polarity) = max(polarity)
 """
+
+LABEL_REVIEWS_SQL = LABELLED_ROWS_SQL + """
+SELECT reviewText, result FROM labelled
+"""
+
+CLASSIFY_SENTIMENT_SQL = LABELLED_ROWS_SQL.replace(
+    "WHERE reviewText IS NOT NULL AND length(reviewText) > 0", "WHERE reviewText IS NOT NULL") + """
+SELECT reviewText, CAST(coalesce(score, 0) AS INTEGER) AS score, result FROM labelled LEFT JOIN scores USING (rid)
+"""
+
+LEXICON_COVERAGE_BY_SHOP_SQL = LABELLED_ROWS_SQL + """
+SELECT shop_id, count(*) AS n_texts, count(*) FILTER (WHERE hits > 0) AS n_covered,
+       count(*) FILTER (WHERE hits > 0) / count(*) AS covered_share
+FROM labelled GROUP BY shop_id
+"""
+
+TOP_PRODUCTS_BY_BAD_SHARE_SQL = LABELLED_ROWS_SQL + """
+, per AS (
+  SELECT shop_id, item_id, count(*) AS n_total, count(*) FILTER (WHERE result = 'BAD') AS n_bad,
+         count(*) FILTER (WHERE result = 'BAD') / count(*) AS bad_share
+  FROM labelled GROUP BY shop_id, item_id HAVING count(*) >= 20
+)
+SELECT CAST(row_number() OVER (ORDER BY bad_share DESC, n_bad DESC, shop_id, item_id) AS INTEGER) AS rank_no,
+       shop_id, item_id, n_total, n_bad, bad_share
+FROM per ORDER BY rank_no LIMIT 20
+"""
+
+TOP_TERMS_PER_LABEL_SQL = LABELLED_ROWS_SQL + """
+, tw AS (
+  SELECT result, unnest(regexp_extract_all(lower(nfc_normalize(reviewText)), '[\\p{L}\\p{M}\\p{N}]+')) AS token
+  FROM labelled
+), c AS (SELECT result, token, count(*) AS n FROM tw GROUP BY result, token)
+SELECT result, CAST(rank_no AS INTEGER) AS rank_no, token, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY result ORDER BY n DESC, token) AS rank_no FROM c
+) WHERE rank_no <= 20
+"""
+
+LEXICON_SERVICE_AGREEMENT_SQL = r"""
+WITH lex AS (
+  SELECT lower(nfc_normalize(trim(term))) AS term_key, min(polarity) AS polarity
+  FROM sentiment_lexicon
+  WHERE term IS NOT NULL AND polarity IS NOT NULL AND length(trim(term)) > 0
+  GROUP BY 1 HAVING min(polarity) = max(polarity)
+), svc AS (
+  SELECT comment, replace(replace(arg_max(body, (replied_at, reply_id)), chr(13), ''), chr(10), '') AS service_label
+  FROM service_replies WHERE http_status = 200 GROUP BY comment
+), texts AS (
+  SELECT row_number() OVER () AS rid, comment, service_label FROM svc
+  WHERE service_label IN ('GOOD', 'NOMAL', 'BAD') AND length(comment) > 0
+), words AS (
+  SELECT rid, unnest(regexp_extract_all(lower(nfc_normalize(comment)), '[\p{L}\p{M}\p{N}]+')) AS w FROM texts
+), scores AS (SELECT rid, sum(polarity) AS score FROM words JOIN lex ON w = term_key GROUP BY rid)
+SELECT CASE WHEN coalesce(score, 0) > 0 THEN 'GOOD' WHEN coalesce(score, 0) < 0 THEN 'BAD' ELSE 'NOMAL' END
+         AS lexicon_label,
+       service_label, count(*) AS n
+FROM texts LEFT JOIN scores USING (rid) GROUP BY 1, 2
+"""

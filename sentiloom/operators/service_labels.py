@@ -78,3 +78,16 @@ SELECT comment, list_sort(list(DISTINCT replace(replace(body, chr(13), ''), chr(
 FROM service_replies WHERE http_status = 200
 GROUP BY comment HAVING count(DISTINCT replace(replace(body, chr(13), ''), chr(10), '')) >= 2
 """
+
+SERVICE_REPLY_HEALTH_SQL = """
+WITH per AS (SELECT comment, http_status, count(*) AS n, min(replied_at) AS first_at FROM service_replies GROUP BY 1, 2),
+c AS (
+  SELECT comment, max(replied_at) FILTER (WHERE http_status = 200) AS last_ok,
+         count(*) FILTER (WHERE http_status = 200) AS n_ok
+  FROM service_replies GROUP BY 1
+)
+SELECT http_status, CAST(sum(n) AS BIGINT) AS n_calls, count(*) AS n_comments,
+       count(*) FILTER (WHERE CASE WHEN http_status = 200 THEN n_ok > 1 ELSE coalesce(first_at < last_ok, false) END)
+         AS n_recovered
+FROM per JOIN c USING (comment) GROUP BY http_status
+"""

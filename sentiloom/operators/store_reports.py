@@ -175,18 +175,60 @@ FROM (SELECT shop_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_products
 ORDER BY rank_no LIMIT 10
 """
 
+# Canonical order number of the stripped orderId ``o``: float notation becomes plain digits.
+ORDER_KEY_SQL = r"""
+CASE WHEN regexp_matches(o, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AND regexp_matches(o, '[.eE]')
+          AND TRY_CAST(o AS DECIMAL(38, 6)) = TRY_CAST(TRY_CAST(o AS DECIMAL(38, 6)) AS DECIMAL(38, 0))
+     THEN CAST(CAST(TRY_CAST(o AS DECIMAL(38, 6)) AS DECIMAL(38, 0)) AS VARCHAR)
+     ELSE o END
+"""
+
 ORDER_ID_CONFLICTS_SQL = r"""
 WITH keyed AS (
   SELECT shop_id, item_id, reviewText, trim(orderId) AS o FROM product_reviews
   WHERE orderId IS NOT NULL AND reviewText IS NOT NULL
 ), canon AS (
-  SELECT shop_id, item_id, reviewText,
-         CASE WHEN regexp_matches(o, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AND regexp_matches(o, '[.eE]')
-                   AND TRY_CAST(o AS DECIMAL(38, 6)) = TRY_CAST(TRY_CAST(o AS DECIMAL(38, 6)) AS DECIMAL(38, 0))
-              THEN CAST(CAST(TRY_CAST(o AS DECIMAL(38, 6)) AS DECIMAL(38, 0)) AS VARCHAR)
-              ELSE o END AS order_key
-  FROM keyed
+  SELECT shop_id, item_id, reviewText, """ + ORDER_KEY_SQL + r""" AS order_key FROM keyed
 )
 SELECT shop_id, item_id, order_key, count(DISTINCT reviewText) AS n_texts, count(*) AS n_rows
 FROM canon GROUP BY 1, 2, 3 HAVING count(DISTINCT reviewText) >= 2
 """
+
+DEDUPE_PRODUCT_REVIEWS_SQL = """
+WITH canon AS (
+  SELECT *, """ + ORDER_KEY_SQL + """ AS order_key FROM (SELECT *, trim(orderId) AS o FROM product_reviews)
+), chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shop_id, item_id, order_key
+                                 ORDER BY CASE WHEN fetch_mode = 'paged' THEN 0 ELSE 1 END, row_index) AS rn
+    FROM canon WHERE order_key IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT shop_id, item_id, fetch_mode, row_index, reviewText, rate, order_key FROM chosen
+UNION ALL
+SELECT DISTINCT shop_id, item_id, fetch_mode, row_index, reviewText, rate, order_key FROM canon WHERE order_key IS NULL
+"""
+
+DUPLICATE_REVIEWS_ACROSS_MODES_SQL = """
+WITH paged AS (SELECT DISTINCT shop_id, item_id, reviewText, orderId FROM product_reviews WHERE fetch_mode = 'paged'),
+s AS (
+  SELECT s.shop_id, s.item_id, count(*) AS n_single, count(p.shop_id) AS n_repeated
+  FROM product_reviews s LEFT JOIN paged p
+    ON p.shop_id = s.shop_id AND p.item_id = s.item_id
+   AND p.reviewText IS NOT DISTINCT FROM s.reviewText AND p.orderId IS NOT DISTINCT FROM s.orderId
+  WHERE s.fetch_mode = 'single' GROUP BY 1, 2
+), pc AS (SELECT shop_id, item_id, count(*) AS n_paged FROM product_reviews WHERE fetch_mode = 'paged' GROUP BY 1, 2)
+SELECT shop_id, item_id, n_single, n_repeated, n_paged FROM s JOIN pc USING (shop_id, item_id)
+"""
+
+TEXT_HAZARD_COUNTS_SQL = r"""
+SELECT fetch_mode, count(*) AS n_texts,
+       count(*) FILTER (WHERE regexp_matches(reviewText, '[\r\n]')) AS n_line_break,
+       count(*) FILTER (WHERE contains(reviewText, chr(13) || chr(10))) AS n_crlf,
+       count(*) FILTER (WHERE contains(reviewText, '"')) AS n_quote,
+       count(*) FILTER (WHERE contains(reviewText, ',')) AS n_comma,
+       count(*) FILTER (WHERE suffix(reviewText, '\')) AS n_backslash_end,
+       count(*) FILTER (WHERE regexp_matches(reviewText, '^\s|\s$')) AS n_padded,
+       count(*) FILTER (WHERE regexp_matches(reviewText, '^\s*$')) AS n_blank
+FROM product_reviews WHERE reviewText IS NOT NULL GROUP BY fetch_mode
+"""

@@ -44,3 +44,16 @@ WITH rows AS (
 )
 SELECT token, count(*) AS tf, count(DISTINCT rid) AS df FROM words GROUP BY token
 """
+
+FREQUENT_UNMATCHED_TERMS_SQL = r"""
+WITH keys AS (SELECT DISTINCT lower(nfc_normalize(trim(term))) AS k FROM sentiment_lexicon WHERE term IS NOT NULL),
+rows AS (
+  SELECT row_number() OVER () AS rid, reviewText FROM product_reviews
+  WHERE reviewText IS NOT NULL AND length(reviewText) > 0
+), words AS (
+  SELECT rid, unnest(regexp_extract_all(lower(nfc_normalize(reviewText)), '[\p{L}\p{M}\p{N}]+')) AS token FROM rows
+), c AS (SELECT token, count(*) AS n, count(DISTINCT rid) AS df FROM words GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank_no, token, n, df FROM c
+WHERE NOT regexp_matches(token, '^\p{N}+$') AND token NOT IN (SELECT k FROM keys)
+ORDER BY rank_no LIMIT 50
+"""

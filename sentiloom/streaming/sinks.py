@@ -22,9 +22,3 @@ def latest_per_key(log: DataFrame, keys) -> DataFrame:
     """For an update log written with :func:`write_batch`, the row of each key from its latest batch."""
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH_COLUMN)
-
-
-def latest_batch(log: DataFrame) -> DataFrame:
-    """For a complete-output log, the snapshot written by the latest batch."""
-    last = log.agg(F.max(BATCH_COLUMN)).scalar()
-    return log.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
