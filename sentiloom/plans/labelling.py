@@ -9,7 +9,7 @@ from sentiloom.operators.reviews import normalize_reviews
 from sentiloom.operators.sentiment import label_reviews
 from sentiloom.session import new_work_dir
 from sentiloom.sources import tables
-from sentiloom.sources.review_csv import staged_write_results_csv
+from sentiloom.sources.review_csv import scan_review_csv, staged_write_results_csv
 
 
 def label_reviews_job(reviews: DataFrame, lexicon: DataFrame, output_path: str) -> DataFrame:
@@ -22,6 +22,12 @@ def label_reviews_job(reviews: DataFrame, lexicon: DataFrame, output_path: str)
     return staged_write_results_csv(labelled, output_path)
 
 
+def label_review_store(spark: SparkSession, store_path: str, lexicon: DataFrame, output_path: str,
+                       layout: str = "partitioned") -> DataFrame:
+    """The end-to-end labelling job over a per-product review CSV store (see ``sources.review_csv``)."""
+    return label_reviews_job(scan_review_csv(spark, store_path, layout), lexicon, output_path)
+
+
 def run_label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "label-reviews")
     return label_reviews_job(tables.product_reviews(spark, data_dir), tables.sentiment_lexicon(spark, data_dir), out)

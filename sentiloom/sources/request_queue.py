@@ -57,7 +57,7 @@ def read_queue(spark: SparkSession, queue_path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).options(**JSON_OPTIONS).json(queue_path)
 
 
-def stream_queue(spark: SparkSession, queue_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_requests(spark: SparkSession, queue_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The queue as a stream; ``max_files_per_trigger`` bounds the input of each micro-batch."""
     reader = spark.readStream.schema(ENVELOPE).options(**JSON_OPTIONS)
     if max_files_per_trigger:

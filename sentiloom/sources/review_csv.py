@@ -109,18 +109,20 @@ def scan_review_csv(spark: SparkSession, path: str, layout: str = "partitioned")
         F.nullif(F.col("reviewText"), F.lit("")).alias("reviewText"), "rate", "orderId")
 
 
-def write_results_csv(results: DataFrame, path: str, stage_dir: str | None = None) -> None:
+def write_results_csv(results: DataFrame, path: str, stage_dir: str | None = None, escape: str = '"') -> None:
     """Write (reviewText, result) as CSV with a header, replacing ``path``, from the executors.
 
     With ``stage_dir`` the rows are first materialised there as Parquet, so a failure
     while computing them (a remote labelling error, a lost job) happens before the
-    target is touched and the previous output survives.
+    target is touched and the previous output survives.  ``escape='\\'`` writes Spark's
+    default backslash-escaped quoting instead of doubled quotes, for readers that
+    expect it; only the default reads back byte for byte with :func:`read_results_csv`.
     """
     rows = results.select("reviewText", "result")
     if stage_dir is not None:
         rows.write.mode("errorifexists").parquet(stage_dir)
         rows = results.sparkSession.read.schema(RESULTS).parquet(stage_dir)
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**{**CSV_WRITE_OPTIONS, "escape": escape}).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:

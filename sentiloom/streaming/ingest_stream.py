@@ -49,7 +49,7 @@ def ingest_stream(messages: DataFrame, transport: Transport, url_template: str,
                   rejects_path: str, status_path: str, checkpoint: str, paged: bool = False,
                   available_now: bool = False, interval: str = "10 seconds",
                   max_rows: int = MAX_ROWS, max_concurrency: int = DEFAULT_CONCURRENCY) -> StreamingQuery:
-    """Start the ingest stream over a queue stream (see :func:`sources.request_queue.stream_queue`)."""
+    """Start the ingest stream over a queue stream (see :func:`sources.request_queue.stream_requests`)."""
     work_path = f"{checkpoint}/work"
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.operators.lexicon import LexiconScorer
 from sentiloom.operators.sentiment import label_reviews, sentiment_label_counts
-from sentiloom.sources.request_queue import append_messages, publish_requests, read_queue, stream_queue
+from sentiloom.sources.request_queue import append_messages, publish_requests, read_queue, stream_requests
 from sentiloom.streaming import label_stream as ls
 from sentiloom.streaming import queue_stream as qs
 from sentiloom.streaming.sinks import latest_per_key, read_batches
@@ -34,12 +34,12 @@ def test_copy_stream_resumes_with_only_new_files(spark, tmp_dir):
     q, sink, ck = f"{tmp_dir}/queue", f"{tmp_dir}/sink", f"{tmp_dir}/ck"
     first = _messages(spark, [(1, ' {"shop_id":"1","item_id":"2"} ', T0, False), (2, "", T0, False)])
     append_messages(first.coalesce(1), q)
-    qs.copy_stream(stream_queue(spark, q, 1), sink, ck, available_now=True).awaitTermination()
+    qs.copy_stream(stream_requests(spark, q, 1), sink, ck, available_now=True).awaitTermination()
     assert spark.read.parquet(sink).count() == 2
-    qs.copy_stream(stream_queue(spark, q, 1), sink, ck, available_now=True).awaitTermination()
+    qs.copy_stream(stream_requests(spark, q, 1), sink, ck, available_now=True).awaitTermination()
     assert spark.read.parquet(sink).count() == 2  # an empty trigger adds nothing
     append_messages(_messages(spark, [(1, ' {"shop_id":"1","item_id":"2"} ', T0, True)]).coalesce(1), q)
-    qs.copy_stream(stream_queue(spark, q, 1), sink, ck, available_now=True).awaitTermination()
+    qs.copy_stream(stream_requests(spark, q, 1), sink, ck, available_now=True).awaitTermination()
     got = Counter((r.message_id, r.value) for r in spark.read.parquet(sink).collect())
     assert got == Counter({(1, ' {"shop_id":"1","item_id":"2"} '): 2, (2, ""): 1})
 
@@ -55,11 +55,11 @@ def test_dedupe_and_hourly_arrivals(spark, tmp_dir):
     for b in batches:
         append_messages(_messages(spark, b).coalesce(1), q)
     sink, ck = f"{tmp_dir}/dedupe", f"{tmp_dir}/ck1"
-    qs.copy_stream(qs.dedupe_messages(stream_queue(spark, q, 1)), sink, ck,
+    qs.copy_stream(qs.dedupe_messages(stream_requests(spark, q, 1)), sink, ck,
                    columns=("message_id", "value", "enqueued_at"), available_now=True).awaitTermination()
     assert sorted(r.message_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4]
     log, ck2 = f"{tmp_dir}/hourly", f"{tmp_dir}/ck2"
-    qs.update_log_stream(qs.hourly_arrivals(stream_queue(spark, q, 1)), log, ck2, available_now=True).awaitTermination()
+    qs.update_log_stream(qs.hourly_arrivals(stream_requests(spark, q, 1)), log, ck2, available_now=True).awaitTermination()
     got = {r.window_start: (r.n_messages, r.n_valid) for r in latest_per_key(read_batches(spark, log), ["window_start"]).collect()}
     assert got == {T0: (1, 1), T0 + h: (2, 0), T0 + 30 * h: (1, 1)}
 
