@@ -89,6 +89,15 @@ def _call(transport: Transport, method: str, url: str) -> tuple[int | None, str
         return None, None, f"{type(e).__name__}: {e}"
 
 
+def call_partitions(df: DataFrame, max_concurrency: int) -> int:
+    """Partitions for a remote-call stage: at most ``max_concurrency`` run at once.
+
+    A cluster smaller than the bound runs at most its own parallelism anyway, so more
+    partitions than that would only add task overhead.
+    """
+    return max(1, min(max_concurrency, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work root and read it back (cuts lineage)."""
     spark = df.sparkSession
@@ -124,7 +133,7 @@ def fetch_first_page(products: DataFrame, transport: Transport, url_template: st
             yield out
 
     src = products.select(*keep, "shop_id", "item_id")
-    return src.repartition(max_concurrency).mapInPandas(fetch, schema)
+    return src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, schema)
 
 
 PAGED = T.StructType([
@@ -171,7 +180,7 @@ def fetch_pages(products: DataFrame, transport: Transport, url_template: str, ma
             yield out
 
     src = products.select("shop_id", "item_id")
-    return src.repartition(max_concurrency).mapInPandas(fetch, PAGED)
+    return src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, PAGED)
 
 
 class ServiceError(RuntimeError):
@@ -210,7 +219,7 @@ def score_with_service(texts: DataFrame, transport: Transport, endpoint: str, on
             out["result"] = results
             yield out
 
-    return texts.repartition(max_concurrency).mapInPandas(score, schema)
+    return texts.repartition(call_partitions(texts, max_concurrency)).mapInPandas(score, schema)
 
 
 def label_distinct_texts(texts: DataFrame, transport: Transport, endpoint: str, on_error: str = "null",

@@ -73,8 +73,11 @@ def write_product_csv(reviews: DataFrame, path: str) -> None:
     file, in row_index order.
     """
     out = reviews.select(*PRODUCT_KEY, *PRODUCT_FILE_COLUMNS)
+    # An explicit partition count: adaptive execution would otherwise coalesce a small
+    # write into one task that creates every product file in turn.
+    n = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.repartition(*PRODUCT_KEY)
+        out.repartition(n, *PRODUCT_KEY)
         .sortWithinPartitions(*PRODUCT_KEY, "row_index")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
