@@ -18,8 +18,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentiloom.functions import text
 from sentiloom.functions.parallel import spread
@@ -96,22 +99,41 @@ def lsh_bands_for(threshold: float, target_recall: float = 0.98, rows: int = 8)
     return max(1, math.ceil(math.log(1 - target_recall) / math.log(1 - p)))
 
 
+def _band_keys_udf(bands: int, rows: int, seed: int = 17):
+    """Pandas UDF: word hashes -> one key per LSH band.
+
+    MinHash with ``bands * rows`` multiply-shift hash functions over the 64-bit word
+    hashes, computed as one vectorised (functions x words) product per text; each band
+    of ``rows`` minima is folded into one 64-bit key that also encodes the band index.
+    """
+    rng = np.random.default_rng(seed)
+    k = bands * rows
+    mult = rng.integers(1, 2**63 - 1, size=k, dtype=np.uint64) | np.uint64(1)
+    add = rng.integers(0, 2**63 - 1, size=k, dtype=np.uint64)
+    fold = rng.integers(1, 2**63 - 1, size=rows, dtype=np.uint64) | np.uint64(1)
+    band_tag = rng.integers(0, 2**63 - 1, size=bands, dtype=np.uint64)
+
+    def keys_of(hashes) -> list[int]:
+        h = np.asarray(hashes, dtype=np.int64).view(np.uint64)
+        with np.errstate(over="ignore"):
+            sig = (mult[:, None] * h[None, :] + add[:, None]).min(axis=1).reshape(bands, rows)
+            folded = (sig * fold[None, :]).sum(axis=1) ^ band_tag
+        return folded.view(np.int64).tolist()
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def band_keys(s: pd.Series) -> pd.Series:
+        return s.map(keys_of)
+
+    return band_keys
+
+
 def approx_near_duplicate_texts(reviews: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
                                 rows: int = 8, bands: int | None = None) -> DataFrame:
     """Pairs of distinct texts (text_a < text_b) with Jaccard >= threshold, found by MinHash LSH."""
     bands = bands or lsh_bands_for(threshold, rows=rows)
-    k = bands * rows
     sets = _word_sets(reviews, [], min_words)
-    hashed = F.transform("words", lambda w: F.xxhash64(w))
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, i))),
-    )
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(j, F.slice(F.col("_sig"), j * rows + 1, rows)),
-    )
-    banded = sets.select("id1", "id2", hashed.alias("_h")).select(
-        "id1", "id2", signature.alias("_sig")).select("id1", "id2", F.explode(band_keys).alias("band"))
+    word_hashes = F.transform("words", lambda w: F.xxhash64(w))
+    banded = spread(sets.select("id1", "id2", word_hashes.alias("_h"))).select(
+        "id1", "id2", F.explode(_band_keys_udf(bands, rows)("_h")).alias("band"))
     pairs = _pairs_from_groups(banded, [], "band")
     return _verify(pairs, sets, [], threshold)
