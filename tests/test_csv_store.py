@@ -6,7 +6,7 @@ from sentiloom.sources.review_csv import (
     read_results_csv, scan_review_csv, staged_write_results_csv, write_product_csv, write_results_csv,
 )
 
-# Texts that break naive CSV or line-based handling.
+# Review texts made up for the test: characters that break naive CSV or line-based handling.
 ODD_TEXTS = [
     "Màu sắc:đẹp\nsturdy, \"as shown\"", "crlf\r\nline", "cr\ronly", "\n\nblank lines\n\n", " padded ",
     "trailing backslash\\", "\\", '"', '""', "emoji 😍👍", "a,b,,c", "x\\\"y", "\t tab", "NFD ệ",

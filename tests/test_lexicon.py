@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from sentiloom.functions.text import words
 from sentiloom.operators.lexicon import LexiconScorer, clean_lexicon
 
+# Lexicon rows and review texts below are made up for the test.
 LEX = [("Tốt", 1), (" đẹp ", 1), ("xấu", -1), ("hỏng", -1), ("lẫn", 1), ("lẫn", -1), (None, 1), ("  ", -1),
        ("thiếu", None), ("tốt", 1)]
 

@@ -1,5 +1,6 @@
 from sentiloom.functions.messages import decode_body, encode_request
 
+# Queue bodies made up for the test, including deliberately broken JSON.
 CASES = [
     ('{"shop_id": "7", "item_id": "20000000042"}', ("7", "20000000042", None)),
     ('  {"item_id": 20000000042, "shop_id": 7}\t\n', ("7", "20000000042", None)),

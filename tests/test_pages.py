@@ -10,6 +10,7 @@ def _page(n, start=0, comment="c"):
         {"comment": f"{comment}{start + i}", "rating": 5, "orderid": 100000000000000 + start + i} for i in range(n)]}})
 
 
+# Ratings-endpoint bodies made up for the test, including deliberately broken ones.
 BODIES = {
     "ok": (_page(2), "ok", 2),
     "extra_and_null": ('{"data":{"ratings":[{"comment":null,"rating":1,"orderid":2,"x":true}]},"e":1}', "ok", 1),

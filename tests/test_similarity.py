@@ -4,6 +4,7 @@ import random
 from sentiloom.functions.text import words
 from sentiloom.operators.similarity import approx_near_duplicate_texts, near_duplicate_review_pairs
 
+# A made-up vocabulary and corpus of near-copied texts.
 VOCAB = [f"từ{i}" for i in range(40)]
 
 

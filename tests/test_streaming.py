@@ -13,6 +13,7 @@ from sentiloom.streaming.sinks import latest_per_key, read_batches
 T0 = datetime.datetime(2026, 1, 1)
 
 
+# Queue messages in these tests are made up for the test.
 def _messages(spark, rows):
     return spark.createDataFrame(rows, "message_id long, value string, enqueued_at timestamp, redelivered boolean")
 
