@@ -277,3 +277,30 @@ SELECT CASE WHEN coalesce(score, 0) > 0 THEN 'GOOD' WHEN coalesce(score, 0) < 0
        service_label, count(*) AS n
 FROM texts LEFT JOIN scores USING (rid) GROUP BY 1, 2
 """
+
+
+def product_label_drift(reviews: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Per product and week the product file was written: label counts and good / bad shares.
+
+    Weeks start on Monday (UTC).  Shows when a product's reviews turn, e.g. after a
+    batch of bad stock, without joining anything but the review store itself.
+    """
+    rows = _labelled(reviews, scorer, ["shop_id", "item_id", "written_at", "reviewText"])
+    agg = rows.groupBy("shop_id", "item_id", F.date_trunc("week", "written_at").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_total"),
+        _count_if(F.col("result") == GOOD).alias("n_good"),
+        _count_if(F.col("result") == BAD).alias("n_bad"),
+    )
+    return agg.withColumns({
+        "good_share": F.col("n_good") / F.col("n_total"),
+        "bad_share": F.col("n_bad") / F.col("n_total"),
+    })
+
+
+PRODUCT_LABEL_DRIFT_SQL = LABELLED_ROWS_SQL + """
+SELECT shop_id, item_id, CAST(date_trunc('week', written_at) AS TIMESTAMP) AS week_start, count(*) AS n_total,
+       count(*) FILTER (WHERE result = 'GOOD') AS n_good, count(*) FILTER (WHERE result = 'BAD') AS n_bad,
+       count(*) FILTER (WHERE result = 'GOOD') / count(*) AS good_share,
+       count(*) FILTER (WHERE result = 'BAD') / count(*) AS bad_share
+FROM labelled GROUP BY 1, 2, 3
+"""

@@ -30,6 +30,7 @@ CASES = [
     (st.run_message_decode_summary, requests.MESSAGE_DECODE_SUMMARY_SQL),
     (sr.run_classify_sentiment, sentiment.CLASSIFY_SENTIMENT_SQL),
     (sr.run_lexicon_coverage_by_shop, sentiment.LEXICON_COVERAGE_BY_SHOP_SQL),
+    (sr.run_product_label_drift, sentiment.PRODUCT_LABEL_DRIFT_SQL),
     (sr.run_top_products_by_bad_share, sentiment.TOP_PRODUCTS_BY_BAD_SHARE_SQL),
     (sr.run_top_terms_per_label, sentiment.TOP_TERMS_PER_LABEL_SQL),
     (st.run_lexicon_service_agreement, sentiment.LEXICON_SERVICE_AGREEMENT_SQL),
