@@ -304,3 +304,42 @@ SELECT shop_id, item_id, CAST(date_trunc('week', written_at) AS TIMESTAMP) AS we
        count(*) FILTER (WHERE result = 'BAD') / count(*) AS bad_share
 FROM labelled GROUP BY 1, 2, 3
 """
+
+
+def lexicon_term_impact(reviews: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Per effective lexicon term: rows holding it, its occurrences, and rows whose label it decides.
+
+    A term decides a row's label when removing its occurrences from the score would
+    change the label.  Terms that never occur are listed with zeros, so they can be
+    pruned.  Each row is scored once; its (word, count) pairs meet the small effective
+    lexicon in a join that adaptive execution broadcasts, and the per-term counts are
+    combined map-side.
+    """
+    scored = scorer.score(labelled_rows(reviews).select("reviewText"), "reviewText", "score")
+    occurrences = scored.select("score", F.explode(text.token_counts("reviewText")).alias("tc"))
+    hits = occurrences.join(scorer.terms, F.col("tc.token") == F.col("term_key"))
+    without = F.col("score") - F.col("tc.n") * F.col("polarity")
+    decides = F.signum("score") != F.signum(without)
+    per_term = hits.groupBy("term_key").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("tc.n").cast("long").alias("n_occurrences"),
+        _count_if(decides).alias("n_decisive"),
+    )
+    return scorer.terms.join(per_term, "term_key", "left").select(
+        "term_key", "polarity",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_occurrences", "n_decisive")])
+
+
+LEXICON_TERM_IMPACT_SQL = LABELLED_ROWS_SQL + """
+, occ AS (SELECT rid, w, count(*) AS c FROM words GROUP BY rid, w)
+, agg AS (
+  SELECT lex.term_key, count(*) AS n_rows, sum(occ.c) AS n_occ,
+         count(*) FILTER (WHERE sign(l.score) != sign(l.score - occ.c * lex.polarity)) AS n_dec
+  FROM occ JOIN lex ON occ.w = lex.term_key
+  JOIN (SELECT rid, coalesce(score, 0) AS score FROM rows LEFT JOIN scores USING (rid)) l USING (rid)
+  GROUP BY lex.term_key
+)
+SELECT term_key, CAST(polarity AS INTEGER) AS polarity, coalesce(n_rows, 0) AS n_rows,
+       CAST(coalesce(n_occ, 0) AS BIGINT) AS n_occurrences, coalesce(n_dec, 0) AS n_decisive
+FROM lex LEFT JOIN agg USING (term_key)
+"""

@@ -59,3 +59,7 @@ def run_lexicon_coverage_by_shop(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_product_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.product_label_drift(tables.product_reviews(spark, data_dir), scorer_for(spark, data_dir))
+
+
+def run_lexicon_term_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.lexicon_term_impact(tables.product_reviews(spark, data_dir), scorer_for(spark, data_dir))

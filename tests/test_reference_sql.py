@@ -31,6 +31,7 @@ CASES = [
     (sr.run_classify_sentiment, sentiment.CLASSIFY_SENTIMENT_SQL),
     (sr.run_lexicon_coverage_by_shop, sentiment.LEXICON_COVERAGE_BY_SHOP_SQL),
     (sr.run_product_label_drift, sentiment.PRODUCT_LABEL_DRIFT_SQL),
+    (sr.run_lexicon_term_impact, sentiment.LEXICON_TERM_IMPACT_SQL),
     (sr.run_top_products_by_bad_share, sentiment.TOP_PRODUCTS_BY_BAD_SHARE_SQL),
     (sr.run_top_terms_per_label, sentiment.TOP_TERMS_PER_LABEL_SQL),
     (st.run_lexicon_service_agreement, sentiment.LEXICON_SERVICE_AGREEMENT_SQL),
