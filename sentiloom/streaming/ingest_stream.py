@@ -28,7 +28,7 @@ def ingest_batch_of_messages(batch: DataFrame, batch_id: int, transport: Transpo
                              max_concurrency: int = DEFAULT_CONCURRENCY) -> None:
     spark = batch.sparkSession
     decoded = batch.select("message_id", "value", decode_body("value").alias("d")).select(
-        "message_id", "value", "d.shop_id", "d.item_id", "d.error")
+        "message_id", "value", "d.shop_id", "d.item_id", "d.error").persist()
     rejects = decoded.where(F.col("error").isNotNull())
     write_batch(rejects, rejects_path, batch_id)
     products = decoded.where(F.col("error").isNull()).select("shop_id", "item_id").distinct()
@@ -43,6 +43,7 @@ def ingest_batch_of_messages(batch: DataFrame, batch_id: int, transport: Transpo
     rows = product_rows(pages).withColumn("fetch_mode", F.lit("paged" if paged else "single"))
     write_product_csv(rows, store_path)
     write_batch(product_report(pages), status_path, batch_id)
+    decoded.unpersist()
 
 
 def ingest_stream(messages: DataFrame, transport: Transport, url_template: str, store_path: str,

@@ -51,8 +51,12 @@ def update_log_stream(aggregated: DataFrame, log_path: str, checkpoint: str, mod
     Triggers without rows write nothing.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
-        if not df.isEmpty():
-            write_batch(df, log_path, batch_id)
+        df.persist()  # the emptiness check and the write share one evaluation of the batch
+        try:
+            if not df.isEmpty():
+                write_batch(df, log_path, batch_id)
+        finally:
+            df.unpersist()
 
     writer = aggregated.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
