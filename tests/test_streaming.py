@@ -85,3 +85,12 @@ def test_label_stream_equals_batch(spark, sf0001, tmp_dir):
     assert streamed == batch
     counts = {r.result: r.n for r in latest_per_key(read_batches(spark, f"{tmp_dir}/counts"), ["result"]).collect()}
     assert counts == {r.result: r.n for r in sentiment_label_counts(reviews, scorer).collect()}
+
+
+def test_publish_raw_bodies_unchanged(spark, tmp_dir):
+    q = f"{tmp_dir}/queue"
+    # Raw bodies made up for the test, forwarded without validation.
+    bodies = spark.createDataFrame([(1, ' {"shop_id": 7} '), (2, "nope"), (3, "")], "request_id long, value string")
+    publish_requests(bodies, q, raw=True)
+    assert sorted((r.message_id, r.value) for r in read_queue(spark, q).collect()) == [
+        (1, ' {"shop_id": 7} '), (2, "nope"), (3, "")]
