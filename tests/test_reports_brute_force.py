@@ -191,3 +191,45 @@ def test_publish_round_trips_ids(spark, data_root):
     assert len(got) == len(want)
     for r in got:
         assert "\n" not in r.value and json.loads(r.value) == want[r.request_id]
+
+
+def _near_pairs(texts, t=0.8):
+    sets = {x: frozenset(words(x)) for x in texts}
+    sets = {x: s for x, s in sets.items() if len(s) >= 5}
+    by_size = sorted(sets, key=lambda x: len(sets[x]))
+    out = {}
+    for i, a in enumerate(by_size):
+        sa = sets[a]
+        for b in by_size[i + 1:]:
+            sb = sets[b]
+            if len(sa) < t * len(sb) - 1e-9:
+                break
+            inter = len(sa & sb)
+            j = inter / (len(sa) + len(sb) - inter)
+            if j >= t:
+                out[(min(a, b), max(a, b))] = j
+    return out
+
+
+def test_near_duplicates_on_stored_reviews(spark, data_root):
+    from sentiloom.operators.similarity import approx_near_duplicate_texts, near_duplicate_review_pairs
+
+    d = f"{data_root}/sf0.01"
+    per_product, everything = defaultdict(set), set()
+    for r in _rows(d, "product_reviews"):
+        if r["reviewText"] is not None:
+            per_product[(r["shop_id"], r["item_id"])].add(r["reviewText"])
+            everything.add(r["reviewText"])
+    want = {}
+    for p, texts in per_product.items():
+        for (a, b), j in _near_pairs(texts).items():
+            want[(*p, a, b)] = j
+    reviews = tables.product_reviews(spark, d)
+    got = {(r.shop_id, r.item_id, r.text_a, r.text_b): r.jaccard for r in near_duplicate_review_pairs(reviews).collect()}
+    assert want and got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+    truth = _near_pairs(everything)
+    found = {(r.text_a, r.text_b): r.jaccard for r in approx_near_duplicate_texts(reviews).collect()}
+    assert set(found) <= set(truth) and len(found) >= 0.9 * len(truth)
+    assert all(abs(found[k] - truth[k]) < 1e-12 for k in found)
