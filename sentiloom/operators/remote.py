@@ -116,8 +116,12 @@ FIRST_PAGE = T.StructType([
 
 
 def fetch_first_page(products: DataFrame, transport: Transport, url_template: str,
-                     max_concurrency: int = DEFAULT_CONCURRENCY, keep=()) -> DataFrame:
-    """One GET without an offset per row of ``products`` (shop_id, item_id, *keep)."""
+                     max_concurrency: int = DEFAULT_CONCURRENCY, keep=(), materialized: bool = True) -> DataFrame:
+    """One GET without an offset per row of ``products`` (shop_id, item_id, *keep).
+
+    With ``materialized`` (the default) the replies are written once to the shared
+    work folder, so later actions on the result never call the endpoint again.
+    """
     keep = tuple(keep)
     schema = T.StructType([products.schema[c] for c in keep] + list(FIRST_PAGE.fields))
 
@@ -133,7 +137,8 @@ def fetch_first_page(products: DataFrame, transport: Transport, url_template: st
             yield out
 
     src = products.select(*keep, "shop_id", "item_id")
-    return src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, schema)
+    fetched = src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, schema)
+    return materialize(fetched, "first-pages") if materialized else fetched
 
 
 PAGED = T.StructType([
@@ -148,13 +153,14 @@ PAGED = T.StructType([
 
 
 def fetch_pages(products: DataFrame, transport: Transport, url_template: str, max_rows: int = MAX_ROWS,
-                max_concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
+                max_concurrency: int = DEFAULT_CONCURRENCY, materialized: bool = True) -> DataFrame:
     """Fetch each product page by page: parallel across products, sequential within one.
 
     Page 0 is fetched at offset 0; each next page at the previous offset plus the
     ratings received, only while the last page was ok and fewer than ``max_rows``
     ratings are held (a soft cap: pages are taken whole).  The final empty or failed
-    page is returned too.
+    page is returned too.  With ``materialized`` (the default) the pages are written
+    once, so later actions never fetch them again.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,7 +186,8 @@ def fetch_pages(products: DataFrame, transport: Transport, url_template: str, ma
             yield out
 
     src = products.select("shop_id", "item_id")
-    return src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, PAGED)
+    fetched = src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, PAGED)
+    return materialize(fetched, "pages") if materialized else fetched
 
 
 class ServiceError(RuntimeError):
@@ -188,12 +195,15 @@ class ServiceError(RuntimeError):
 
 
 def score_with_service(texts: DataFrame, transport: Transport, endpoint: str, on_error: str = "fail",
-                       text_col: str = "reviewText", max_concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
+                       text_col: str = "reviewText", max_concurrency: int = DEFAULT_CONCURRENCY,
+                       materialized: bool = True) -> DataFrame:
     """Label each row by one POST of its form-encoded text; the reply body (CR/LF removed) is the label.
 
     Adds ``http_status`` and ``result``.  With ``on_error="fail"`` any status other than
     200 fails the job with the status and body in the message; with ``"null"`` the
-    result is null.  Carried columns pass through unchanged.
+    result is null.  Carried columns pass through unchanged.  With ``materialized``
+    (the default) the labels are written once, so each row is sent at most once even
+    when the result is used by several actions; a failure happens while writing them.
     """
     if on_error not in ("fail", "null"):
         raise ValueError("on_error must be 'fail' or 'null'")
@@ -219,7 +229,8 @@ def score_with_service(texts: DataFrame, transport: Transport, endpoint: str, on
             out["result"] = results
             yield out
 
-    return texts.repartition(call_partitions(texts, max_concurrency)).mapInPandas(score, schema)
+    scored = texts.repartition(call_partitions(texts, max_concurrency)).mapInPandas(score, schema)
+    return materialize(scored, "service-labels") if materialized else scored
 
 
 def label_distinct_texts(texts: DataFrame, transport: Transport, endpoint: str, on_error: str = "null",
@@ -230,5 +241,4 @@ def label_distinct_texts(texts: DataFrame, transport: Transport, endpoint: str,
     collapsed before the shuffle.
     """
     distinct = texts.groupBy(text_col).agg(F.count(F.lit(1)).alias("n_rows"))
-    scored = score_with_service(distinct, transport, endpoint, on_error, text_col, max_concurrency)
-    return materialize(scored, "service-labels")
+    return score_with_service(distinct, transport, endpoint, on_error, text_col, max_concurrency)

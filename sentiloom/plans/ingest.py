@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.functions.pages import EMPTY, ERROR, OK, with_page_status
 from sentiloom.operators.pages import flatten_ratings
-from sentiloom.operators.remote import (
-    DEFAULT_CONCURRENCY, MAX_ROWS, Transport, fetch_first_page, fetch_pages, materialize,
-)
+from sentiloom.operators.remote import DEFAULT_CONCURRENCY, MAX_ROWS, Transport, fetch_first_page, fetch_pages
 from sentiloom.operators.requests import rejected_requests, valid_requests
 from sentiloom.sources.review_csv import write_product_csv
 
@@ -58,7 +56,7 @@ def ingest_batch(requests: DataFrame, transport: Transport, url_template: str, s
     if rejects_path is not None:
         write_rejects(rejected_requests(requests), rejects_path)
     products = valid_requests(requests).select(*PRODUCT).distinct()
-    pages = materialize(fetch_pages(products, transport, url_template, max_rows, max_concurrency), "fetched-pages")
+    pages = fetch_pages(products, transport, url_template, max_rows, max_concurrency)
     _store(pages, store_path, "paged")
     return product_report(pages)
 
@@ -71,7 +69,6 @@ def ingest_first_page_batch(requests: DataFrame, transport: Transport, url_templ
     if rejects_path is not None:
         write_rejects(rejected_requests(requests), rejects_path)
     products = valid_requests(requests).select(*PRODUCT).distinct()
-    fetched = fetch_first_page(products, transport, url_template, max_concurrency)
-    pages = materialize(fetched.withColumn("page_no", F.lit(0)), "fetched-first-pages")
+    pages = fetch_first_page(products, transport, url_template, max_concurrency).withColumn("page_no", F.lit(0))
     _store(pages, store_path, "single")
     return product_report(pages)

@@ -33,10 +33,10 @@ def ingest_batch_of_messages(batch: DataFrame, batch_id: int, transport: Transpo
     write_batch(rejects, rejects_path, batch_id)
     products = decoded.where(F.col("error").isNull()).select("shop_id", "item_id").distinct()
     if paged:
-        fetched = fetch_pages(products, transport, url_template, max_rows, max_concurrency)
+        fetched = fetch_pages(products, transport, url_template, max_rows, max_concurrency, materialized=False)
     else:
-        fetched = fetch_first_page(products, transport, url_template, max_concurrency).withColumn(
-            "page_no", F.lit(0))
+        fetched = fetch_first_page(products, transport, url_template, max_concurrency,
+                                   materialized=False).withColumn("page_no", F.lit(0))
     pages_path = f"{work_path}/pages"
     write_batch(fetched, pages_path, batch_id)
     pages = spark.read.parquet(f"{pages_path}/batch_id={batch_id}")
