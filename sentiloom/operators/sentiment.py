@@ -104,7 +104,8 @@ def top_products_by_bad_share(reviews: DataFrame, scorer: LexiconScorer, k: int
         _count_if(F.col("result") == BAD).alias("n_bad"),
     ).where(F.col("n_total") >= min_rows).withColumn("bad_share", F.col("n_bad") / F.col("n_total"))
     order = [F.desc("bad_share"), F.desc("n_bad"), F.asc("shop_id"), F.asc("item_id")]
-    top = per_product.orderBy(*order).limit(k)
+    top = per_product.orderBy(*order).limit(k)  # top-k per partition first, then merged
+    # Numbering the k kept rows needs one ordered pass over those k rows only.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"),
         "shop_id", "item_id", "n_total", "n_bad", "bad_share")

@@ -65,6 +65,8 @@ def top_shops_by_review_volume(reviews: DataFrame, k: int = 10) -> DataFrame:
     per_shop = per_product.groupBy("shop_id").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_products"))
     order = [F.desc("n_rows"), F.asc("shop_id")]
+    # orderBy + limit keeps the top k of each partition before merging; the numbering
+    # window then sees only those k rows.
     return per_shop.orderBy(*order).limit(k).select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"),
         "shop_id", "n_rows", "n_products")

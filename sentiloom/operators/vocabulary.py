@@ -30,6 +30,8 @@ def frequent_unmatched_terms(reviews: DataFrame, lexicon: DataFrame, k: int = 50
     counts = term_document_frequency(reviews).where(~F.col("token").rlike(r"^\p{N}+$"))
     remaining = counts.join(keys, "token", "left_anti").withColumnRenamed("tf", "n")
     order = [F.desc("n"), F.asc("token")]
+    # orderBy + limit keeps the top k of each partition before merging; the numbering
+    # window then sees only those k rows.
     return remaining.orderBy(*order).limit(k).select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"), "token", "n", "df")
 
