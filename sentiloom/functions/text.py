@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentiloom.functions.strings import strip
+
 # A word: a maximal run of Unicode letters, marks and digits.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -43,12 +45,12 @@ def words(text: str) -> list[str]:
 
 
 @F.pandas_udf(T.StringType())
-def _fold_udf(s: pd.Series) -> pd.Series:
+def fold_udf(s: pd.Series) -> pd.Series:
     return s.map(fold, na_action="ignore")
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _words_udf(s: pd.Series) -> pd.Series:
+def words_udf(s: pd.Series) -> pd.Series:
     return s.map(words, na_action="ignore")
 
 
@@ -63,29 +65,29 @@ def _counted(text: str) -> list[dict]:
 
 
 @F.pandas_udf(TOKEN_COUNT)
-def _word_counts_udf(s: pd.Series) -> pd.Series:
+def word_counts_udf(s: pd.Series) -> pd.Series:
     return s.map(_counted, na_action="ignore")
 
 
 def folded(col: Column | str) -> Column:
     """NFC-normalised, lower-cased text (null stays null)."""
-    return _fold_udf(F.col(col) if isinstance(col, str) else col)
+    return fold_udf(F.col(col) if isinstance(col, str) else col)
 
 
 def term_key(col: Column | str) -> Column:
     """Canonical lexicon key: trimmed, then folded."""
     c = F.col(col) if isinstance(col, str) else col
-    return _fold_udf(F.trim(c))
+    return fold_udf(strip(c))
 
 
 def tokens(col: Column | str) -> Column:
     """Array of the words of the text, in order, repeats kept."""
-    return _words_udf(F.col(col) if isinstance(col, str) else col)
+    return words_udf(F.col(col) if isinstance(col, str) else col)
 
 
 def token_counts(col: Column | str) -> Column:
     """Array of (token, n): each distinct word of the text with its number of occurrences."""
-    return _word_counts_udf(F.col(col) if isinstance(col, str) else col)
+    return word_counts_udf(F.col(col) if isinstance(col, str) else col)
 
 
 def has_text(col: Column | str) -> Column:

@@ -92,16 +92,16 @@ class LexiconScorer:
         self.terms = clean_lexicon(lexicon).select("term_key", "polarity")
         bounded = self.terms.limit(max_broadcast_terms + 1).collect()
         self.broadcastable = len(bounded) <= max_broadcast_terms
-        self._udf = None
+        self.match_udf = None
         if self.broadcastable:
             table = {r.term_key: int(r.polarity) for r in bounded}
-            self._udf = _match_udf(self.spark.sparkContext.broadcast(table))
+            self.match_udf = _match_udf(self.spark.sparkContext.broadcast(table))
 
     def score(self, df: DataFrame, text_col: str = "reviewText", score_col: str = "score",
               hits_col: str | None = None) -> DataFrame:
         """Add the lexicon score (and optionally the number of lexicon words) of ``text_col``."""
-        if self._udf is not None:
-            out = spread(df).withColumn("_match", self._udf(F.col(text_col)))
+        if self.match_udf is not None:
+            out = spread(df).withColumn("_match", self.match_udf(F.col(text_col)))
         else:
             out = self._score_by_join(df, text_col)
         out = out.withColumn(score_col, F.coalesce(F.col("_match.score"), F.lit(0)).cast("int"))
