@@ -89,3 +89,20 @@ def test_ingest_batch_stores_once_and_keeps_old_files(spark, tmp_dir):
     assert {(r.item_id, r.n_reviews, r.status) for r in report} == {("a", 0, "error"), ("b", 0, "empty")}
     stored = scan_review_csv(spark, store).where("item_id = 'a'").collect()
     assert sorted(r.row_index for r in stored) == list(range(45))
+
+
+def test_service_job_failure_keeps_previous_output(spark, tmp_dir):
+    from sentiloom.plans.labelling import label_reviews_via_service_job
+    from sentiloom.sources.review_csv import read_results_csv
+
+    cols = "shop_id string, item_id string, fetch_mode string, row_index long, reviewText string, rate string, " \
+           "orderId string"
+    good = spark.createDataFrame([("1", "a", "paged", 0, "fine", "5", "9"), ("1", "a", "paged", 1, "", "5", "8"),
+                                  ("1", "a", "paged", 2, None, "5", "7")], cols)
+    out = f"{tmp_dir}/result.csv"
+    first = label_reviews_via_service_job(good, FakeService(), "http://svc.invalid/predict", out).collect()
+    assert [(r.reviewText, r.result) for r in first] == [("fine", "NOMAL")]
+    bad = good.unionByName(spark.createDataFrame([("1", "a", "paged", 3, "bad", "1", "6")], cols))
+    with pytest.raises(Exception, match="500"):
+        label_reviews_via_service_job(bad, FakeService(), "http://svc.invalid/predict", out)
+    assert [(r.reviewText, r.result) for r in read_results_csv(spark, out).collect()] == [("fine", "NOMAL")]
