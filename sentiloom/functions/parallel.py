@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.isStreaming:
         return df  # micro-batches are sized by the trigger's input limit instead
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Connect) session exposes neither; leave the plan as it is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)

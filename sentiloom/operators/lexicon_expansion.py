@@ -4,8 +4,9 @@ Each round labels every review by the current lexicon (sign of its score), then
 adds the words that are not yet terms, occur in at least ``min_docs`` labelled
 reviews, and appear with one polarity in at least ``min_purity`` of them.  Rounds
 repeat until no word is added or ``max_rounds`` is reached.  Each round is a few
-joins and aggregations over a materialised (review, word) table, and the lexicon
-of every round is written out, which cuts the growing lineage.
+joins and aggregations over a materialised (review, word) table; the words each
+round adds are written out, so the growing lexicon is a union of written tables
+and no round recomputes an earlier one.
 """
 
 from __future__ import annotations
@@ -60,5 +61,5 @@ def expand_lexicon(reviews: DataFrame, lexicon: DataFrame, min_docs: int = 20, m
         added = materialize(added, f"lexicon-added-{round_no}")
         if added.isEmpty():
             break
-        terms = materialize(terms.unionByName(added), f"lexicon-round-{round_no}")
+        terms = terms.unionByName(added)  # a union of written tables: no recomputation
     return terms
