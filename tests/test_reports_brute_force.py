@@ -233,3 +233,32 @@ def test_near_duplicates_on_stored_reviews(spark, data_root):
     found = {(r.text_a, r.text_b): r.jaccard for r in approx_near_duplicate_texts(reviews).collect()}
     assert set(found) <= set(truth) and len(found) >= 0.9 * len(truth)
     assert all(abs(found[k] - truth[k]) < 1e-12 for k in found)
+
+
+def _decode(value):
+    try:
+        doc = json.loads(value.strip())
+    except ValueError:
+        return None, None, "malformed"
+    if not isinstance(doc, dict):
+        return None, None, "malformed"
+
+    def one(v):
+        if isinstance(v, str) and v.strip():
+            return v.strip()
+        if isinstance(v, int) and not isinstance(v, bool):
+            return str(v)
+        return None
+
+    s, i = one(doc.get("shop_id")), one(doc.get("item_id"))
+    return s, i, None if s is not None and i is not None else "missing_id"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_decode_requests_row_by_row(spark, data_root, scale):
+    from sentiloom.operators.requests import decode_requests
+
+    d = f"{data_root}/{scale}"
+    want = Counter((r["message_id"], r["redelivered"], *_decode(r["value"])) for r in _rows(d, "queue_messages"))
+    got = Counter(tuple(r) for r in decode_requests(tables.queue_messages(spark, d)).collect())
+    assert got == want
