@@ -1,10 +1,11 @@
 """Remote calls from the executors: the ratings endpoint and the labelling service.
 
-All remote access goes through one picklable callable supplied by the caller,
-``transport(method, url) -> (status, body)``; :class:`HttpTransport` is the plain
-HTTP one.  Calls run inside ``mapInPandas`` over a frame repartitioned to
-``max_concurrency`` partitions, which bounds how many calls run at once across the
-cluster.  A failed call (an exception in the transport) is recorded in its row
+All remote access goes through one picklable, thread-safe callable supplied by the
+caller, ``transport(method, url) -> (status, body)``; :class:`HttpTransport` is the
+plain HTTP one.  Calls run inside ``mapInPandas``: the frame is repartitioned to
+``min(max_concurrency, cluster parallelism)`` partitions and each task keeps up to
+``max_concurrency // partitions`` calls in flight, so at most ``max_concurrency``
+calls run at once across the cluster.  A failed call (an exception in the transport) is recorded in its row
 and never stops the job.
 
 Results of remote calls are materialised once into the shared work folder
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import json
 import urllib.error
+from concurrent.futures import ThreadPoolExecutor
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -98,6 +100,19 @@ def call_partitions(df: DataFrame, max_concurrency: int) -> int:
     return max(1, min(max_concurrency, df.sparkSession.sparkContext.defaultParallelism))
 
 
+def calls_per_task(partitions: int, max_concurrency: int) -> int:
+    """Threads per task so that partitions x threads stays within ``max_concurrency``."""
+    return max(1, max_concurrency // max(1, partitions))
+
+
+def _map_calls(fn, items, threads: int) -> list:
+    """``[fn(x) for x in items]``, with up to ``threads`` calls in flight; order is kept."""
+    if threads <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work root and read it back (cuts lineage)."""
     spark = df.sparkSession
@@ -124,20 +139,22 @@ def fetch_first_page(products: DataFrame, transport: Transport, url_template: st
     """
     keep = tuple(keep)
     schema = T.StructType([products.schema[c] for c in keep] + list(FIRST_PAGE.fields))
+    src = products.select(*keep, "shop_id", "item_id")
+    partitions = call_partitions(src, max_concurrency)
+    threads = calls_per_task(partitions, max_concurrency)
+
+    def one(rec: dict) -> dict:
+        status, body, err = _call(transport, "GET", ratings_url(url_template, rec["shop_id"], rec["item_id"]))
+        return {**{c: rec[c] for c in keep}, "shop_id": rec["shop_id"], "item_id": rec["item_id"],
+                "http_status": status, "body": body, "fetch_error": err}
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                status, body, err = _call(transport, "GET", ratings_url(url_template, rec["shop_id"], rec["item_id"]))
-                rows.append({**{c: rec[c] for c in keep}, "shop_id": rec["shop_id"], "item_id": rec["item_id"],
-                             "http_status": status, "body": body, "fetch_error": err})
-            out = pd.DataFrame(rows, columns=schema.names)
+            out = pd.DataFrame(_map_calls(one, pdf.to_dict("records"), threads), columns=schema.names)
             out["http_status"] = out["http_status"].astype("Int32")
             yield out
 
-    src = products.select(*keep, "shop_id", "item_id")
-    fetched = src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, schema)
+    fetched = src.repartition(partitions).mapInPandas(fetch, schema)
     return materialize(fetched, "first-pages") if materialized else fetched
 
 
@@ -163,30 +180,35 @@ def fetch_pages(products: DataFrame, transport: Transport, url_template: str, ma
     once, so later actions never fetch them again.
     """
 
+    src = products.select("shop_id", "item_id")
+    partitions = call_partitions(src, max_concurrency)
+    threads = calls_per_task(partitions, max_concurrency)
+
+    def product_pages(key: tuple[str, str]) -> list[tuple]:
+        shop, item = key
+        pages, offset, held, page_no = [], 0, 0, 0
+        while True:
+            status, body, err = _call(transport, "GET", ratings_url(url_template, shop, item, offset))
+            pages.append((shop, item, page_no, offset, status, body, err))
+            outcome, n = page_outcome(body) if err is None else (ERROR, None)
+            if outcome != OK:
+                break
+            held += n
+            offset += n
+            page_no += 1
+            if held >= max_rows:
+                break
+        return pages
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for shop, item in zip(pdf["shop_id"], pdf["item_id"]):
-                offset = held = page_no = 0
-                while True:
-                    url = ratings_url(url_template, shop, item, offset)
-                    status, body, err = _call(transport, "GET", url)
-                    rows.append((shop, item, page_no, offset, status, body, err))
-                    outcome, n = page_outcome(body) if err is None else (ERROR, None)
-                    if outcome != OK:
-                        break
-                    held += n
-                    offset += n
-                    page_no += 1
-                    if held >= max_rows:
-                        break
-            out = pd.DataFrame(rows, columns=PAGED.names)
+            per_product = _map_calls(product_pages, list(zip(pdf["shop_id"], pdf["item_id"])), threads)
+            out = pd.DataFrame([p for pages in per_product for p in pages], columns=PAGED.names)
             for c in ("page_no", "request_offset", "http_status"):
                 out[c] = out[c].astype("Int32")
             yield out
 
-    src = products.select("shop_id", "item_id")
-    fetched = src.repartition(call_partitions(src, max_concurrency)).mapInPandas(fetch, PAGED)
+    fetched = src.repartition(partitions).mapInPandas(fetch, PAGED)
     return materialize(fetched, "pages") if materialized else fetched
 
 
@@ -212,24 +234,26 @@ def score_with_service(texts: DataFrame, transport: Transport, endpoint: str, on
         T.StructField("result", T.StringType()),
     ])
 
+    partitions = call_partitions(texts, max_concurrency)
+    threads = calls_per_task(partitions, max_concurrency)
+
+    def one(t: str) -> tuple:
+        status, body, err = _call(transport, "POST", service_url(endpoint, t))
+        if status == 200:
+            return status, body.replace("\r", "").replace("\n", "")
+        if on_error == "fail":
+            raise ServiceError(f"labelling service replied {status}: {body if err is None else err}")
+        return status, None
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            statuses, results = [], []
-            for t in pdf[text_col]:
-                status, body, err = _call(transport, "POST", service_url(endpoint, t))
-                if status == 200:
-                    results.append(body.replace("\r", "").replace("\n", ""))
-                else:
-                    if on_error == "fail":
-                        raise ServiceError(f"labelling service replied {status}: {body if err is None else err}")
-                    results.append(None)
-                statuses.append(status)
+            replies = _map_calls(one, list(pdf[text_col]), threads)
             out = pdf.copy()
-            out["http_status"] = pd.array(statuses, dtype="Int32")
-            out["result"] = results
+            out["http_status"] = pd.array([r[0] for r in replies], dtype="Int32")
+            out["result"] = [r[1] for r in replies]
             yield out
 
-    scored = texts.repartition(call_partitions(texts, max_concurrency)).mapInPandas(score, schema)
+    scored = texts.repartition(partitions).mapInPandas(score, schema)
     return materialize(scored, "service-labels") if materialized else scored
 
 

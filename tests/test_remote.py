@@ -106,3 +106,42 @@ def test_service_job_failure_keeps_previous_output(spark, tmp_dir):
     with pytest.raises(Exception, match="500"):
         label_reviews_via_service_job(bad, FakeService(), "http://svc.invalid/predict", out)
     assert [(r.reviewText, r.result) for r in read_results_csv(spark, out).collect()] == [("fine", "NOMAL")]
+
+
+class SlowRecorder:
+    """A made-up endpoint that answers after a pause and logs each call's start and end."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def __call__(self, method, url):
+        import os
+        import time
+
+        start = time.time()
+        time.sleep(0.05)
+        end = time.time()
+        with open(self.log_path, "a", encoding="utf-8") as f:
+            f.write(f"{start} {end} {os.getpid()}\n")
+        return 200, '{"data":{"ratings":[]}}'
+
+
+def _max_overlap(log_path):
+    events = []
+    for line in open(log_path, encoding="utf-8"):
+        start, end, _ = line.split()
+        events += [(float(start), 1), (float(end), -1)]
+    live = peak = 0
+    for _, step in sorted(events, key=lambda e: (e[0], e[1])):
+        live += step
+        peak = max(peak, live)
+    return peak
+
+
+def test_remote_calls_stay_within_the_bound(spark, tmp_dir):
+    products = spark.createDataFrame([("1", str(i)) for i in range(64)], "shop_id string, item_id string")
+    for bound in (3, 16):
+        log = f"{tmp_dir}/calls-{bound}.log"
+        got = remote.fetch_first_page(products, SlowRecorder(log), URL, max_concurrency=bound).count()
+        assert got == 64
+        assert 1 < _max_overlap(log) <= bound
