@@ -28,17 +28,29 @@ def split_aspect_lines(reviews: DataFrame, keep=KEY_COLUMNS) -> DataFrame:
     )
 
 
-def aspect_sentiment_summary(reviews: DataFrame, scorer: LexiconScorer) -> DataFrame:
-    """Per aspect (case- and form-insensitive): how often answered and how the answers are labelled."""
-    pairs = split_aspect_lines(reviews, keep=()).withColumn("aspect_key", text.folded("aspect"))
-    labelled = scorer.classify(pairs, text_col="value")
+def _labelled_answers(reviews: DataFrame, scorer: LexiconScorer, keep=()) -> DataFrame:
+    pairs = split_aspect_lines(reviews, keep=keep).withColumn("aspect_key", text.folded("aspect"))
+    return scorer.classify(pairs, text_col="value")
+
 
+def _label_counts():
     def n_of(label):
         return F.count(F.when(F.col("result") == label, F.lit(1)))
 
-    return labelled.groupBy("aspect_key").agg(
-        F.count(F.lit(1)).alias("n"),
-        n_of("GOOD").alias("n_good"),
-        n_of("NOMAL").alias("n_neutral"),
-        n_of("BAD").alias("n_bad"),
-    )
+    return [F.count(F.lit(1)).alias("n"), n_of("GOOD").alias("n_good"), n_of("NOMAL").alias("n_neutral"),
+            n_of("BAD").alias("n_bad")]
+
+
+def aspect_sentiment_summary(reviews: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Per aspect (case- and form-insensitive): how often answered and how the answers are labelled."""
+    return _labelled_answers(reviews, scorer).groupBy("aspect_key").agg(*_label_counts())
+
+
+def aspect_value_sentiment_by_shop(reviews: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Per shop and aspect: how the answers are labelled, to compare shops on one aspect.
+
+    Grouped by (shop_id, aspect_key) and combined map-side, so the hot shop is spread
+    over its aspects and never gathered in one task.
+    """
+    return _labelled_answers(reviews, scorer, keep=("shop_id",)).groupBy("shop_id", "aspect_key").agg(
+        *_label_counts())

@@ -80,6 +80,11 @@ def run_aspect_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFram
     return aspects.aspect_sentiment_summary(_reviews(spark, data_dir), scorer)
 
 
+def run_aspect_value_sentiment_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    scorer = LexiconScorer(tables.sentiment_lexicon(spark, data_dir))
+    return aspects.aspect_value_sentiment_by_shop(_reviews(spark, data_dir), scorer)
+
+
 # Stored ratings pages -----------------------------------------------------------
 
 def run_validate_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def test_page_reports(spark, data_root, scale):
 def test_aspect_lines_and_summary(spark, data_root, scale):
     d = f"{data_root}/{scale}"
     lex = _lexicon(d)
-    want, summary = Counter(), defaultdict(Counter)
+    want, summary, by_shop = Counter(), defaultdict(Counter), defaultdict(Counter)
     for r in _rows(d, "product_reviews"):
         t = r["reviewText"]
         if t is None:
@@ -108,12 +108,16 @@ def test_aspect_lines_and_summary(spark, data_root, scale):
             want[(r["shop_id"], r["item_id"], r["fetch_mode"], r["row_index"], n, head.strip(), rest.strip())] += 1
             key = unicodedata.normalize("NFC", head.strip()).lower()
             summary[key][_label(rest.strip(), lex)] += 1
+            by_shop[(r["shop_id"], key)][_label(rest.strip(), lex)] += 1
     reviews = tables.product_reviews(spark, d)
     assert Counter(tuple(r) for r in aspects.split_aspect_lines(reviews).collect()) == want
     scorer = LexiconScorer(tables.sentiment_lexicon(spark, d))
     got = {r.aspect_key: (r.n, r.n_good, r.n_neutral, r.n_bad)
            for r in aspects.aspect_sentiment_summary(reviews, scorer).collect()}
     assert got == {k: (sum(c.values()), c["GOOD"], c["NOMAL"], c["BAD"]) for k, c in summary.items()}
+    got = {(r.shop_id, r.aspect_key): (r.n, r.n_good, r.n_neutral, r.n_bad)
+           for r in aspects.aspect_value_sentiment_by_shop(reviews, scorer).collect()}
+    assert got == {k: (sum(c.values()), c["GOOD"], c["NOMAL"], c["BAD"]) for k, c in by_shop.items()}
 
 
 def _accented(t):
