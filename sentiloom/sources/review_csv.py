@@ -3,7 +3,10 @@
 Text fields may hold commas, quotes, CR / LF line breaks, padding, backslashes and
 emoji.  Every read and write here therefore uses one dialect: RFC-4180 quoting
 with doubled quotes (``escape='"'``), no white-space trimming on write, and
-``multiLine`` on read.  Schemas are always explicit; identifiers stay text.
+``multiLine`` on read.  Schemas are always explicit; identifiers stay text.  An
+unquoted empty field reads as null and a quoted one (``""``) as the empty string;
+the reader's null marker is NUL, so a field holding exactly one NUL character would
+read back as null.
 
 Store layouts read by :func:`scan_review_csv`:
 
