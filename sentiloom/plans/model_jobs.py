@@ -35,3 +35,25 @@ def run_predict_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_expand_lexicon_iteratively(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_lexicon(tables.product_reviews(spark, data_dir), tables.sentiment_lexicon(spark, data_dir))
+
+
+def model_service_agreement_by_week(fitted: PipelineModel, replies: DataFrame) -> DataFrame:
+    """Per week of the chosen reply (Monday, UTC): texts with a known service label, how many the
+    classifier labels the same way, and the share; a falling share means the service drifts."""
+    from pyspark.sql import functions as F
+
+    from sentiloom.operators.service_labels import normalize_service_labels
+
+    labelled = normalize_service_labels(replies).where(F.col("known") & (F.length("comment") > 0))
+    scored = model.predict(fitted, labelled.select("comment", "label", "replied_at"), text_col="comment",
+                           result_col="predicted")
+    per_week = scored.groupBy(F.date_trunc("week", "replied_at").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_texts"),
+        F.count(F.when(F.col("predicted") == F.col("label"), F.lit(1))).alias("n_agree"),
+    )
+    return per_week.withColumn("agreement", F.col("n_agree") / F.col("n_texts"))
+
+
+def run_model_service_agreement_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted, _ = train_and_save(spark, data_dir, new_work_dir(spark, "sentiment-model"))
+    return model_service_agreement_by_week(fitted, tables.service_replies(spark, data_dir))

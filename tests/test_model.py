@@ -54,3 +54,14 @@ def test_lexicon_expansion_keeps_seeds_and_converges(spark, data_root):
     added = [r for r in rows if r.round_added > 0]
     assert all(r.polarity in (1, -1) and r.support >= 20 and r.purity >= 0.9 for r in added)
     assert grown.where(F.col("round_added") > 3).count() == 0
+
+
+def test_weekly_agreement_counts_every_labelled_text(spark, data_root, tmp_dir):
+    d = f"{data_root}/sf0.01"
+    fitted, examples = model_jobs.train_and_save(spark, d, f"{tmp_dir}/m")
+    weekly = model_jobs.model_service_agreement_by_week(fitted, tables.service_replies(spark, d)).collect()
+    assert sum(r.n_texts for r in weekly) == examples.count()
+    predicted = model.predict(fitted, examples.withColumnRenamed("text", "t"), text_col="t", result_col="p")
+    agree = predicted.where(F.col("p") == F.col("label")).count()
+    assert sum(r.n_agree for r in weekly) == agree
+    assert all(r.week_start.weekday() == 0 and 0 <= r.agreement <= 1 for r in weekly)
