@@ -11,18 +11,22 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 #: Splits before a lone space or line feed.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 TOKENIZER_FILE = "byte_bpe_50k.json"
-GROUP_CHARS = 1_000_000
+#: A word of letters, then anything that begins with ASCII punctuation: always two pre-tokens.
+WORD_AND_REST = re.compile(r"([ \n]?[^\W\d_]+)([!-/:-@\[-^`{-~].*)", re.DOTALL)
+GROUP_CHARS = 8_000_000
 
 
 def default_tokenizer() -> str:
@@ -33,10 +37,13 @@ def default_tokenizer() -> str:
 class PieceEncoder:
     """Texts to ids, as bytes of little-endian unsigned 32-bit numbers.
 
-    ``max_pieces`` bounds the dictionary: it starts anew once it is full.
+    ``known`` maps pieces to ids.  Its keys are pieces without their leading space; the first
+    piece of a text has none and gets a space in front, and a word's trailing punctuation gets
+    one behind, so no two kinds of keys are alike.  When ``known`` holds ``max_pieces`` it
+    becomes ``older``, and pieces still in use move back: at most twice that many are kept.
     """
 
-    def __init__(self, path: str, max_pieces: int = 500_000):
+    def __init__(self, path: str, max_pieces: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -45,41 +52,90 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Encode texts that fit in memory together.
 
-        Dictionary keys are pieces without their leading space.  The first piece of a text
-        has none, so it is kept under a key that no other piece can have.
+        Arrow splits them and numbers the distinct pieces, so Python looks up each piece once.
         """
+        if not texts:
+            return []
         if len(self.known) > self.max_pieces:
-            self.known.clear()
-        known, split, odd = self.known, [], {}
-        missing: dict[str, str] = {}
-        for i, text in enumerate(texts):
-            head, *rest = text.replace("\n", " \n").split(" ")
-            keys = [" " + head, *rest]
-            new = [k for k, ids in zip(keys, map(known.get, keys)) if ids is None and k not in missing]
-            if all(map(_plain, new)):
-                for k in new:
-                    missing[k] = k[1:] if k[0] == " " else k if k[0] == "\n" else " " + k
-                split.append(keys)
+            self.known, self.older = {}, self.known
+        lists = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n"), " ")
+        firsts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        pieces = lists.flatten()
+        coded = pieces.dictionary_encode()
+        at = coded.indices.to_numpy()
+        keys = coded.dictionary.to_pylist()
+        heads = [" " + h for h in pieces.take(pa.array(firsts)).to_pylist()]
+
+        known = self.known
+        known[""] = b""
+        odd = np.zeros(0, np.int64)
+        new = [i for i, ids in enumerate(map(known.get, keys)) if ids is None or not keys[i]]
+        if unsafe := [i for i in new if not keys[i].isalpha() and not _plain(keys[i])]:
+            wrong = np.zeros(len(keys), bool)
+            wrong[unsafe] = True
+            odd = np.flatnonzero(np.logical_or.reduceat(wrong[at], firsts))
+            for i in unsafe:
+                keys[i] = ""
+        heads = [h if _plain(h) else "" for h in heads]
+        self._learn([k for k in {*map(keys.__getitem__, new), *heads} if k not in known])
+
+        codes = [*map(self.known.__getitem__, keys), *map(self.known.__getitem__, heads)]
+        at = at.astype(np.int64)
+        at[firsts] = len(keys) + np.arange(len(texts))
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        begins = np.cumsum(sizes) - sizes
+        counts = sizes[at]
+        past = np.cumsum(counts)
+        flat = np.frombuffer(b"".join(codes), "<u4")
+        ids = flat[np.arange(past[-1]) + np.repeat(begins[at] - past + counts, counts)]
+        ends = np.append(past[firsts[1:] - 1], past[-1])
+        out = [ids[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
+        for i in odd:
+            out[i] = b"".join(self.encode_whole(SAFE_CUT.split(texts[i])))
+        return out
+
+    def _learn(self, keys: list[str]) -> None:
+        """Find ids for new pieces; a word and the punctuation behind it are looked up apart."""
+        known, older = self.known, self.older
+        joined, words, rests, wanted = [], [], [], set()
+        for k in keys:
+            if k in older:
+                known[k] = older[k]
+            elif k.isalpha():
+                wanted.add(k)
+            elif m := WORD_AND_REST.fullmatch(k):
+                word, rest = m[1], m[2] + " "
+                joined.append(k)
+                words.append(word)
+                rests.append(rest)
+                wanted.add(word)
+                wanted.add(rest)
             else:
-                split.append(())
-                odd[i] = SAFE_CUT.split(text)
-        for k, ids in zip(missing, self.encode_whole(list(missing.values()))):
+                wanted.add(k)
+        unknown = []
+        for k in wanted:
+            if k in older:
+                known[k] = older[k]
+            elif k not in known:
+                unknown.append(k)
+        for k, ids in zip(unknown, self.encode_whole([_text_of(k) for k in unknown])):
             known[k] = ids
-        out = [b"".join(map(known.__getitem__, keys)) for keys in split]
-        if odd:
-            own = {piece: b"" for pieces in odd.values() for piece in pieces}
-            own = dict(zip(own, self.encode_whole(list(own))))
-            for i, pieces in odd.items():
-                out[i] = b"".join(map(own.__getitem__, pieces))
-        return out
+        for k, word, rest in zip(joined, words, rests):
+            known[k] = known[word] + known[rest]
+
+
+def _text_of(key: str) -> str:
+    """The piece that a dictionary key stands for."""
+    return key[1:] if key[0] == " " else key[:-1] if key[-1] == " " else key if key[0] == "\n" else " " + key
 
 
 def _plain(key: str) -> bool:
