@@ -13,7 +13,6 @@ sample of at most ``max_rows`` labelled rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,10 @@ from pyspark.sql import functions as F
 from sentiloom.llm.common import read_documents, stored, texts_of
 
 MAX_ROWS = 40_000
-#: Words are chosen by strength and dealt to this many voters in turn.
-MAX_WORDS, WORD_VOTERS = 48, 12
+#: The strongest words are dealt to this many voters in turn.
+MAX_WORDS, WORD_VOTERS = 1000, 12
+#: A word needs this much evidence: its toxic texts times its log odds of being in one.
+LEAST_EVIDENCE = 20
 PATTERNS = ("shouting", "symbols", "repeated_marks", "few_words")
 SCORE_FOR_TOXIC = 0.7
 #: ASCII letters in lower case, anything else in ASCII as a space; other characters stay.
@@ -35,32 +36,22 @@ def words_in(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
-def pattern_votes(text: str, words: list[bytes]) -> int:
+def pattern_votes(text: str, words: list[bytes], distinct: int) -> int:
     """A bit for each of ``PATTERNS``."""
-    upper = sum(map(str.isupper, text[:0])) if text.islower() else sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    upper = sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     marks = sum(map(text.count, "!?*#$%&@"))
     return ((2 * upper > len(text)) | (10 * marks > len(text)) << 1 | ("!!" in text or "??" in text) << 2
-            | (3 * len(set(words)) < len(words)) << 3)
+            | (3 * distinct < len(words)) << 3)
 
 
-@dataclass
-class ToxicityModel:
-    """The chosen words, one weight for each, one for each pattern, and the intercept."""
+def bits(numbers: np.ndarray) -> np.ndarray:
+    """The votes of all voters, a row for each text."""
+    return (numbers[:, None] >> np.arange(WORD_VOTERS + len(PATTERNS)) & 1).astype(float)
 
-    words: list[bytes]
-    weights: np.ndarray
 
-    def score(self, hits: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(features(hits, patterns, len(self.words)) @ self.weights)))
-
-
-def bits(numbers: np.ndarray, n: int) -> np.ndarray:
-    return (numbers[:, None] >> np.arange(n) & 1).astype(float)
-
-
-def features(hits: np.ndarray, patterns: np.ndarray, n_words: int) -> np.ndarray:
-    """Which words occur, whether any does, which patterns hold, and a constant."""
-    return np.hstack([bits(hits, n_words), (hits != 0)[:, None], bits(patterns, len(PATTERNS)), np.ones((len(hits), 1))])
+def features(votes: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Who voted, how many chosen words occur (up to five), whether any does, and a constant."""
+    return np.hstack([bits(votes), np.stack([np.minimum(hits, 5), hits > 0, np.ones(len(hits))], axis=1)])
 
 
 def choose_words(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
@@ -75,17 +66,11 @@ def choose_words(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
     counts = sample.mapInArrow(run, "word binary, toxic int").groupBy("word").agg(
         F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0"))
     odds = F.log((F.col("n1") + 0.5) / (toxic + 1)) - F.log((F.col("n0") + 0.5) / (clean + 1))
-    best = (counts.where((F.col("n1") >= max(3, toxic // 100)) & (odds > 2))
-            .orderBy((F.col("n1") * odds).desc(), "word").limit(MAX_WORDS))
+    evidence = F.col("n1") * odds
+    best = counts.where((odds > 2) & (evidence >= LEAST_EVIDENCE)).orderBy(evidence.desc(), "word").limit(MAX_WORDS)
     return [bytes(r.word) for r in best.collect()]
 
 
-def voted(hits: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    """The voters' votes, a row for each text."""
-    groups = np.array([sum(1 << i for i in range(v, MAX_WORDS, WORD_VOTERS)) for v in range(WORD_VOTERS)])
-    return np.hstack([(hits[:, None] & groups != 0).astype(float), bits(patterns, len(PATTERNS))])
-
-
 def label_model(votes: np.ndarray, counts: np.ndarray, known_votes: np.ndarray, known: np.ndarray, rounds: int = 50) -> np.ndarray:
     """The probability that each combination of votes means a toxic text.
 
@@ -115,7 +100,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known_votes: np.ndarray,
     return toxic
 
 
-def train_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.5, steps: int = 30) -> np.ndarray:
+def train_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int = 30) -> np.ndarray:
     """Logistic regression on probabilities by Newton's method."""
     w = np.zeros(x.shape[1])
     ridge = np.full(len(w), penalty)
@@ -130,21 +115,26 @@ def train_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.5, steps: int
 
 
 def measured(texts: DataFrame, words: list[bytes]) -> DataFrame:
-    """Which chosen words and patterns every text has, as two bit sets."""
-    place = {w: 1 << i for i, w in enumerate(words)}
+    """The votes on every text as a bit set, and how many chosen words it has."""
+    voter = {w: 1 << i % WORD_VOTERS for i, w in enumerate(words)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits, patterns = [], []
+            votes, hits = [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 found = words_in(text)
-                hits.append(sum(place[w] for w in place.keys() & found))
-                patterns.append(pattern_votes(text, found))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(hits, pa.int64()), pa.array(patterns, pa.int32())],
-                                             names=["doc_id", "hits", "patterns"])
+                distinct = set(found)
+                chosen = distinct & voter.keys()
+                vote = pattern_votes(text, found, len(distinct)) << WORD_VOTERS
+                for w in chosen:
+                    vote |= voter[w]
+                votes.append(vote)
+                hits.append(len(chosen))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(votes, pa.int64()), pa.array(hits, pa.int64())],
+                                             names=["doc_id", "votes", "hits"])
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, hits long, patterns int")
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, votes long, hits long")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_rows: int = MAX_ROWS) -> DataFrame:
@@ -165,22 +155,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_row
     words = choose_words(sample, sizes.get(1, 0), sizes.get(0, 0))
 
     facts = stored(measured(texts, words), "toxicity-votes")
-    groups = [F.lit(sum(1 << i for i in range(v, MAX_WORDS, WORD_VOTERS))).cast("long") for v in range(WORD_VOTERS)]
-    ballot = sum((F.when(F.col("hits").bitwiseAND(g) != 0, 1 << v).otherwise(0) for v, g in enumerate(groups)), F.lit(0))
-    ballots = facts.groupBy(ballot.alias("ballot"), "patterns").count().toPandas()  # at most 2 ** 16 combinations
-    learned = facts.join(known, "doc_id").select("hits", "patterns", "toxic").toPandas()  # about max_rows rows
-
-    hits, patterns = learned["hits"].to_numpy(np.int64), learned["patterns"].to_numpy(np.int64)
-    own = voted(hits, patterns)
-    all_votes = np.hstack([bits(ballots["ballot"].to_numpy(np.int64), WORD_VOTERS), bits(ballots["patterns"].to_numpy(np.int64), len(PATTERNS))])
-    toxic = label_model(all_votes, ballots["count"].to_numpy(float), own, learned["toxic"].to_numpy())
-    meaning = {tuple(v): p for v, p in zip(all_votes, toxic)}
-    target = np.array([meaning[tuple(v)] for v in own])
-    model = ToxicityModel(words, train_linear(features(hits, patterns, len(words)), target))
+    ballots = facts.groupBy("votes").count().toPandas()  # at most 2 ** 16 combinations
+    learned = facts.join(known, "doc_id").select("votes", "hits", "toxic").toPandas()  # about max_rows rows
+    toxic = label_model(bits(ballots["votes"].to_numpy()), ballots["count"].to_numpy(float),
+                        bits(learned["votes"].to_numpy()), learned["toxic"].to_numpy())
+    target = learned["votes"].map(dict(zip(ballots["votes"], toxic))).to_numpy(float)
+    weights = train_linear(features(learned["votes"].to_numpy(), learned["hits"].to_numpy()), target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score(batch.column("hits").to_numpy(), batch.column("patterns").to_numpy().astype(np.int64))
+            x = features(batch.column("votes").to_numpy(), batch.column("hits").to_numpy())
+            scores = 1 / (1 + np.exp(-np.clip(x @ weights, -40, 40)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array((scores >= SCORE_FOR_TOXIC).astype(np.int32))],
                                              names=["doc_id", "score", "predicted"])
 
