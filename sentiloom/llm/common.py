@@ -46,3 +46,18 @@ def with_global_start(rows: DataFrame, length_col: str, totals_of: DataFrame | N
     return (rows.join(F.broadcast(bases), "part")
             .withColumn("start", F.col("base") + F.col("local_start"))
             .drop("part", "local_start", "base"))
+
+
+#: Slots of the sieve: a broadcast of at most this many numbers.
+SIEVE_SLOTS = 1 << 20
+
+
+def sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key`` isn't in ``wanted``, before a join moves them.
+
+    Only the slots that wanted keys fall into are broadcast.  Some other rows pass, so the
+    join must follow; with very many wanted keys nearly all pass and the join does the work.
+    """
+    slot = F.pmod(F.col(key), F.lit(SIEVE_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+    return rows.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiloom.llm.common import read_documents, stored, texts_of
+from sentiloom.llm.common import read_documents, sieved, stored, texts_of
 from sentiloom.llm.graph import components
 
 SHINGLE_WORDS = 3
@@ -174,7 +174,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float
         F.col("node").alias("key"), "root", F.explode(F.transform(
             F.sequence(F.lit(0), F.col("slices") - 1),
             lambda other: F.struct(F.least("own", other).alias("one"), F.greatest("own", other).alias("two")))).alias("tile"))
-    members = texts.join(placed, "key").dropDuplicates(["key", "root", "tile"])
+    members = sieved(texts, "key", regions.select(F.col("node").alias("key"))).join(placed, "key").dropDuplicates(["key", "root", "tile"])
     links = members.groupBy("root", "tile").applyInPandas(compare, "a long, b long")
     groups = components(links)
 
