@@ -1,12 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of words weighted by their counts.  Each word falls into one of ``BINS``
-bins.  Within a bin, every word draws gamma and uniform numbers from hashes of the word
-alone, which turn its weight into a sampling value; the word with the smallest value, with
-its quantised weight, is the bin's sample.  Two texts share a bin's sample with a
-probability equal to the generalised Jaccard similarity of what they have in it, so the
-share of equal samples among the bins that either text fills estimates the similarity of
-the whole texts.
+A text is a bag of words weighted by their counts.  For each of ``SAMPLES`` samples, every
+word draws gamma and uniform numbers from hashes of the word alone, which turn its weight
+into a sampling value; the word with the smallest value, with its quantised weight, is the
+sample.  Two texts have the same sample with a probability equal to their generalised
+Jaccard similarity (the sum of smaller counts over the sum of larger ones), so the share of
+equal samples estimates it.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.common import WHITE_SPACE, read_documents, texts_of
 
-BINS = 128
+SAMPLES = 32
 #: Neighbouring documents are handled in ranges of about this many, and at most so many ranges.
 RANGE_ROWS, MAX_RANGES = 512, 100_000
 
@@ -25,55 +24,51 @@ def words_of(text: Column) -> Column:
     return F.split(F.translate(F.lower(text), WHITE_SPACE, " " * len(WHITE_SPACE)), " ")
 
 
-def _uniforms(term: str, salt: int) -> tuple[Column, Column]:
-    """Two independent numbers between 0 and 1 from one hash of a term."""
-    h = F.xxhash64(F.col(term), F.lit(salt))
+def _uniforms(salt: int) -> tuple[Column, Column]:
+    """Two independent numbers between 0 and 1 from one hash of a term and the sample's number."""
+    h = F.xxhash64("term", "k", F.lit(salt))
     low = F.lit(0xFFFFFFFF).cast("long")
     return tuple((x.bitwiseAND(low) + F.lit(0.5)) / F.lit(2.0 ** 32) for x in (h, F.shiftrightunsigned(h, 32)))
 
 
-def bin_samples(words: DataFrame, keys: list[str], bins: int = BINS) -> DataFrame:
-    """From one row per word (``keys`` and ``word``), each key's samples as a sorted array.
+def weighted_samples(words: DataFrame, keys: list[str], n: int = SAMPLES) -> DataFrame:
+    """From one row per word (``keys`` and ``word``), the array of each key's samples.
 
-    An element holds the bin above 16 bits of hash for the sampled word and its quantised weight.
+    A term's value stands above the 16 bits that name the term and its quantised weight, so
+    the smallest number is the sample and min() stays a plain hash aggregate.
     """
-    counts = words.where("word <> ''").select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(
-        F.count("*").alias("weight"))
-    u1, u2 = _uniforms("term", 1)
-    u3, u4 = _uniforms("term", 2)
-    beta, _ = _uniforms("term", 3)
-    drawn = (counts.select("*", (-F.ln(u1 * u2)).alias("r"), (-F.ln(u3 * u4)).alias("c"), beta.alias("beta"))
-             .select("*", F.floor(F.ln("weight") / F.col("r") + F.col("beta")).alias("t"))
-             .select(*keys, F.pmod(F.xxhash64("term", F.lit(4)), F.lit(bins)).alias("bin"),
-                     (F.ln("c") - F.col("r") * (F.col("t") - F.col("beta") + 1)).alias("value"),
-                     F.xxhash64("term", "t").bitwiseAND(F.lit(0xFFFF)).alias("sample")))
-    # one number that orders by value and carries the sample, so that min() stays a plain hash aggregate
-    ranked = F.shiftleft(((F.col("value") + 200) * F.lit(2.0 ** 37)).cast("long"), 16).bitwiseOR(F.col("sample"))
-    best = drawn.groupBy(*keys, "bin").agg(F.min(ranked).alias("best"))
-    return best.groupBy(*keys).agg(F.sort_array(F.collect_list(
-        F.shiftleft("bin", 16).bitwiseOR(F.col("best").bitwiseAND(F.lit(0xFFFF))))).alias("samples"))
+    counts = (words.where("word <> ''").select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term")
+              .agg(F.count("*").alias("weight")).select(*keys, "term", F.ln("weight").alias("log_weight")))
+    (u1, u2), (u3, u4), (beta, _) = map(_uniforms, range(3))
+    drawn = (counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
+             .select(*keys, "term", "k", "log_weight", (-F.ln(u1 * u2)).alias("r"), F.ln(-F.ln(u3 * u4)).alias("log_c"), beta.alias("beta"))
+             .withColumn("t", F.floor(F.col("log_weight") / F.col("r") + F.col("beta"))))
+    value = F.col("log_c") - F.col("r") * (F.col("t") - F.col("beta") + 1)
+    ranked = F.shiftleft(((value + 200) * F.lit(2.0 ** 37)).cast("long"), 16).bitwiseOR(
+        F.xxhash64("term", "t").bitwiseAND(F.lit(0xFFFF)))
+    best = drawn.groupBy(*keys, "k").agg(F.min(ranked).alias("best"))
+    in_order = F.sort_array(F.collect_list(F.struct("k", F.col("best").bitwiseAND(F.lit(0xFFFF)).alias("sample"))))
+    return best.groupBy(*keys).agg(in_order.alias("found")).select(*keys, F.col("found.sample").alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples among the bins that either text fills; texts without words are alike."""
-    def filled(x: Column) -> Column:
-        return F.transform(x, lambda v: F.shiftright(v, 16))
-
-    either = F.size(F.array_union(filled(a), filled(b)))
-    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / either)
+    """The share of equal samples; two texts without words are alike, one without words is like no other."""
+    same = F.aggregate(F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
+    longest = F.greatest(F.size(a), F.size(b))
+    return F.when(longest == 0, 1.0).otherwise(same / longest)
 
 
 def as_text(samples: Column) -> Column:
-    return F.array_join(F.transform(samples, lambda v: F.lpad(F.hex(v), 6, "0")), "")
+    return F.array_join(F.transform(samples, lambda v: F.lpad(F.hex(v), 4, "0")), "")
 
 
-def fingerprint_documents(docs: DataFrame, bins: int = BINS) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """One row per input row: doc_id and its fingerprint; texts without words have an empty one."""
     keyed = texts_of(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     words = keyed.select("row", F.explode(words_of(F.col("text"))).alias("word"))
     distinct = keyed.groupBy("row", "doc_id").agg(F.count("*").alias("copies"))
-    samples = bin_samples(words, ["row"], bins)
-    return (distinct.join(samples, "row", "left")
+    found = weighted_samples(words, ["row"], samples)
+    return (distinct.join(found, "row", "left")
             .select("doc_id", F.coalesce(as_text(F.col("samples")), F.lit("")).alias("fingerprint"),
                     F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy"))
 
@@ -100,7 +95,7 @@ def with_next_text(texts: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(within)).withColumn("next_text", F.lead("text").over(within)))
 
 
-def compare_with_edits(docs: DataFrame, bins: int = BINS) -> DataFrame:
+def compare_with_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Each document's fingerprint beside those of an edited copy and of the next document.
 
     The edit replaces the last quarter of the characters by the beginning of the next text.
@@ -116,11 +111,11 @@ def compare_with_edits(docs: DataFrame, bins: int = BINS) -> DataFrame:
         F.struct(F.lit(0).alias("side"), "text"), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("s"))
     words = sides.select("range", "place", F.col("s.side").alias("side"), F.explode(words_of(F.col("s.text"))).alias("word"))
     none = F.array().cast("array<bigint>")
-    samples = bin_samples(words, ["range", "place", "side"], bins).groupBy("range", "place").agg(
+    found = weighted_samples(words, ["range", "place", "side"], samples).groupBy("range", "place").agg(
         F.max(F.when(F.col("side") == 0, F.col("samples"))).alias("own"),
         F.max(F.when(F.col("side") == 1, F.col("samples"))).alias("other"))
     facts = texts.select("range", "place", "guest", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    both = facts.join(samples, ["range", "place"], "left").withColumns(
+    both = facts.join(found, ["range", "place"], "left").withColumns(
         {"own": F.coalesce("own", none), "other": F.coalesce("other", none)})
     following = F.lead("own").over(Window.partitionBy("range").orderBy("place"))
     return (both.withColumn("following", following).where("guest = 0").select(

@@ -73,19 +73,25 @@ class PieceEncoder:
         coded = pieces.dictionary_encode()
         at = coded.indices.to_numpy()
         keys = coded.dictionary.to_pylist()
-        heads = [" " + h for h in pieces.take(pa.array(firsts)).to_pylist()]
+        heads = [" " + h if h else "" for h in pieces.take(pa.array(firsts)).to_pylist()]
 
         known = self.known
         known[""] = b""
         odd = np.zeros(0, np.int64)
         new = [i for i, ids in enumerate(map(known.get, keys)) if ids is None or not keys[i]]
-        if unsafe := [i for i in new if not keys[i].isalpha() and not _plain(keys[i])]:
+        unsafe = [i for i in new if not keys[i].isalpha() and not _plain(keys[i])]
+        unsafe_heads = [i for i, h in enumerate(heads) if h and not _plain(h)]
+        if unsafe or unsafe_heads:
             wrong = np.zeros(len(keys), bool)
             wrong[unsafe] = True
-            odd = np.flatnonzero(np.logical_or.reduceat(wrong[at], firsts))
+            wrong = wrong[at]
+            wrong[firsts] = False  # an empty first piece only means that the text begins with a safe cut
+            wrong[firsts[unsafe_heads]] = True
+            odd = np.flatnonzero(np.logical_or.reduceat(wrong, firsts))
             for i in unsafe:
                 keys[i] = ""
-        heads = [h if _plain(h) else "" for h in heads]
+            for i in unsafe_heads:
+                heads[i] = ""
         self._learn([k for k in {*map(keys.__getitem__, new), *heads} if k not in known])
 
         codes = [*map(self.known.__getitem__, keys), *map(self.known.__getitem__, heads)]

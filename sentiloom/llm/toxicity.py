@@ -94,7 +94,8 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known_votes: np.ndarray,
                 apart = votes - r
                 cov = (apart * m[:, None]).T @ apart / max(m.sum(), 1)
                 scale = np.sqrt(np.outer(np.diag(cov), np.diag(cov))) + 1e-9
-                extra = np.maximum(extra, cov / scale)
+                spoken = m.sum() * r / np.maximum(mass.sum(axis=0) @ votes, 1e-9)  # how much of a voter's say falls in this class
+                extra += spoken[:, None] * cov / scale
             np.fill_diagonal(extra, 0)
             weight = 1 / (1 + np.where(extra > 0.2, extra, 0).sum(axis=1))
     return toxic
