@@ -17,7 +17,6 @@ from sentiloom.functions import strings
 
 MALFORMED, MISSING_ID = "malformed", "missing_id"
 ID_FIELDS = ("shop_id", "item_id")
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _c(col):
@@ -28,15 +27,16 @@ def _decoded_id(parsed: Column, raw: Column, field: str) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
     as_text = F.try_variant_get(parsed, f"$.{field}", "string")
     source = raw[field]
-    is_integer = kind.isin(*_INTEGER_TYPES) | (kind.rlike(r"^DECIMAL\(\d+,0\)$") & source.rlike(r"^-?[0-9]+$"))
-    value = F.when(kind == "STRING", strings.strip(as_text)).when(is_integer, as_text)
+    is_integer = kind.rlike("INT$|^DECIMAL|^DOUBLE$") & source.rlike(r"^-?[0-9]+$")
+    value = F.when(kind == "STRING", strings.strip(as_text)).when(is_integer, source)
     return F.when(F.length(value) > 0, value)
 
 
 def decode_body(value: Column | str) -> Column:
     """struct(shop_id, item_id, error) for one message body; error is null, malformed or missing_id."""
     v = _c(value)
-    parsed = F.try_parse_json(v)
+    v = strings.strip(v)
+    parsed = strings.whole_json(v)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     raw = F.from_json(v, "struct<shop_id: string, item_id: string>")
     shop = F.when(is_object, _decoded_id(parsed, raw, "shop_id"))

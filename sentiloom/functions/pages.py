@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sentiloom.functions import strings
+
 OK, EMPTY, ERROR = "ok", "empty", "error"
 
 PAGE_SCHEMA = "struct<data: struct<ratings: array<string>>>"
@@ -28,8 +30,10 @@ def _c(col):
 
 
 def raw_ratings(body: Column | str) -> Column:
-    """The raw JSON text of each rating, or null when the body has no ratings array."""
-    return F.from_json(_c(body), PAGE_SCHEMA)["data"]["ratings"]
+    """The raw JSON text of each rating, or null unless the body is one JSON value with an array of objects there."""
+    parsed = F.try_variant_get(strings.whole_json(_c(body)), "$.data.ratings", "array<variant>")
+    objects = F.forall(parsed, lambda rating: F.schema_of_variant(rating).startswith("OBJECT"))
+    return F.when(objects, F.from_json(_c(body), PAGE_SCHEMA)["data"]["ratings"])
 
 
 def _complete(element: Column) -> Column:

@@ -49,3 +49,14 @@ def order_key(col: Column | str) -> Column:
 def without_line_breaks(col: Column | str) -> Column:
     """Remove every CR and LF (service replies may split a label across lines)."""
     return F.regexp_replace(_c(col), r"[\r\n]", "")
+
+
+def whole_json(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one JSON value, else null.
+
+    A parser stops after the first value and never sees what follows.  So the text is parsed
+    as the first element of an array whose second one is a mark that the text can't contain.
+    """
+    mark = F.sha2(text, 256)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == mark, F.try_variant_get(parsed, "$[0]", "variant"))

@@ -3,7 +3,7 @@
 Each round labels every review by the current lexicon (sign of its score), then
 adds the words that are not yet terms, occur in at least ``min_docs`` labelled
 reviews, and appear with one polarity in at least ``min_purity`` of them.  Rounds
-repeat until no word is added or ``max_rounds`` is reached.  Each round is a few
+repeat until no word is added; ``max_rounds`` can end them earlier.  Each round is a few
 joins and aggregations over a materialised (review, word) table; the words each
 round adds are written out, so the growing lexicon is a union of written tables
 and no round recomputes an earlier one.
@@ -11,6 +11,8 @@ and no round recomputes an earlier one.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +31,14 @@ def review_words(reviews: DataFrame) -> DataFrame:
 
 
 def expand_lexicon(reviews: DataFrame, lexicon: DataFrame, min_docs: int = 20, min_purity: float = 0.9,
-                   max_rounds: int = 5) -> DataFrame:
+                   max_rounds: int | None = None) -> DataFrame:
     """(term_key, polarity, round_added, support, purity); seed terms have round 0."""
     words = materialize(review_words(reviews), "review-words")
     terms = clean_lexicon(lexicon).select(
         "term_key", "polarity", F.lit(0).alias("round_added"),
         F.lit(None).cast("long").alias("support"), F.lit(None).cast("double").alias("purity"))
     terms = materialize(terms, "lexicon-round-0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1) if max_rounds is None else range(1, max_rounds + 1):
         doc_sign = (
             words.join(terms.select(F.col("term_key").alias("word"), "polarity"), "word")
             .groupBy("doc").agg(F.signum(F.sum("polarity")).cast("int").alias("sign"))

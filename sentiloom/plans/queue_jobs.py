@@ -12,9 +12,13 @@ from sentiloom.sources.request_queue import append_messages, publish_requests, r
 
 
 def requeue_stale_products(reviews: DataFrame, queue_path: str, max_age_days: int = 30) -> DataFrame:
-    """Append a fetch request for every stored product whose newest file is stale; return them."""
+    """Append a fetch request for every stored product whose newest file is stale; return them.
+
+    A message's id depends on the product and its newest file, so each product's request is a
+    message of its own and repeating the job repeats its messages.
+    """
     stale = requeue_candidates(reviews, max_age_days)
-    append_messages(stale.select(F.lit(None).cast("long").alias("message_id"), "value"), queue_path)
+    append_messages(stale.select(F.xxhash64("shop_id", "item_id", "last_written_at").alias("message_id"), "value"), queue_path)
     return stale
 
 

@@ -18,6 +18,11 @@ CASES = [
     ("null", (None, None, "malformed")),
     ("", (None, None, "malformed")),
     ('{"shop_id": "1", "item_id": "2"', (None, None, "malformed")),
+    ('{"shop_id": "1", "item_id": "2"} xyz', (None, None, "malformed")),
+    ('{"shop_id": "1", "item_id": "2"} {}', (None, None, "malformed")),
+    ('{"shop_id": "1", "item_id": "2"}, 3', (None, None, "malformed")),
+    ('\xa0\x0b{"shop_id": "1", "item_id": "2"}\x0b', ("1", "2", None)),
+    ('{"shop_id": 1, "item_id": ' + "7" * 41 + "}", ("1", "7" * 41, None)),
 ]
 
 

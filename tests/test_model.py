@@ -46,14 +46,16 @@ def test_classifier_beats_majority_and_predicts_consistently(spark, data_root, t
 def test_lexicon_expansion_keeps_seeds_and_converges(spark, data_root):
     d = f"{data_root}/sf0.01"
     seeds = {r.term_key: r.polarity for r in clean_lexicon(tables.sentiment_lexicon(spark, d)).collect()}
-    grown = expand_lexicon(tables.product_reviews(spark, d), tables.sentiment_lexicon(spark, d), max_rounds=3)
+    grown = expand_lexicon(tables.product_reviews(spark, d), tables.sentiment_lexicon(spark, d))
     rows = grown.collect()
     keys = Counter(r.term_key for r in rows)
     assert max(keys.values()) == 1
     assert {r.term_key: r.polarity for r in rows if r.round_added == 0} == seeds
     added = [r for r in rows if r.round_added > 0]
     assert all(r.polarity in (1, -1) and r.support >= 20 and r.purity >= 0.9 for r in added)
-    assert grown.where(F.col("round_added") > 3).count() == 0
+    last = max(r.round_added for r in rows)
+    more = expand_lexicon(tables.product_reviews(spark, d), tables.sentiment_lexicon(spark, d), max_rounds=last + 1)
+    assert more.count() == len(rows)  # one more round adds nothing
 
 
 def test_weekly_agreement_counts_every_labelled_text(spark, data_root, tmp_dir):

@@ -25,6 +25,9 @@ BODIES = {
     "not_objects": ('{"data":{"ratings":[1,2]}}', "error", None),
     "ratings_not_array": ('{"data":{"ratings":"x"}}', "error", None),
     "top_level_array": ('[{"data":{"ratings":[]}}]', "error", None),
+    "followed_by_html": ('{"data":{"ratings":[]}} <html>', "error", None),
+    "single_quoted": ("{'data':{'ratings':[]}}", "error", None),
+    "rating_is_text": ('{"data":{"ratings":["{\\"comment\\":1,\\"rating\\":1,\\"orderid\\":2}"]}}', "error", None),
     "truncated": ('{"data":{"ratings":[{"comment":"a"', "error", None),
 }
 
