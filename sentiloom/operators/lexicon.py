@@ -110,18 +110,20 @@ class LexiconScorer:
         return out.drop("_match")
 
     def _score_by_join(self, df: DataFrame, text_col: str) -> DataFrame:
-        rows = df.withColumn("_rid", F.monotonically_increasing_id())
-        per_row = (
-            rows.select("_rid", F.explode(text.token_counts(text_col)).alias("tc"))
+        """Score each distinct text once; its digest is the same however often Spark computes it."""
+        rows = df.withColumn("_text_key", F.sha2(text_col, 256))
+        per_text = (
+            rows.select("_text_key", text_col).dropDuplicates(["_text_key"])
+            .select("_text_key", F.explode(text.token_counts(text_col)).alias("tc"))
             .join(self.terms, F.col("tc.token") == F.col("term_key"))
-            .groupBy("_rid")
+            .groupBy("_text_key")
             .agg(
                 F.sum(F.col("tc.n") * F.col("polarity")).cast("int").alias("score"),
                 F.sum("tc.n").cast("int").alias("hits"),
             )
-            .select("_rid", F.struct("score", "hits").alias("_match"))
+            .select("_text_key", F.struct("score", "hits").alias("_match"))
         )
-        return rows.join(per_row, "_rid", "left").drop("_rid")
+        return rows.join(per_text, "_text_key", "left").drop("_text_key")
 
     def classify(self, df: DataFrame, text_col: str = "reviewText", result_col: str = "result",
                  labels: Sequence[str] = DEFAULT_LABELS, keep_score: bool = False,

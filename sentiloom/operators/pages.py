@@ -37,6 +37,12 @@ def latest_pages(pages: DataFrame) -> DataFrame:
                       "n_fetches", "bodies_differ", "last_fetched_at")
 
 
+def latest_statuses(pages: DataFrame) -> DataFrame:
+    """:func:`latest_pages` with ``status`` and ``n_ratings``; each body is read before the shuffle and leaves only its digest."""
+    return latest_pages(with_page_status(pages).select(
+        *PAGE_KEY, "fetch_id", "fetched_at", "status", "n_ratings", F.sha2("body", 256).alias("body")))
+
+
 def flatten_ratings(pages: DataFrame, keep=("fetch_id", "shop_id", "item_id", "request_offset")) -> DataFrame:
     """One review row per rating of every ok page, in array order (``pos`` from 0).
 
@@ -62,7 +68,7 @@ def cap_pages(pages: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     Per product in offset order, a page is kept when it is ok, every earlier page is ok
     and fewer than ``max_rows`` ratings precede it; the kept page is taken whole.
     """
-    checked = with_page_status(latest_pages(pages))
+    checked = latest_statuses(pages)
     before = _product_window().rowsBetween(Window.unboundedPreceding, -1)
     marked = checked.withColumns({
         "_held": F.coalesce(F.sum("n_ratings").over(before), F.lit(0)),
@@ -75,20 +81,19 @@ def cap_pages(pages: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
 def index_reviews(pages: DataFrame) -> DataFrame:
     """Number each product's ratings from 0 in fetch order (offset, then array position).
 
-    Uses the latest fetch of every offset; the numbering is a window over the product
-    key, so it does not depend on how the input is partitioned.
+    Uses the latest fetch of every offset.  A rating's number is the ratings on its
+    product's earlier pages plus its position, so only page totals are shuffled.
     """
-    rows = flatten_ratings(latest_pages(pages), keep=("fetch_id", "shop_id", "item_id", "request_offset"))
-    w = Window.partitionBy(*PRODUCT).orderBy("request_offset", "pos")
-    return rows.select(
-        "shop_id", "item_id", "request_offset", "pos",
-        (F.row_number().over(w) - 1).cast("long").alias("row_index"),
-    )
+    before = _product_window().rowsBetween(Window.unboundedPreceding, -1)
+    counted = latest_statuses(pages).where(F.col("status") == OK).withColumn(
+        "_held", F.coalesce(F.sum("n_ratings").over(before), F.lit(0)))
+    rows = counted.select(*PAGE_KEY, "_held", F.explode(F.sequence(F.lit(0), F.col("n_ratings") - 1)).alias("pos"))
+    return rows.select(*PAGE_KEY, "pos", (F.col("_held") + F.col("pos")).cast("long").alias("row_index"))
 
 
 def page_status_report(pages: DataFrame) -> DataFrame:
     """Per product: pages by status, ratings on ok pages and the last fetch time (refetches included)."""
-    checked = with_page_status(latest_pages(pages))
+    checked = latest_statuses(pages)
 
     def n_of(s):
         return F.count(F.when(F.col("status") == s, F.lit(1)))
@@ -121,7 +126,7 @@ def http_status_page_crosstab(pages: DataFrame) -> DataFrame:
 
 def page_offset_anomalies(pages: DataFrame) -> DataFrame:
     """Offsets that skip or repeat reviews: first_not_zero, gap_or_overlap, refetch_changed."""
-    checked = with_page_status(latest_pages(pages))
+    checked = latest_statuses(pages)
     w = _product_window()
     marked = checked.withColumns({
         "_prev_offset": F.lag("request_offset").over(w),

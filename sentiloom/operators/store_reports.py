@@ -156,6 +156,20 @@ def requeue_candidates(reviews: DataFrame, max_age_days: int = 30) -> DataFrame:
         F.to_json(F.struct("shop_id", "item_id")).alias("value"))
 
 
+def review_burst_days(writes: DataFrame, times: float = 3) -> DataFrame:
+    """Days on which a product stored more than ``times`` its median day's reviews.
+
+    Only days with reviews count for the median.  The log is reduced to one row per product
+    and day before anything else.
+    """
+    days = writes.groupBy("shop_id", "item_id", F.to_date("written_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_reviews"))
+    medians = days.groupBy("shop_id", "item_id").agg(F.median("n_reviews").alias("median_reviews"))
+    return days.join(medians, ["shop_id", "item_id"]).where(
+        F.col("n_reviews") > times * F.col("median_reviews")).select(
+        "shop_id", "item_id", "day", "n_reviews", "median_reviews")
+
+
 # Reference SQL (DuckDB dialect) over the stored tables.
 INVALID_RATE_VALUES_SQL = """
 SELECT rate, count(*) AS n FROM product_reviews
@@ -234,3 +248,10 @@ SELECT fetch_mode, count(*) AS n_texts,
        count(*) FILTER (WHERE regexp_matches(reviewText, '^\s*$')) AS n_blank
 FROM product_reviews WHERE reviewText IS NOT NULL GROUP BY fetch_mode
 """
+
+REVIEW_BURST_DAYS_SQL = """
+WITH days AS (
+  SELECT shop_id, item_id, CAST(written_at AS DATE) AS day, count(*) AS n_reviews FROM review_writes GROUP BY ALL
+), m AS (SELECT *, median(n_reviews) OVER (PARTITION BY shop_id, item_id) AS median_reviews FROM days)
+SELECT * FROM m WHERE n_reviews > 3 * median_reviews
+"""

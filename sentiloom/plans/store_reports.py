@@ -192,3 +192,7 @@ def run_near_duplicate_review_pairs(spark: SparkSession, data_dir: str) -> DataF
 def run_approx_near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     from sentiloom.operators.similarity import approx_near_duplicate_texts
     return approx_near_duplicate_texts(_reviews(spark, data_dir))
+
+
+def run_review_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_reports.review_burst_days(tables.review_writes(spark, data_dir))

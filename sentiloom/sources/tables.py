@@ -61,6 +61,16 @@ SENTIMENT_LEXICON = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
+REVIEW_WRITES = T.StructType([
+    T.StructField("write_id", T.LongType()),
+    T.StructField("shop_id", T.StringType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("orderId", T.StringType()),
+    T.StructField("reviewText", T.StringType()),
+    T.StructField("rate", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "fetch_requests": FETCH_REQUESTS,
     "queue_messages": QUEUE_MESSAGES,
@@ -68,6 +78,7 @@ SCHEMAS = {
     "product_reviews": PRODUCT_REVIEWS,
     "service_replies": SERVICE_REPLIES,
     "sentiment_lexicon": SENTIMENT_LEXICON,
+    "review_writes": REVIEW_WRITES,
 }
 
 
@@ -102,3 +113,7 @@ def service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sentiment_lexicon")
+
+
+def review_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "review_writes")

@@ -1,16 +1,36 @@
-"""Streams over the request queue: copy, exactly-once de-duplication and hourly load."""
+"""Streams over the request queue: copy, exactly-once de-duplication and hourly load.
+
+The ids that have passed are kept for good, so a copy is recognised however late it comes and
+no message is dropped for its age.  They live in RocksDB, on the executors' disks and in the
+checkpoint, so memory stays bounded however many there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentiloom.functions.messages import decode_body
 from sentiloom.streaming.sinks import write_batch
 
-# Redeliveries and late arrivals are at most days apart; state older than this is dropped.
-DEFAULT_ALLOWANCE = "4 days"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _start(writer, spark: SparkSession) -> StreamingQuery:
+    """Start a query with its state on disk; it keeps the settings of its start, the session gets its own back."""
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -22,12 +42,12 @@ def copy_stream(stream: DataFrame, sink_path: str, checkpoint: str, columns=("me
     """Append the stream's rows (selected columns) to a Parquet sink, exactly once."""
     writer = stream.select(*columns).writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint).option("path", sink_path)
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), stream.sparkSession)
 
 
-def dedupe_messages(stream: DataFrame, allowance: str = DEFAULT_ALLOWANCE) -> DataFrame:
-    """Drop redelivered copies: each message_id passes once; state is bounded by the event-time allowance."""
-    return stream.withWatermark("enqueued_at", allowance).dropDuplicatesWithinWatermark(["message_id"])
+def dedupe_messages(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies: each message_id passes once, whenever its copies arrive."""
+    return stream.dropDuplicates(["message_id"])
 
 
 def valid_request_flag(value) -> F.Column:
@@ -35,13 +55,18 @@ def valid_request_flag(value) -> F.Column:
     return decoded["error"].isNull()
 
 
-def hourly_arrivals(stream: DataFrame, allowance: str = DEFAULT_ALLOWANCE) -> DataFrame:
-    """Messages (each message_id once) and valid ones per hour of enqueue time."""
-    deduped = dedupe_messages(stream, allowance).withColumn("_valid", valid_request_flag(F.col("value")))
-    return deduped.groupBy(F.window("enqueued_at", "1 hour")).agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count(F.when(F.col("_valid"), F.lit(1))).alias("n_valid"),
-    ).select(F.col("window.start").alias("window_start"), "n_messages", "n_valid")
+def hourly_arrivals(stream: DataFrame) -> DataFrame:
+    """Distinct messages, and those with a valid row, per hour of enqueue time.
+
+    Each row says that its message was seen in its hour, and a valid one also that it was valid;
+    repeated statements are dropped and the rest counted.
+    """
+    says = F.array_compact(F.array(F.lit("seen"), F.when(valid_request_flag(F.col("value")), F.lit("valid"))))
+    said = stream.select(F.window("enqueued_at", "1 hour")["start"].alias("window_start"), "message_id",
+                         F.explode(says).alias("what")).dropDuplicates(["window_start", "message_id", "what"])
+    return said.groupBy("window_start").agg(
+        F.count(F.when(F.col("what") == "seen", F.lit(1))).alias("n_messages"),
+        F.count(F.when(F.col("what") == "valid", F.lit(1))).alias("n_valid"))
 
 
 def update_log_stream(aggregated: DataFrame, log_path: str, checkpoint: str, mode: str = "update",
@@ -59,4 +84,4 @@ def update_log_stream(aggregated: DataFrame, log_path: str, checkpoint: str, mod
             df.unpersist()
 
     writer = aggregated.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), aggregated.sparkSession)

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/{BATCH_COLUMN}={batch_id}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<id>``, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:

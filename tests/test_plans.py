@@ -38,3 +38,14 @@ def test_lexicon_scoring_joins_nothing(spark, sf001):
     scorer = LexiconScorer(tables.sentiment_lexicon(spark, sf001))
     plan = _plan(scorer.classify(tables.product_reviews(spark, sf001).select("reviewText")))
     assert "Join" not in plan and "ArrowEvalPython" in plan
+
+
+def test_planning_over_an_aggregate_starts_no_job(spark, sf001):
+    scorer = LexiconScorer(tables.sentiment_lexicon(spark, sf001))
+    distinct = tables.product_reviews(spark, sf001).select("reviewText").distinct()
+    spark.sparkContext.setJobGroup("only planning", "")
+    try:
+        scorer.classify(distinct)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("only planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

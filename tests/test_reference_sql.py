@@ -17,6 +17,7 @@ CASES = [
     (st.run_invalid_rate_values, store_reports.INVALID_RATE_VALUES_SQL),
     (st.run_review_row_index_gaps, store_reports.REVIEW_ROW_INDEX_GAPS_SQL),
     (st.run_top_shops_by_review_volume, store_reports.TOP_SHOPS_BY_REVIEW_VOLUME_SQL),
+    (st.run_review_burst_days, store_reports.REVIEW_BURST_DAYS_SQL),
     (st.run_order_id_conflicts, store_reports.ORDER_ID_CONFLICTS_SQL),
     (st.run_count_reviews, requests.COUNT_REVIEWS_SQL),
     (st.run_latest_request_per_product, requests.LATEST_REQUEST_PER_PRODUCT_SQL),

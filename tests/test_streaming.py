@@ -1,6 +1,7 @@
 import datetime
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sentiloom.operators.lexicon import LexiconScorer
@@ -65,11 +66,29 @@ def test_dedupe_and_hourly_arrivals(spark, tmp_dir):
     assert got == {T0: (1, 1), T0 + h: (2, 0), T0 + 30 * h: (1, 1)}
 
 
-def test_label_stream_equals_batch(spark, sf0001, tmp_dir):
+def test_no_message_is_dropped_for_its_age(spark, tmp_dir):
+    q, sink, ck, log, ck2 = (f"{tmp_dir}/{d}" for d in ("queue", "sink", "ck", "hourly", "ck2"))
+    day, hour, good = datetime.timedelta(days=1), datetime.timedelta(hours=1), '{"shop_id":"1","item_id":"2"}'
+    for batch in [
+        [(1, good, T0, False)],
+        [(2, good, T0 - 90 * day, False), (1, good, T0 + hour, True)],  # a copy with another time
+        [(2, good, T0 - 90 * day, True), (3, "nope", T0 - 400 * day, False), (1, "nope", T0, True)],
+    ]:
+        append_messages(_messages(spark, batch).coalesce(1), q)
+        qs.copy_stream(qs.dedupe_messages(stream_requests(spark, q, 1)), sink, ck, available_now=True).awaitTermination()
+        qs.update_log_stream(qs.hourly_arrivals(stream_requests(spark, q, 1)), log, ck2, available_now=True).awaitTermination()
+    assert sorted(r.message_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3]
+    got = {r.window_start: (r.n_messages, r.n_valid) for r in latest_per_key(read_batches(spark, log), ["window_start"]).collect()}
+    assert got == {T0: (1, 1), T0 + hour: (1, 1), T0 - 90 * day: (1, 1), T0 - 400 * day: (1, 0)}
+
+
+@pytest.mark.parametrize("max_broadcast_terms", [500_000, 3])
+def test_label_stream_equals_batch(spark, sf0001, tmp_dir, max_broadcast_terms):
     from sentiloom.sources import tables
 
     reviews = tables.product_reviews(spark, sf0001)
-    scorer = LexiconScorer(tables.sentiment_lexicon(spark, sf0001))
+    lexicon = tables.sentiment_lexicon(spark, sf0001)
+    scorer = LexiconScorer(lexicon, max_broadcast_terms)
     store = f"{tmp_dir}/store"
     parts = reviews.withColumn("_b", F.pmod(F.xxhash64("shop_id", "item_id"), F.lit(3)))
     for i in range(3):
@@ -80,6 +99,7 @@ def test_label_stream_equals_batch(spark, sf0001, tmp_dir):
                                available_now=True).awaitTermination()
     streamed = Counter(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/labels").select(
         "shop_id", "item_id", "reviewText", "result").collect())
+    scorer = LexiconScorer(lexicon)
     batch = Counter(tuple(r) for r in label_reviews(reviews, scorer, keep=("shop_id", "item_id")).select(
         "shop_id", "item_id", "reviewText", "result").collect())
     assert streamed == batch
