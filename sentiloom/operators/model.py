@@ -62,17 +62,14 @@ def evaluate(model: PipelineModel, examples: DataFrame, text_col: str = "text")
     """Held-out quality: (label, n_test, precision, recall) per label plus ``ALL`` (accuracy)."""
     test = examples.where(held_out(text_col))
     pred = predict(model, test.withColumnRenamed(text_col, "_t"), text_col="_t", result_col="predicted")
-    per = pred.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count(F.when(F.col("predicted") == F.col("label"), F.lit(1))).alias("tp"))
-    predicted = pred.groupBy(F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("n_pred"))
-    rows = per.join(predicted, "label", "left").select(
-        "label", "n_test",
-        (F.col("tp") / F.col("n_pred")).alias("precision"),
-        (F.col("tp") / F.col("n_test")).alias("recall"))
-    total = pred.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        (F.count(F.when(F.col("predicted") == F.col("label"), F.lit(1))) / F.count(F.lit(1))).alias("acc"))
-    overall = total.select(F.lit("ALL").alias("label"), "n_test", F.col("acc").alias("precision"),
-                           F.col("acc").alias("recall"))
-    return rows.unionByName(overall)
+    confusion = pred.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    none, hits = F.lit(0).cast("long"), F.when(F.col("predicted") == F.col("label"), F.col("n")).otherwise(0)
+
+    def share(label, n_test, tp, n_pred):
+        return F.struct(label.alias("label"), n_test.alias("n_test"), tp.alias("tp"), n_pred.alias("n_pred"))
+
+    n = F.col("n")
+    shares = confusion.select(F.inline(F.array(
+        share(F.col("label"), n, hits, none), share(F.col("predicted"), none, none, n), share(F.lit("ALL"), n, hits, n))))
+    return shares.groupBy("label").agg(*[F.sum(c).alias(c) for c in ("n_test", "tp", "n_pred")]).where("n_test > 0").select(
+        "label", "n_test", F.try_divide("tp", "n_pred").alias("precision"), F.try_divide("tp", "n_test").alias("recall"))

@@ -2,7 +2,8 @@
 
 * :func:`near_duplicate_review_pairs` is exact within each product.  It uses prefix
   filtering: with words in one fixed order, two sets with Jaccard >= t must share a
-  word among the first ``n - ceil(t * n) + 1`` words of each.  Candidates are joined
+  word among the first ``n - ceil(t * n) + 1`` words of each.  The store's most common
+  words come last in that order, so prefixes hardly hold any.  Candidates are joined
   on (product, prefix word) with a size filter and then verified exactly, so the
   join never pairs every text of a product with every other.
 * :func:`approx_near_duplicate_texts` works across the whole store with MinHash LSH:
@@ -31,6 +32,8 @@ from sentiloom.operators.remote import materialize
 MIN_WORDS = 5
 THRESHOLD = 0.8
 EPS = 1e-9
+#: So many of the most common words are put last; the order of the others hardly matters.
+COMMON_WORDS = 200
 
 
 def _word_sets(df: DataFrame, keys, min_words: int) -> DataFrame:
@@ -77,12 +80,20 @@ def _pairs_from_groups(groups: DataFrame, keys, group_col: str, extra_cond=None)
     ).distinct()
 
 
+def _common_words(sets: DataFrame, n: int = COMMON_WORDS) -> list[str]:
+    """The ``n`` words found in most texts, the most common one last."""
+    counts = sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+    return [r.w for r in counts.orderBy(F.desc("n"), "w").limit(n).collect()][::-1]
+
+
 def near_duplicate_review_pairs(reviews: DataFrame, threshold: float = THRESHOLD,
                                 min_words: int = MIN_WORDS) -> DataFrame:
     """Per product, every pair of distinct texts whose word sets have Jaccard >= threshold."""
     keys = ["shop_id", "item_id"]
     sets = _word_sets(reviews, keys, min_words)
-    ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w"))))
+    common = F.lit(_common_words(sets)).cast("array<string>")
+    ordered = F.array_sort(F.transform("words", lambda w: F.struct(
+        F.array_position(common, w).alias("common"), F.xxhash64(w).alias("h"), w.alias("w"))))
     # A prefix one word too long only adds candidates; one too short would lose pairs.
     prefix_len = F.col("n_words") - F.ceil(F.col("n_words") * F.lit(threshold) - F.lit(EPS)) + 1
     prefix = F.transform(F.slice(ordered, 1, prefix_len), lambda s: s["w"])
