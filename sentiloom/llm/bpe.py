@@ -134,8 +134,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None, with_i
             ids, at = batch.column("doc_id"), 0
             for group in grouped(x.as_py() for x in batch.column("text")):
                 codes = chunks.encode(group)
-                texts = own.tokenizer.decode_batch([np.frombuffer(c, "<u4").tolist() for c in codes],
-                                                   skip_special_tokens=False)
+                texts = [own.decode(c) for c in codes]
                 cols = [ids.slice(at, len(group)), pa.array([len(c) // 4 for c in codes], pa.int64()),
                         pa.array([hashlib.sha256(c).hexdigest() for c in codes]),
                         pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])]

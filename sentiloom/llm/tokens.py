@@ -53,6 +53,11 @@ class PieceEncoder:
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.token_bytes = _bytes_of_tokens(self.tokenizer)
+
+    def decode(self, codes: bytes) -> str:
+        """The text of some ids, as the tokenizer decodes them: special tokens are kept, bytes that are no text replaced."""
+        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(codes, "<u4").tolist())).decode("utf-8", "replace")
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -139,6 +144,19 @@ class PieceEncoder:
             known[k] = known[word] + known[rest]
 
 
+def _bytes_of_tokens(tokenizer) -> list[bytes]:
+    """What each token of a byte-level vocabulary stands for.
+
+    Such vocabularies write a byte as the Latin-1 character of that number where it is visible;
+    the others take the characters from number 256 on, in order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    tokens = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
+    return [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in tokens]
+
+
 def _text_of(key: str) -> str:
     """The piece that a dictionary key stands for."""
     return key[1:] if key[0] == " " else key[:-1] if key[-1] == " " else key if key[0] == "\n" else " " + key

@@ -87,3 +87,13 @@ def test_packing_is_gapless_and_complete(spark, pieces, odd_docs):
     got = sorted(b"".join(v) for v in texts.values())
     assert got == sorted(c + b"\x01\0\0\0" for c in pieces.encode_whole([t or "" for t in ODD_TEXTS]))
     assert pack_documents(odd_docs.limit(0)).count() == 0
+
+
+def test_decoding_equals_the_tokenizers_own():
+    own = PieceEncoder(default_tokenizer())
+    draw = np.random.default_rng(5)
+    size = own.tokenizer.get_vocab_size()
+    cases = [[], [size - 1], list(range(size)), *(draw.integers(0, size, 40).tolist() for _ in range(500)),
+             *(draw.integers(0, 256, 40).tolist() for _ in range(2000))]  # the first 256 ids are single bytes, mostly no text
+    for ids in cases:
+        assert own.decode(np.array(ids, "<u4").tobytes()) == own.tokenizer.decode(ids, skip_special_tokens=False)
