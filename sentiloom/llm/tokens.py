@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,8 +23,10 @@ from pyspark.sql import DataFrame
 #: Splits before a lone space or line feed.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: A word of letters, then anything that begins with ASCII punctuation: always two pre-tokens.
-WORD_AND_REST = re.compile(r"([ \n]?[^\W\d_]+)([!-/:-@\[-^`{-~].*)", re.DOTALL)
+#: New pieces are joined to texts of this many before the tokenizer sees them.
+BLOCK_PIECES = 4096
+#: A longer text is encoded in stretches of about this many characters.
+STRETCH_CHARS = 1 << 16
 GROUP_CHARS = 8_000_000
 
 
@@ -37,13 +38,13 @@ def default_tokenizer() -> str:
 class PieceEncoder:
     """Texts to ids, as bytes of little-endian unsigned 32-bit numbers.
 
-    ``known`` maps pieces to ids.  Its keys are pieces without their leading space; the first
-    piece of a text has none and gets a space in front, and a word's trailing punctuation gets
-    one behind, so no two kinds of keys are alike.  When ``known`` holds ``max_pieces`` it
-    becomes ``older``, and pieces still in use move back: at most twice that many are kept.
+    ``numbers`` maps a piece, without its leading space, to its place in ``begins`` and
+    ``sizes``, which say where its ids lie in ``ids``.  The first piece of a text has no space
+    in front, so its key gets one.  Place 0 stands for pieces that weren't cut safely.
+    With more than ``max_pieces`` pieces the dictionary starts afresh.
     """
 
-    def __init__(self, path: str, max_pieces: int = 400_000):
+    def __init__(self, path: str, max_pieces: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -51,17 +52,32 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.max_pieces = max_pieces
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         self.token_bytes = _bytes_of_tokens(self.tokenizer)
+        self.token_sizes = np.array([len(t) for t in self.token_bytes])
+        self.marks = {mark: self._ids_of([mark])[0] for mark in ",.;:!?"}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {"": 0}
+        self.ids, self.begins, self.sizes = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        """Each text as the tokenizer alone encodes it."""
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of(self, texts: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(self.encode_whole(texts)), "<u4")
 
     def decode(self, codes: bytes) -> str:
         """The text of some ids, as the tokenizer decodes them: special tokens are kept, bytes that are no text replaced."""
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(codes, "<u4").tolist())).decode("utf-8", "replace")
 
-    def encode_whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
+    def encode_plainly(self, text: str) -> bytes:
+        """Without the dictionary, in stretches that end at safe cuts."""
+        edges = [0]
+        while cut := SAFE_CUT.search(text, edges[-1] + STRETCH_CHARS):
+            edges.append(cut.start())
+        return b"".join(self.encode_whole([text[a:b]])[0] for a, b in zip(edges, [*edges[1:], len(text)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Encode texts that fit in memory together.
@@ -70,78 +86,69 @@ class PieceEncoder:
         """
         if not texts:
             return []
-        if len(self.known) > self.max_pieces:
-            self.known, self.older = {}, self.known
+        if len(self.numbers) > self.max_pieces:
+            self._forget()
         lists = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n"), " ")
         firsts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         pieces = lists.flatten()
+        heads = [" " + h for h in pieces.take(pa.array(firsts)).to_pylist()]
         coded = pieces.dictionary_encode()
-        at = coded.indices.to_numpy()
         keys = coded.dictionary.to_pylist()
-        heads = [" " + h if h else "" for h in pieces.take(pa.array(firsts)).to_pylist()]
-
-        known = self.known
-        known[""] = b""
-        odd = np.zeros(0, np.int64)
-        new = [i for i, ids in enumerate(map(known.get, keys)) if ids is None or not keys[i]]
-        unsafe = [i for i in new if not keys[i].isalpha() and not _plain(keys[i])]
-        unsafe_heads = [i for i, h in enumerate(heads) if h and not _plain(h)]
-        if unsafe or unsafe_heads:
-            wrong = np.zeros(len(keys), bool)
-            wrong[unsafe] = True
-            wrong = wrong[at]
-            wrong[firsts] = False  # an empty first piece only means that the text begins with a safe cut
-            wrong[firsts[unsafe_heads]] = True
-            odd = np.flatnonzero(np.logical_or.reduceat(wrong, firsts))
-            for i in unsafe:
-                keys[i] = ""
-            for i in unsafe_heads:
-                heads[i] = ""
-        self._learn([k for k in {*map(keys.__getitem__, new), *heads} if k not in known])
-
-        codes = [*map(self.known.__getitem__, keys), *map(self.known.__getitem__, heads)]
-        at = at.astype(np.int64)
-        at[firsts] = len(keys) + np.arange(len(texts))
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        begins = np.cumsum(sizes) - sizes
-        counts = sizes[at]
-        past = np.cumsum(counts)
-        flat = np.frombuffer(b"".join(codes), "<u4")
-        ids = flat[np.arange(past[-1]) + np.repeat(begins[at] - past + counts, counts)]
+        self._learn([k for k in keys if k not in self.numbers])
+        self._learn_heads([h for h in dict.fromkeys(heads) if h not in self.numbers])
+
+        places = np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))[coded.indices.to_numpy()]
+        places[firsts] = np.fromiter(map(self.numbers.__getitem__, heads), np.int64, len(heads))
+        ids, past = self._gather(places)
         ends = np.append(past[firsts[1:] - 1], past[-1])
+        ids = ids.astype("<u4", copy=False)
         out = [ids[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
-        for i in odd:
-            out[i] = b"".join(self.encode_whole(SAFE_CUT.split(texts[i])))
+        for i in np.flatnonzero(np.logical_or.reduceat(places == 0, firsts)):
+            out[i] = self.encode_plainly(texts[i])
         return out
 
+    def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some pieces in a row, and where each piece's ids end."""
+        sizes = self.sizes[places]
+        past = np.cumsum(sizes)
+        return self.ids[np.arange(past[-1]) + np.repeat(self.begins[places] - past + sizes, sizes)], past
+
+    def _add(self, keys: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.numbers.update(zip(keys, range(len(self.sizes), len(self.sizes) + len(keys))))
+        self.begins = np.append(self.begins, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, ids)
+
     def _learn(self, keys: list[str]) -> None:
-        """Find ids for new pieces; a word and the punctuation behind it are looked up apart."""
-        known, older = self.known, self.older
-        joined, words, rests, wanted = [], [], [], set()
+        """Find the ids of new pieces; a word takes them from itself without the mark behind it."""
+        marked = [k for k in keys if k[-1] in self.marks and k.isascii() and k[:-1].isalpha()]
+        apart = set(marked)
+        whole = []
         for k in keys:
-            if k in older:
-                known[k] = older[k]
-            elif k.isalpha():
-                wanted.add(k)
-            elif m := WORD_AND_REST.fullmatch(k):
-                word, rest = m[1], m[2] + " "
-                joined.append(k)
-                words.append(word)
-                rests.append(rest)
-                wanted.add(word)
-                wanted.add(rest)
+            if k.isalpha() or _plain(k):
+                if k not in apart:
+                    whole.append(k)
             else:
-                wanted.add(k)
-        unknown = []
-        for k in wanted:
-            if k in older:
-                known[k] = older[k]
-            elif k not in known:
-                unknown.append(k)
-        for k, ids in zip(unknown, self.encode_whole([_text_of(k) for k in unknown])):
-            known[k] = ids
-        for k, word, rest in zip(joined, words, rests):
-            known[k] = known[word] + known[rest]
+                self.numbers[k] = 0
+        stems = [k[:-1] for k in marked]
+        whole = list(dict.fromkeys([*whole, *(s for s in stems if s not in self.numbers)]))
+        if whole:
+            # Every piece begins at a safe cut, so they can be encoded as one text and told apart by their bytes.
+            blocks = [(" " + " ".join(whole[i:i + BLOCK_PIECES])).replace(" \n", "\n") for i in range(0, len(whole), BLOCK_PIECES)]
+            ids = self._ids_of(blocks)
+            lengths = pc.binary_length(pa.array(whole, pa.large_string())).to_numpy() + np.array([k[0] != "\n" for k in whole])
+            past = np.searchsorted(np.cumsum(self.token_sizes[ids]), np.cumsum(lengths)) + 1
+            self._add(whole, ids, np.diff(past, prepend=0))
+        if marked:
+            ids, past = self._gather(np.array([self.numbers[s] for s in stems]))
+            self._add(marked, np.insert(ids, past, [self.marks[k[-1]] for k in marked]), np.diff(past, prepend=0) + 1)
+
+    def _learn_heads(self, heads: list[str]) -> None:
+        """The same for pieces at the very beginning of a text."""
+        plain = [h for h in heads if h == " " or _plain(h[1:])]  # a lone space: the text is empty or begins with a safe cut
+        self.numbers.update((h, 0) for h in heads)
+        codes = self.encode_whole([h[1:] for h in plain])
+        self._add(plain, np.frombuffer(b"".join(codes), "<u4"), np.array([len(c) // 4 for c in codes], np.int64))
 
 
 def _bytes_of_tokens(tokenizer) -> list[bytes]:
@@ -157,11 +164,6 @@ def _bytes_of_tokens(tokenizer) -> list[bytes]:
     return [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in tokens]
 
 
-def _text_of(key: str) -> str:
-    """The piece that a dictionary key stands for."""
-    return key[1:] if key[0] == " " else key[:-1] if key[-1] == " " else key if key[0] == "\n" else " " + key
-
-
 def _plain(key: str) -> bool:
     """Whether white space stands only where the text was cut, so that both cuts were safe."""
     body = key[1:] if key[:1] in (" ", "\n") else key
