@@ -12,7 +12,8 @@ which others can link at all.
 3. Within a region, pivots create Voronoi cells: a document belongs to the cell of its
    nearest pivot and is copied to every cell whose pivot is at most twice the linking
    distance further away.  By the triangle inequality every linked pair then meets in a
-   cell.  Cells are split again until they are small or stop shrinking.
+   cell.  Cells are split again until they are small or overlap too much; within a cell only
+   sets that share one of their rarest shingles are compared.
 4. Regions too large for one task are cut into slices; each pair of slices is a task.
 """
 
@@ -91,6 +92,23 @@ def linked_groups(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     reach = 1 - threshold
     label = np.arange(len(sets))
 
+    # Linked sets share one of their rarest shingles, as many as may be missing from the other and one more.
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    rare = np.lexsort((flat, np.bincount(flat)[flat], owner))
+    needed = sizes - np.ceil(threshold * sizes - 1e-6).astype(int) + 1
+    first = rare[np.arange(len(flat)) - starts[owner] < needed[owner]]
+    rare_ends = np.cumsum(np.minimum(needed, sizes))
+    rarest = flat[first]
+    holders = owner[first][np.argsort(rarest, kind="stable")]
+    held_until = np.cumsum(np.bincount(rarest, minlength=len(mark)))
+
+    def sharing(pivot: int) -> np.ndarray:
+        """Which sets have one of their rarest shingles in common with the pivot's."""
+        found = np.zeros(len(sets), bool)
+        for k in rarest[rare_ends[pivot] - min(needed[pivot], sizes[pivot]):rare_ends[pivot]]:
+            found[holders[held_until[k - 1] if k else 0:held_until[k]]] = True
+        return found
+
     def distances(pivot: int, members: np.ndarray) -> np.ndarray:
         own = flat[starts[pivot]:starts[pivot] + sizes[pivot]]
         mark[own] = 1
@@ -113,7 +131,7 @@ def linked_groups(sets: list[np.ndarray], threshold: float) -> np.ndarray:
             d = np.stack([distances(p, members) for p in pivots])
             near = d <= d.min(axis=0) + 2 * reach + 1e-9
             cells = [members[c] for c in near]
-            if max(map(len, cells)) <= 0.8 * len(members):
+            if max(map(len, cells)) <= 0.8 * len(members) and sum(map(len, cells)) <= 1.25 * len(members):
                 for cell in cells:
                     join(cell)
                 return
@@ -125,7 +143,7 @@ def linked_groups(sets: list[np.ndarray], threshold: float) -> np.ndarray:
             window = members[i + 1:np.searchsorted(ring, ring[i] + reach + 1e-9, "right")]
             window = window[label[window] != label[pivot]]
             window = window[np.minimum(sizes[window], sizes[pivot]) >= threshold * np.maximum(sizes[window], sizes[pivot]) - 1e-6]
-            if len(window):
+            if len(window) and len(window := window[sharing(pivot)[window]]):
                 distances(pivot, window)
 
     join(np.arange(len(sets)))
