@@ -34,6 +34,8 @@ Transport = Callable[[str, str], tuple[int, str]]
 
 DEFAULT_CONCURRENCY = 64
 MAX_ROWS = 100
+#: Products whose pages a task holds before it passes them on.
+PRODUCTS_HELD = 256
 
 
 class HttpTransport:
@@ -202,11 +204,13 @@ def fetch_pages(products: DataFrame, transport: Transport, url_template: str, ma
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            per_product = _map_calls(product_pages, list(zip(pdf["shop_id"], pdf["item_id"])), threads)
-            out = pd.DataFrame([p for pages in per_product for p in pages], columns=PAGED.names)
-            for c in ("page_no", "request_offset", "http_status"):
-                out[c] = out[c].astype("Int32")
-            yield out
+            products = list(zip(pdf["shop_id"], pdf["item_id"]))
+            for at in range(0, len(products), PRODUCTS_HELD):
+                per_product = _map_calls(product_pages, products[at:at + PRODUCTS_HELD], threads)
+                out = pd.DataFrame([p for pages in per_product for p in pages], columns=PAGED.names)
+                for c in ("page_no", "request_offset", "http_status"):
+                    out[c] = out[c].astype("Int32")
+                yield out
 
     fetched = src.repartition(partitions).mapInPandas(fetch, PAGED)
     return materialize(fetched, "pages") if materialized else fetched
