@@ -64,3 +64,16 @@ def test_remove_repeated_lines(spark):
     rows = {r.doc_id: r for r in remove_repeated_lines(table(spark, texts), min_words=4).collect()}
     assert [rows[i].text for i in range(6)] == ["", texts[1], "", "x\ny", texts[4], texts[5]]
     assert [(s.start, s.past, s.keep_id) for s in rows[3].removed] == [(2, 20, 1), (21, 39, 1)]
+
+
+def test_remove_passages_inside_longer_lines(spark):
+    pick = random.Random(7)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(6))
+    passage, *others = (" ".join(word() for _ in range(25)) for _ in range(6))
+    half = passage.split()[:12]
+    texts = [f"{others[0]} {passage} {others[1]}", f"{others[2]} {passage.upper()} {others[3]}\nend", f"{others[4]} {passage}\nlast line",
+             " ".join(half[:6]) + "\n" + " ".join(passage.split()[6:]), f"{' '.join(half)} only", "no " * 100]
+    rows = {r.doc_id: r for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert [rows[i].text for i in range(6)] == [
+        texts[0], f"{others[2]} {others[3]}\nend", f"{others[4]}\nlast line", "", texts[4], "no " * 20]
+    assert [(s.start, s.past, s.keep_id) for s in rows[1].removed] == [(len(others[2]) + 1, len(others[2]) + 1 + len(passage), 0)]
