@@ -6,10 +6,10 @@ next stage reads it.  All stages but the last keep the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiloom.llm.common import read_documents, stored
+from sentiloom.llm.common import read_documents, row_key, stored
 from sentiloom.llm.exact_dedup import exact_duplicates
 from sentiloom.llm.near_dedup import similar_groups
 from sentiloom.llm.packing import pack_documents
@@ -20,29 +20,40 @@ from sentiloom.llm.toxicity import score_toxicity, third_held_out
 NEAR_WORDS, NEAR_SIMILARITY = 5, 0.8
 
 
+def _judged(docs: DataFrame, verdicts: DataFrame) -> Column:
+    """Whether a row of ``docs`` is the one that ``verdicts`` (judged_id, judged_key) speaks of."""
+    return docs["doc_id"].cast("long").eqNullSafe(verdicts["judged_id"]) & (row_key(docs) == verdicts["judged_key"])
+
+
+def _one_of_each(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Leave out the rows that ``found`` (doc_id, row_key, kept) doesn't keep; of equal rows in it, one stays at most."""
+    verdicts = stored(found.groupBy(F.col("doc_id").alias("judged_id"), F.col("row_key").alias("judged_key"))
+                      .agg(F.max("kept").alias("kept"), F.count("*").alias("copies")).where("not kept or copies > 1"), "verdicts")
+    repeated = verdicts.where("kept").select("judged_id", "judged_key")
+    once = docs.join(repeated, _judged(docs, repeated)).dropDuplicates(["judged_id", "judged_key"]).select(*docs.columns)
+    return docs.join(verdicts, _judged(docs, verdicts), "left_anti").unionByName(once)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier doesn't call toxic."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    toxic = score_toxicity(docs, labels, third_held_out()).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    toxic = score_toxicity(docs, labels, third_held_out(), with_keys=True).where("predicted = 1").select(
+        F.col("doc_id").alias("judged_id"), F.col("row_key").alias("judged_key")).distinct()
+    return docs.join(toxic, _judged(docs, toxic), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts; of repeated ids with equal texts, one row."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id", "keep_id")
-    gone = dropped.where("doc_id is distinct from keep_id").select("doc_id").distinct()
-    repeated = dropped.where("doc_id is not distinct from keep_id").select("doc_id").distinct()
-    left = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
-    again = left["doc_id"].eqNullSafe(repeated["doc_id"])
-    once = left.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, again, "left_anti").unionByName(once).select(docs.columns)
+    """One document of each group of equal texts."""
+    return _one_of_each(docs, exact_duplicates(docs, with_keys=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = similar_groups(docs, NEAR_WORDS, NEAR_SIMILARITY)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates; null ids come last."""
+    rows = stored(similar_groups(docs, NEAR_WORDS, NEAR_SIMILARITY, with_keys=True).where("group is not null")
+                  .select("doc_id", "row_key", "group"), "near-groups")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = rows.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
+    return _one_of_each(docs, rows.join(first, "group").withColumn("kept", place == F.col("first")))
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

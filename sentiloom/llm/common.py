@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiloom.session import new_work_dir
@@ -21,6 +21,11 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                        F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of id and text, which tells rows apart where ids are null or repeated."""
+    return F.xxhash64(docs["doc_id"].cast("long"), F.coalesce(docs["text"].cast("string"), F.lit("")))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 

@@ -12,31 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiloom.llm.common import WHITE_SPACE, read_documents, stored, texts_of
+from sentiloom.llm.common import WHITE_SPACE, read_documents, row_key, stored, texts_of
 
 #: At least 1,024 characters, then up to the first triple of these kinds, at most 8,192 in all.
 CHUNK = r"(?s).{1024}.{0,7165}?[aeious][b-dn-t][^a-r]|.+"
 
 
 def recipes(texts: DataFrame, id_bits: int = 64) -> DataFrame:
-    """Each text's recipe, with a row number of its own, its length and its digest."""
+    """Each text's recipe, with a row number of its own, its length and its digest; other columns stay."""
+    others = [c for c in texts.columns if c != "text"]
     plain = F.translate("text", WHITE_SPACE, "")
     digests = F.transform(F.regexp_extract_all(F.col("plain"), F.lit(CHUNK), F.lit(0)),
                           lambda c: F.unhex(F.sha2(c, 256)))
-    return (texts.select("doc_id", F.length("text").alias("n_chars"), plain.alias("plain"))
-            .select("doc_id", "n_chars", F.sha2("plain", 256).alias("text_sha256"), digests.alias("digests"))
+    return (texts.select(*others, F.length("text").alias("n_chars"), plain.alias("plain"))
+            .select(*others, "n_chars", F.sha2("plain", 256).alias("text_sha256"), digests.alias("digests"))
             .withColumn("recipe", F.transform("digests", lambda d: F.shiftrightunsigned(F.xxhash64(d), 64 - id_bits)))
             .withColumn("row", F.monotonically_increasing_id()))
 
 
-def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_bits: int = 64, with_keys: bool = False) -> DataFrame:
     """Group texts that are equal but for white space, and say which row of each group stays.
 
     One row per input row: doc_id, keep_id, group_size, kept and text_sha256.  The longest
     original text stays, then the smallest doc_id (null ids last); of fully repeated rows,
     one.  Null and empty texts equal each other.  ``id_bits`` shortens chunk identifiers.
+    ``with_keys`` adds each row's ``row_key``.
     """
-    made = stored(recipes(texts_of(docs), id_bits), "recipes")
+    texts, keys = texts_of(docs), ["row_key"] if with_keys else []
+    made = stored(recipes(texts.withColumn("row_key", row_key(texts)) if with_keys else texts, id_bits), "recipes")
     chunks = made.select("row", F.posexplode(F.arrays_zip("recipe", "digests")).alias("at", "c")).select(
         "row", "at", F.col("c.recipe").alias("chunk"), F.col("c.digests").alias("digest"))
     shared_ids = (chunks.groupBy("chunk").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
@@ -49,7 +52,7 @@ def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     groups = full.groupBy("recipe").agg(F.count("*").alias("group_size"), F.min(order).alias("first"))
     return full.join(groups, "recipe").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", *keys)
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

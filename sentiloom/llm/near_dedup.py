@@ -151,11 +151,12 @@ def linked_groups(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD,
-                   slice_docs: int = SLICE_DOCS) -> DataFrame:
+                   slice_docs: int = SLICE_DOCS, with_keys: bool = False) -> DataFrame:
     """One row per input row: doc_id, n_shingles, and component_id, the smallest doc_id it links to directly or not.
 
     Texts without words (null and empty ones too) have no shingles and link with nothing.
     Repeated rows link with each other; null ids never name a group that has another id.
+    ``with_keys`` adds each row's ``row_key`` and its ``group``, which differs between groups whose smallest ids are equal.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,8 +199,10 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float
 
     found = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
     names = found.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = found.join(names, "root").select("digest", "component_id")
-    return measured.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = found.join(names, "root").select("digest", "component_id", F.col("root").alias("group"))
+    return measured.join(named, "digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        *([F.col("key").alias("row_key"), "group"] if with_keys else []))
 
 
 def run_similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiloom.llm.common import read_documents, stored, texts_of
+from sentiloom.llm.common import read_documents, row_key, stored, texts_of
 
 MAX_ROWS = 40_000
 #: The strongest words are dealt to this many voters in turn.
@@ -116,7 +116,8 @@ def train_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int
 
 
 def measured(texts: DataFrame, words: list[bytes]) -> DataFrame:
-    """The votes on every text as a bit set, and how many chosen words it has."""
+    """The votes on every text as a bit set, and how many chosen words it has; other columns stay."""
+    others = [c for c in texts.columns if c != "text"]
     voter = {w: 1 << i % WORD_VOTERS for i, w in enumerate(words)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,20 +133,22 @@ def measured(texts: DataFrame, words: list[bytes]) -> DataFrame:
                     vote |= voter[w]
                 votes.append(vote)
                 hits.append(len(chosen))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(votes, pa.int64()), pa.array(hits, pa.int64())],
-                                             names=["doc_id", "votes", "hits"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(votes, pa.int64()), pa.array(hits, pa.int64())],
+                                             names=[*others, "votes", "hits"])
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, votes long, hits long")
+    return texts.mapInArrow(run, ", ".join(f"{c} long" for c in [*others, "votes", "hits"]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_rows: int = MAX_ROWS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_rows: int = MAX_ROWS,
+                   with_keys: bool = False) -> DataFrame:
     """One row per input row: doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.7).
 
     ``labels`` has doc_id and toxic; rows with nulls, and those where ``held_out`` (of doc_id)
     is true, are never learned from.  Null and empty texts are scored as texts without words.
     Without any usable label, every score is that of a text without votes.
+    ``with_keys`` adds each row's ``row_key``.
     """
-    texts = texts_of(docs)
+    texts, keys = texts_of(docs), ["row_key"] if with_keys else []
     usable = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
               .where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out)
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -155,7 +158,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_row
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     words = choose_words(sample, sizes.get(1, 0), sizes.get(0, 0))
 
-    facts = stored(measured(texts, words), "toxicity-votes")
+    facts = stored(measured(texts.withColumn("row_key", row_key(texts)) if with_keys else texts, words), "toxicity-votes")
     ballots = facts.groupBy("votes").count().toPandas()  # at most 2 ** 16 combinations
     learned = facts.join(known, "doc_id").select("votes", "hits", "toxic").toPandas()  # about max_rows rows
     toxic = label_model(bits(ballots["votes"].to_numpy()), ballots["count"].to_numpy(float),
@@ -167,11 +170,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_row
         for batch in batches:
             x = features(batch.column("votes").to_numpy(), batch.column("hits").to_numpy())
             scores = 1 / (1 + np.exp(-np.clip(x @ weights, -40, 40)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array((scores >= SCORE_FOR_TOXIC).astype(np.int32))],
-                                             names=["doc_id", "score", "predicted"])
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, ["doc_id", *keys]), pa.array(scores), pa.array((scores >= SCORE_FOR_TOXIC).astype(np.int32))],
+                names=["doc_id", *keys, "score", "predicted"])
 
-    return facts.mapInArrow(run, "doc_id long, score double, predicted int").select(
-        "doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "score", "predicted")
+    return facts.mapInArrow(run, ", ".join(f"{c} long" for c in ["doc_id", *keys]) + ", score double, predicted int").select(
+        "doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "score", "predicted", *keys)
 
 
 def third_held_out() -> Column:
