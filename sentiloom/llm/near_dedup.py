@@ -20,6 +20,7 @@ which others can link at all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -64,9 +65,9 @@ def class_signatures(s: np.ndarray, threshold: float) -> np.ndarray:
     """
     n, out = len(s), []
     band = int(np.floor(np.log(n) / np.log(BAND) + 1e-9))
-    for b in (band, band + 1):
+    for b in count(band):
         if b > band and n / threshold < BAND ** b * (1 - 1e-9):
-            break  # no partner can be in the next band
+            break  # no partner can be in this band or a later one
         top = BAND ** (b + 1)
         differ = int(2 * top * (1 - threshold) / (1 + threshold) + 1e-9)
         spare = 1 + differ // 30 if differ else 0

@@ -3,10 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from sentiloom.llm.exact_dedup import exact_duplicates
-from sentiloom.llm.near_dedup import similar_groups
+from sentiloom.llm.near_dedup import class_signatures, similar_groups
 from sentiloom.llm.unit_dedup import remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, key string, row string"
@@ -58,6 +59,13 @@ def test_similar_groups(spark, slice_docs, words, threshold):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts, words, threshold)
 
 
+def test_linked_sets_of_very_different_sizes_share_a_signature():
+    for seed in range(50):
+        large = np.random.default_rng(seed).integers(0, 2 ** 64, 20, np.uint64)
+        a, b = (set(class_signatures(np.sort(s), 0.5)) for s in (large, large[:10]))
+        assert a & b
+
+
 def test_remove_repeated_lines(spark):
     shared = "one two three four"
     texts = [None, f"start\n{shared}\nend", f"{shared.upper()} ", f"x\n{shared}\n{shared}\ny", "short\nline", "short\nline"]
