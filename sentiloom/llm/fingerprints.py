@@ -6,6 +6,10 @@ into a sampling value; the word with the smallest value, with its quantised weig
 sample.  Two texts have the same sample with a probability equal to their generalised
 Jaccard similarity (the sum of smaller counts over the sum of larger ones), so the share of
 equal samples estimates it.
+
+With n samples, the estimate of a similarity s has a standard error of sqrt(s (1 - s) / n).
+For 32 samples that is 0.09 at 0.5 and 0.05 at 0.9: of pairs at 0.9, 3.6% are estimated below
+0.8, and of pairs at 0.7, 11% reach 0.8.  Take more samples where a threshold decides.
 """
 
 from __future__ import annotations
