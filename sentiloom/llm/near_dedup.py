@@ -25,7 +25,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.llm.common import read_documents, sieved, stored, texts_of
@@ -84,14 +84,17 @@ def class_signatures(s: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def linked_groups(sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """For each set, the first set of its connected group."""
+def linked_groups(sets: list[np.ndarray], threshold: float, known: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the first set of its connected group.  Sets with equal ``known`` values are connected already."""
     sizes = np.array([len(s) for s in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     mark = np.zeros(flat.max() + 1, np.int32)
     reach = 1 - threshold
     label = np.arange(len(sets))
+    if known is not None:
+        _, firsts, place = np.unique(known, return_index=True, return_inverse=True)
+        label = firsts[place]
 
     # Linked sets share one of their rarest shingles, as many as may be missing from the other and one more.
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -175,11 +178,6 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float
                  pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, signs)]), pa.int32()), pa.array(np.concatenate(signs)))],
                 names=["doc_id", "key", "n_shingles", "digest", "signatures"])
 
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf["key"].to_numpy()
-        label = linked_groups([shingle_set(t, words) for t in pdf["text"]], threshold)
-        return pd.DataFrame({"a": keys, "b": keys[label]})
-
     texts = texts_of(docs).withColumn("key", F.xxhash64("doc_id", "text"))
     measured = stored(texts.mapInArrow(measure, "doc_id long, key long, n_shingles long, digest binary, signatures array<long>"), "shingles")
     classes = stored(measured.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("rep"), F.min("doc_id").alias("least_id")), "classes")
@@ -188,16 +186,58 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float
     chains = blocks.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     regions = components(blocks.join(chains, "signature").select(F.col("key").alias("a"), F.col("low").alias("b")))
 
-    slices = regions.groupBy("root").agg(F.ceil(F.count("*") / slice_docs).cast("int").alias("slices"))
-    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("slices")).cast("int")
-    placed = regions.join(slices, "root").withColumn("own", own).select(
-        F.col("node").alias("key"), "root", F.explode(F.transform(
-            F.sequence(F.lit(0), F.col("slices") - 1),
-            lambda other: F.struct(F.least("own", other).alias("one"), F.greatest("own", other).alias("two")))).alias("tile"))
-    members = sieved(texts, "key", regions.select(F.col("node").alias("key"))).join(placed, "key").dropDuplicates(["key", "root", "tile"])
-    links = members.groupBy("root", "tile").applyInPandas(compare, "a long, b long")
-    groups = components(links)
+    groups = region_components(texts, regions, words, threshold, slice_docs)
+    return with_components(measured, classes, groups, with_keys)
+
+
+def region_components(texts: DataFrame, regions: DataFrame, words: int, threshold: float, slice_docs: int = SLICE_DOCS) -> DataFrame:
+    """Components (node, root) of the links between ``texts`` (key, text), when no link leaves a region (node, root).
+
+    A region of more than ``slice_docs`` documents is first joined slice by slice, and the first documents of what was found
+    in all slices are joined with each other.  Mostly one large group is left then, whose members needn't be compared
+    again: only the region's other documents meet them, and each other.
+    """
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        keys = pdf["key"].to_numpy()
+        label = linked_groups([shingle_set(t, words) for t in pdf["text"]], threshold, pdf["group"].to_numpy())
+        return pd.DataFrame({"a": keys, "b": keys[label]})
 
+    def joined(placed: DataFrame) -> DataFrame:
+        members = sieved(texts, "key", placed).join(placed, "key").dropDuplicates(["key", "root", "tile"])
+        return members.groupBy("root", "tile").applyInPandas(compare, "a long, b long")
+
+    def slice_of(slices: str) -> Column:
+        return F.pmod(F.xxhash64("key", F.lit(1)), slices).cast("int")
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("root").agg(F.ceil(F.count("*") / slice_docs).cast("int").alias("slices"))
+        return rows.join(sizes, "root").withColumn("tile", slice_of("slices"))
+
+    placed = stored(sliced(regions.select(F.col("node").alias("key"), "root", F.col("node").alias("group"))), "regions")
+    links = stored(joined(placed), "links")
+    split = placed.where("slices > 1").select("key", "root")
+    if split.isEmpty():
+        return components(links)
+
+    firsts = links.select(F.col("b").alias("key")).distinct().join(split, "key").withColumn("group", F.col("key"))
+    links = stored(links.unionByName(joined(sliced(firsts))), "links")
+    group = components(links)
+    split = split.join(group.withColumnRenamed("node", "key").withColumnRenamed("root", "group"), "key", "left").withColumn("group", F.coalesce("group", "key"))
+    count = split.groupBy("root", "group").agg(F.count("*").alias("n"))
+    bulk = count.groupBy("root").agg(F.max_by("group", F.struct("n", "group")).alias("bulk"), F.max("n").alias("n_bulk"), F.sum("n").alias("n_all")).select(
+        "root", "bulk", *(F.ceil(n / slice_docs).cast("int").alias(c) for n, c in ((F.col("n_bulk"), "bulk_slices"), (F.col("n_all") - F.col("n_bulk"), "other_slices"))))
+    split = split.join(bulk, "root").where("other_slices > 0").withColumn("in_bulk", F.col("group") == F.col("bulk"))
+    own = F.when(F.col("in_bulk"), slice_of("bulk_slices")).otherwise(F.col("bulk_slices") + slice_of("other_slices"))
+    partners = F.when(F.col("in_bulk"), F.sequence("bulk_slices", F.col("bulk_slices") + F.col("other_slices") - 1)).otherwise(
+        F.sequence(F.lit(0), F.col("bulk_slices") + F.col("other_slices") - 1))
+    tiles = split.withColumn("own", own).select("key", "root", "group", F.explode(F.transform(
+        F.filter(partners, lambda other: other != F.col("own")), lambda other: F.struct(F.least("own", other).alias("one"), F.greatest("own", other).alias("two")))).alias("tile"))
+    return components(links.unionByName(joined(tiles)))
+
+
+def with_components(measured: DataFrame, classes: DataFrame, groups: DataFrame, with_keys: bool = False) -> DataFrame:
+    """Name every measured row's component after the smallest doc_id in it."""
     found = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
     names = found.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = found.join(names, "root").select("digest", "component_id", F.col("root").alias("group"))

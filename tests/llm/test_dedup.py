@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from sentiloom.llm.exact_dedup import exact_duplicates
+from sentiloom.llm.minhash_dedup import BANDS, BAND_REGISTERS, band_keys, estimate, near_duplicates, registers, short
 from sentiloom.llm.near_dedup import class_signatures, similar_groups
 from sentiloom.llm.unit_dedup import remove_repeated_lines
 
@@ -44,9 +45,9 @@ def brute_force(texts, words, threshold):
     return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
-@pytest.mark.parametrize("slice_docs, words, threshold", [(8000, 3, 0.9), (30, 3, 0.9), (8000, 5, 0.8)])
-def test_similar_groups(spark, slice_docs, words, threshold):
-    pick, texts = random.Random(slice_docs + words), [None, "", " "]
+def edited_texts(seed):
+    """Groups of edited copies, from one word to two hundred; all made up for the test."""
+    pick, texts = random.Random(seed), [None, "", " "]
     for size, copies in ((1, 2), (2, 3), (12, 30), (60, 100), (200, 40)):
         base = [f"{pick.choice('abcdefgh')}{pick.randint(0, 99)}" for _ in range(size)]
         for _ in range(copies):
@@ -55,10 +56,37 @@ def test_similar_groups(spark, slice_docs, words, threshold):
                 at = pick.randrange(len(edited))
                 edited[at:at + pick.randint(0, 2)] = [f"z{pick.randint(0, 40)}"]
             texts.append(" ".join(edited))
+    return texts
+
+
+@pytest.mark.parametrize("slice_docs, words, threshold", [(8000, 3, 0.9), (30, 3, 0.9), (8000, 5, 0.8), (10, 5, 0.8)])
+def test_similar_groups(spark, slice_docs, words, threshold):
+    texts = edited_texts(slice_docs + words)
     rows = similar_groups(table(spark, texts), words, threshold, slice_docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts, words, threshold)
 
 
+@pytest.mark.parametrize("slice_docs, band_docs", [(8000, 4000), (25, 10)])
+def test_near_duplicates_by_registers(spark, slice_docs, band_docs):
+    texts = edited_texts(1)
+    rows = near_duplicates(table(spark, texts), slice_docs=slice_docs, band_docs=band_docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts, 5, 0.85)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
+    assert near_duplicates(table(spark, texts).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [20, 300, 20_000])
+def test_registers_estimate_similarity(size):
+    found, shared_bands = [], 0
+    for seed in range(200):
+        drawn = np.random.default_rng(seed).integers(0, 2 ** 64, size, np.uint64)
+        a, b = (registers(np.sort(s)) for s in (drawn[:size - size // 20], drawn[size // 10 - size // 20:]))  # 0.9 in common
+        found.append(float(estimate(short(a), short(b))))
+        shared_bands += bool(set(band_keys(a)) & set(band_keys(b)))
+    assert len(a) == BANDS * BAND_REGISTERS and shared_bands == 200
+    assert abs(np.mean(found) - 0.9) < 0.02
+
+
 def test_linked_sets_of_very_different_sizes_share_a_signature():
     for seed in range(50):
         large = np.random.default_rng(seed).integers(0, 2 ** 64, 20, np.uint64)
