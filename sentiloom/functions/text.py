@@ -69,6 +69,29 @@ def word_counts_udf(s: pd.Series) -> pd.Series:
     return s.map(_counted, na_action="ignore")
 
 
+WORD_PAIRS = T.ArrayType(T.StructType([
+    T.StructField("first", T.StringType()),
+    T.StructField("second", T.StringType()),
+    T.StructField("n", T.LongType()),
+]))
+
+
+def _pair_counts(s: str) -> list[dict]:
+    whole = fold(s)
+    counts, before = Counter(), None
+    for word in _token_re().finditer(whole):
+        counts[word[0], None] += 1
+        if before is not None and whole[before.end():word.start()].isspace():
+            counts[before[0], word[0]] += 1
+        before = word
+    return [{"first": a, "second": b, "n": n} for (a, b), n in counts.items()]
+
+
+@F.pandas_udf(WORD_PAIRS)
+def word_pairs_udf(s: pd.Series) -> pd.Series:
+    return s.map(_pair_counts, na_action="ignore")
+
+
 def folded(col: Column | str) -> Column:
     """NFC-normalised, lower-cased text (null stays null)."""
     return fold_udf(F.col(col) if isinstance(col, str) else col)
@@ -90,6 +113,11 @@ def token_counts(col: Column | str) -> Column:
     return word_counts_udf(F.col(col) if isinstance(col, str) else col)
 
 
+def word_pairs(col: Column | str) -> Column:
+    """Array of (first, second, n): pairs of words with only white space between them, and single words with a null second."""
+    return word_pairs_udf(F.col(col) if isinstance(col, str) else col)
+
+
 def has_text(col: Column | str) -> Column:
     """True when the text is neither null nor empty (white space only counts as text)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sentiloom.functions import strings, text
+from sentiloom.functions.diacritics import accented_udf
 from sentiloom.functions.parallel import spread
 from sentiloom.operators.reviews import labelled_rows, with_order_key
 
@@ -72,20 +69,10 @@ def top_shops_by_review_volume(reviews: DataFrame, k: int = 10) -> DataFrame:
         "shop_id", "n_rows", "n_products")
 
 
-def _accented(s: str) -> bool:
-    nfd = unicodedata.normalize("NFD", s)
-    return "đ" in nfd or "Đ" in nfd or any(unicodedata.category(c).startswith("M") for c in nfd)
-
-
-@F.pandas_udf(T.BooleanType())
-def _accented_udf(s: pd.Series) -> pd.Series:
-    return s.map(_accented, na_action="ignore")
-
-
 def unaccented_text_share(reviews: DataFrame) -> DataFrame:
     """Per shop, the share of texts (holding a letter) written without Vietnamese diacritics."""
     rows = spread(reviews.where(F.col("reviewText").rlike(r"\p{L}")).select("shop_id", "reviewText")).select(
-        "shop_id", _accented_udf("reviewText").alias("accented"))
+        "shop_id", accented_udf("reviewText").alias("accented"))
     agg = rows.groupBy("shop_id").agg(
         F.count(F.lit(1)).alias("n_texts"), _count_if(~F.col("accented")).alias("n_unaccented"))
     return agg.withColumn("unaccented_share", F.col("n_unaccented") / F.col("n_texts"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sentiloom.functions import text
 from sentiloom.functions.parallel import spread
 from sentiloom.operators.lexicon import keyed_terms
+from sentiloom.operators.remote import materialize
 from sentiloom.operators.reviews import labelled_rows
 
 
@@ -36,6 +37,24 @@ def frequent_unmatched_terms(reviews: DataFrame, lexicon: DataFrame, k: int = 50
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"), "token", "n", "df")
 
 
+def find_compound_words(reviews: DataFrame, min_pairs: int = 5, min_lift: float = 10.0) -> DataFrame:
+    """Pairs of neighbouring words that occur together far more often than by chance.
+
+    Each distinct text counts once.  lift compares how often a pair occurs with what its two words'
+    frequencies would make of it by chance: n_pair * all words / (n_first * n_second).
+    """
+    texts = spread(reviews.where(F.col("reviewText").isNotNull()).select("reviewText").distinct())
+    counts = materialize(texts.select(F.inline(text.word_pairs("reviewText"))).groupBy("first", "second").agg(F.sum("n").alias("n")), "word-pairs")
+    words = counts.where("second is null")
+    total = words.agg(F.sum("n").alias("total"))
+    pairs = counts.where(F.col("second").isNotNull() & (F.col("n") >= min_pairs)).withColumnRenamed("n", "n_pair")
+    both = (pairs.join(words.select("first", F.col("n").alias("n_first")), "first")
+            .join(words.select(F.col("first").alias("second"), F.col("n").alias("n_second")), "second")
+            .join(F.broadcast(total)))  # one row
+    lift = F.col("n_pair").cast("double") * F.col("total") / (F.col("n_first").cast("double") * F.col("n_second"))
+    return both.withColumn("lift", lift).where(F.col("lift") >= min_lift).select("first", "second", "n_pair", "n_first", "n_second", "lift")
+
+
 # Reference SQL (DuckDB dialect): word statistics over the labelled rows.
 TERM_DOCUMENT_FREQUENCY_SQL = r"""
 WITH rows AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiloom.operators.request_waits import request_wait_times
 from sentiloom.operators.store_reports import requeue_candidates
 from sentiloom.session import new_work_dir
 from sentiloom.sources import tables
@@ -43,3 +44,8 @@ WITH p AS (SELECT shop_id, item_id, max(written_at) AS last_written_at FROM prod
 SELECT shop_id, item_id, last_written_at, CAST(json_object('shop_id', shop_id, 'item_id', item_id) AS VARCHAR) AS value
 FROM p WHERE last_written_at < (SELECT max(written_at) FROM product_reviews) - INTERVAL 30 DAY
 """
+
+
+def run_request_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long requests waited for the next fetch of their product, per origin and day."""
+    return request_wait_times(tables.fetch_requests(spark, data_dir), tables.rating_pages(spark, data_dir))

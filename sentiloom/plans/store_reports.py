@@ -4,9 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentiloom.operators import aspects, pages, requests, reviews, service_labels, store_reports, vocabulary
+from sentiloom.operators import (
+    aspects,
+    campaigns,
+    diacritics,
+    pages,
+    requests,
+    reviews,
+    service_labels,
+    store_reports,
+    topics,
+    vocabulary,
+)
 from sentiloom.operators.lexicon import LexiconScorer
-from sentiloom.sources import tables
+from sentiloom.session import new_work_dir
+from sentiloom.sources import flat_csv, tables
 
 
 def _reviews(spark, d):
@@ -196,3 +208,34 @@ def run_approx_near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataF
 
 def run_review_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_reports.review_burst_days(tables.review_writes(spark, data_dir))
+
+
+# Text mining ----------------------------------------------------------------------
+
+def run_copied_review_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copied or lightly edited reviews that are spread over several products."""
+    return campaigns.copied_review_campaigns(_reviews(spark, data_dir))
+
+
+def run_restore_diacritics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews typed without diacritics in their likely accented spelling."""
+    return diacritics.restore_diacritics(_reviews(spark, data_dir))
+
+
+def run_find_compound_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring syllables that belong together."""
+    return vocabulary.find_compound_words(_reviews(spark, data_dir))
+
+
+def run_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers complain about, with typical words."""
+    return topics.complaint_topics(_reviews(spark, data_dir), LexiconScorer(tables.sentiment_lexicon(spark, data_dir)))
+
+
+# Product files ----------------------------------------------------------------------
+
+def run_write_flat_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored reviews written as flat product files, and the folder read back."""
+    path = new_work_dir(spark, "flat-store")
+    flat_csv.write_flat_product_csv(_reviews(spark, data_dir), path)
+    return flat_csv.read_flat_product_csv(spark, path)
