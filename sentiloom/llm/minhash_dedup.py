@@ -18,14 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.llm.common import read_documents, stored, texts_of
-from sentiloom.llm.graph import components
-from sentiloom.llm.near_dedup import SLICE_DOCS, region_components, shingle_set, with_components
+from sentiloom.llm.near_dedup import BLOCK_DOCS, SLICE_DOCS, Near, likely_regions, region_components, shingle_set, with_components
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.85
 BANDS, BAND_REGISTERS = 28, 6
@@ -33,8 +31,6 @@ BANDS, BAND_REGISTERS = 28, 6
 MARGIN = 4.5
 #: Independent registers cut to one byte agree so often: a third of the zero counts, and one in 32 of the other bits.
 CHANCE = 1 / 96
-#: Candidates that one task compares; larger bands are chained without an estimate, and decided by the full sets.
-TASK_ROWS, BAND_DOCS = 20_000, 4_000
 
 
 def registers(s: np.ndarray, n: int = BANDS * BAND_REGISTERS) -> np.ndarray:
@@ -74,25 +70,18 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(((a == b).mean(axis=-1) - CHANCE) / (1 - CHANCE), 0)
 
 
-def likely_groups(sketches: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
-    """For each document, the first of those that it may link with, directly or not."""
-    label, n = np.arange(len(sketches)), sketches.shape[1]
-    for i in range(len(sketches) - 1):
-        others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
-        smaller = np.minimum(sizes[others], sizes[i])
-        others = others[smaller >= threshold * np.maximum(sizes[others], sizes[i]) - 1e-6]
-        if not len(others):
-            continue
-        error = np.sqrt(threshold * (1 - threshold) / np.minimum(np.minimum(sizes[others], sizes[i]), n))
-        near = others[estimate(sketches[others], sketches[i]) >= threshold - MARGIN * error]
-        if len(near):
-            old = np.unique(label[np.append(near, i)])
-            label[np.isin(label, old)] = old[0]
-    return label
+def estimated(threshold: float) -> Near:
+    """Whether an estimate may belong to a pair that reaches the threshold."""
+
+    def near(sketches: np.ndarray, own: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
+        independent = np.minimum(np.minimum(sizes, size), len(own))
+        return estimate(sketches, own) >= threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / independent)
+
+    return near
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, slice_docs: int = SLICE_DOCS,
-                    band_docs: int = BAND_DOCS) -> DataFrame:
+                    band_docs: int = BLOCK_DOCS) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 
     component_id is the smallest doc_id that a document links to, directly or through others; that document is kept.
@@ -117,33 +106,14 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: floa
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("key").to_numpy(), BANDS)), pa.array(bands)], names=["key", "band"])
-
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["band", "key"], ignore_index=True)
-        keys, sizes = pdf["key"].to_numpy(), pdf["n_shingles"].to_numpy()
-        sketches = np.frombuffer(b"".join(pdf["sketch"]), np.uint8).reshape(len(pdf), BANDS * BAND_REGISTERS)
-        edges = np.append(np.flatnonzero(np.diff(pdf["band"].to_numpy())) + 1, len(pdf))
-        found, at = [], 0
-        for end in edges:
-            found.append(at + likely_groups(sketches[at:end], sizes[at:end], threshold))
-            at = end
-        label = np.concatenate(found)
-        return pd.DataFrame({"a": keys, "b": keys[label]})[label != np.arange(len(label))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("key").to_numpy(), BANDS)), pa.array(bands)], names=["key", "block"])
 
     texts = texts_of(docs).withColumn("key", F.xxhash64("doc_id", "text"))
     measured = stored(texts.mapInArrow(measure, "doc_id long, key long, n_shingles long, digest binary, bands binary, sketch binary"), "registers")
     classes = stored(measured.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("rep"), F.min("doc_id").alias("least_id")), "classes")
     ones = measured.join(classes.select(F.col("rep").alias("key")), "key").dropDuplicates(["key"])
-    bands = stored(ones.select("key", "bands").mapInArrow(explode, "key long, band long"), "bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("who")).where("n > 1")
-    shared = stored(shared.groupBy("n", "low", "who").agg(F.min("band").alias("band")), "shared-bands")
-    candidates = bands.join(shared.select("band", "n", "low"), "band")
-    tasks = max(1, (candidates.where(F.col("n") <= band_docs).count()) // TASK_ROWS)
-    likely = (candidates.where(F.col("n") <= band_docs).join(ones.select("key", "n_shingles", "sketch"), "key")
-              .groupBy(F.pmod(F.xxhash64("band"), F.lit(tasks)).alias("task")).applyInPandas(compare, "a long, b long"))
-    chained = candidates.where((F.col("n") > band_docs) & (F.col("key") != F.col("low"))).select(F.col("key").alias("a"), F.col("low").alias("b"))
-    regions = components(likely.unionByName(chained))
+    bands = stored(ones.select("key", "bands").mapInArrow(explode, "key long, block long"), "bands")
+    regions = likely_regions(bands, ones.select("key", "n_shingles", "sketch"), threshold, estimated(threshold), band_docs)
     groups = region_components(texts, regions, words, threshold, slice_docs)
     return with_components(measured, classes, groups).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

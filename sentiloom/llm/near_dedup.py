@@ -6,9 +6,11 @@ which others can link at all.
 
 1. Documents with equal sets become one.
 2. Sets are cut into so many classes by hash that a linked pair must agree in at least one
-   whole class.  Documents that agree in a class are chained to the smallest of them; the
-   chains form regions, and no link leaves a region.  Documents without a look-alike drop
+   whole class.  Documents that agree in a class are candidates; those without a look-alike drop
    out here, before any distance is taken.
+   Candidates compare how many shingles fall into each of 256 cells.  Two sets differ in at least as
+   many shingles as these counts do, so pairs whose counts differ too much can't link.  The others
+   are chained to regions, and no link leaves a region.
 3. Within a region, pivots create Voronoi cells: a document belongs to the cell of its
    nearest pivot and is copied to every cell whose pivot is at most twice the linking
    distance further away.  By the triangle inequality every linked pair then meets in a
@@ -19,7 +21,7 @@ which others can link at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -36,9 +38,15 @@ THRESHOLD = 0.9
 #: Documents of a region that one task compares; more are cut into slices.
 SLICE_DOCS = 8_000
 BAND = 1.5
+#: Candidates that one task compares, and the most documents of a block that are compared before they form a region.
+TASK_ROWS, BLOCK_DOCS = 20_000, 4_000
 CELL_DOCS, PIVOTS = 64, 8
 
 
+#: From rows of sketches, one more sketch, and the sizes of their sets, to which rows may link with it.
+Near = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
+
+
 def shingle_set(text: str, words: int) -> np.ndarray:
     """Sorted hashes of the text's distinct shingles; a shorter text is one shingle, an empty one none."""
     import xxhash
@@ -70,7 +78,7 @@ def class_signatures(s: np.ndarray, threshold: float) -> np.ndarray:
             break  # no partner can be in this band or a later one
         top = BAND ** (b + 1)
         differ = int(2 * top * (1 - threshold) / (1 + threshold) + 1e-9)
-        spare = 1 + differ // 30 if differ else 0
+        spare = 3 + differ // 3 if differ else 0
         m = differ + spare + 1
         edges = np.searchsorted(s, np.array([(k << 64) // m for k in range(1, m)], np.uint64))
         starts, ends = np.append(0, edges), np.append(edges, n)
@@ -154,6 +162,60 @@ def linked_groups(sets: list[np.ndarray], threshold: float, known: np.ndarray |
     return label
 
 
+def cell_counts(s: np.ndarray) -> np.ndarray:
+    """How many shingle hashes fall into each of 256 cells, 255 at most."""
+    return np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8)
+
+
+def may_link(threshold: float) -> Near:
+    """Whether sets with such cell counts can reach the threshold; never false for a linked pair."""
+
+    def near(counts: np.ndarray, own: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
+        differ = np.maximum(counts, own) - np.minimum(counts, own)
+        return differ.sum(axis=1, dtype=np.int64) <= (1 - threshold) / (1 + threshold) * (sizes + size) + 1e-6
+
+    return near
+
+
+def chained(sketches: np.ndarray, sizes: np.ndarray, threshold: float, near: Near) -> np.ndarray:
+    """For each document, the first of those that it may link with, directly or not."""
+    label = np.arange(len(sketches))
+    for i in range(len(sketches) - 1):
+        others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+        others = others[np.minimum(sizes[others], sizes[i]) >= threshold * np.maximum(sizes[others], sizes[i]) - 1e-6]
+        if len(others) and len(found := others[near(sketches[others], sketches[i], sizes[others], sizes[i])]):
+            old = np.unique(label[np.append(found, i)])
+            label[np.isin(label, old)] = old[0]
+    return label
+
+
+def likely_regions(blocks: DataFrame, sketches: DataFrame, threshold: float, near: Near, block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """Regions (node, root) of documents that may link, directly or not.
+
+    ``blocks`` (key, block) says where documents meet, and ``sketches`` (key, n_shingles, sketch) what ``near`` compares.
+    Blocks with the same documents count once.  A block of more than ``block_docs`` is chained as a whole.
+    """
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["block", "key"], ignore_index=True)
+        keys, sizes = pdf["key"].to_numpy(), pdf["n_shingles"].to_numpy()
+        found = np.frombuffer(b"".join(pdf["sketch"]), np.uint8).reshape(len(pdf), -1)
+        label, at = np.arange(len(pdf)), 0
+        for end in np.append(np.flatnonzero(np.diff(pdf["block"].to_numpy())) + 1, len(pdf)):
+            label[at:end] = at + chained(found[at:end], sizes[at:end], threshold, near)
+            at = end
+        return pd.DataFrame({"a": keys, "b": keys[label]})[label != np.arange(len(label))]
+
+    shared = (blocks.groupBy("block").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("who"))
+              .where("n > 1").groupBy("n", "low", "who").agg(F.min("block").alias("block")))
+    candidates = stored(blocks.join(stored(shared.select("block", "n", "low"), "shared-blocks"), "block"), "candidates")
+    small, large = F.col("n") <= block_docs, (F.col("n") > block_docs) & (F.col("key") != F.col("low"))
+    tasks = max(1, candidates.where(small).count() // TASK_ROWS)
+    likely = (candidates.where(small).join(sketches, "key").groupBy(F.pmod(F.xxhash64("block"), F.lit(tasks)).alias("task"))
+              .applyInPandas(compare, "a long, b long"))
+    return components(likely.unionByName(candidates.where(large).select(F.col("key").alias("a"), F.col("low").alias("b"))))
+
+
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD,
                    slice_docs: int = SLICE_DOCS, with_keys: bool = False) -> DataFrame:
     """One row per input row: doc_id, n_shingles, and component_id, the smallest doc_id it links to directly or not.
@@ -165,7 +227,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, signs = [], [], []
+            sizes, digests, signs, cells = [], [], [], []
             for text in batch.column("text"):
                 s = shingle_set(text.as_py(), words)
                 sizes.append(len(s))
@@ -173,19 +235,18 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float
                 digests.append(b"".join(x.sum(dtype=np.uint64).tobytes() for x in (s, mixed)) + len(s).to_bytes(4, "little")
                                if len(s) else None)
                 signs.append(class_signatures(s, threshold) if len(s) else np.zeros(0, np.int64))
+                cells.append(cell_counts(s).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, signs)]), pa.int32()), pa.array(np.concatenate(signs)))],
-                names=["doc_id", "key", "n_shingles", "digest", "signatures"])
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, signs)]), pa.int32()), pa.array(np.concatenate(signs))), pa.array(cells, pa.binary())],
+                names=["doc_id", "key", "n_shingles", "digest", "signatures", "sketch"])
 
     texts = texts_of(docs).withColumn("key", F.xxhash64("doc_id", "text"))
-    measured = stored(texts.mapInArrow(measure, "doc_id long, key long, n_shingles long, digest binary, signatures array<long>"), "shingles")
+    measured = stored(texts.mapInArrow(measure, "doc_id long, key long, n_shingles long, digest binary, signatures array<long>, sketch binary"), "shingles")
     classes = stored(measured.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("rep"), F.min("doc_id").alias("least_id")), "classes")
-    blocks = (measured.select("key", "signatures").join(classes.select(F.col("rep").alias("key")), "key").dropDuplicates(["key"])
-              .select("key", F.explode("signatures").alias("signature")))
-    chains = blocks.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    regions = components(blocks.join(chains, "signature").select(F.col("key").alias("a"), F.col("low").alias("b")))
-
+    ones = measured.join(classes.select(F.col("rep").alias("key")), "key").dropDuplicates(["key"])
+    blocks = ones.select("key", F.explode("signatures").alias("block"))
+    regions = likely_regions(blocks, ones.select("key", "n_shingles", "sketch"), threshold, may_link(threshold))
     groups = region_components(texts, regions, words, threshold, slice_docs)
     return with_components(measured, classes, groups, with_keys)
 
