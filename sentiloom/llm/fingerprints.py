@@ -35,24 +35,31 @@ def _uniforms(salt: int) -> tuple[Column, Column]:
     return tuple((x.bitwiseAND(low) + F.lit(0.5)) / F.lit(2.0 ** 32) for x in (h, F.shiftrightunsigned(h, 32)))
 
 
-def weighted_samples(words: DataFrame, keys: list[str], n: int = SAMPLES) -> DataFrame:
-    """From one row per word (``keys`` and ``word``), the array of each key's samples.
+def weighted_samples(words: DataFrame, keys: list[str], n: int = SAMPLES, sides: dict[str, Column] | None = None) -> DataFrame:
+    """From one row per word (``keys`` and ``word``), arrays of each key's samples; empty words have no weight.
+
+    ``sides`` names several bags of words that share their keys, and says which rows belong to each.  A word that
+    several bags hold is drawn once for all.
 
     A term's value stands above the 16 bits that name the term and its quantised weight, so
     the smallest number is the sample and min() stays a plain hash aggregate.
     """
-    counts = (words.where("word <> ''").select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term")
-              .agg(F.count("*").alias("weight")).select(*keys, "term", F.ln("weight").alias("log_weight")))
+    sides = sides or {"samples": F.lit(True)}
+    counts = (words.select(*keys, F.xxhash64("word").alias("term"), *((held & (F.col("word") != "")).cast("int").alias(s) for s, held in sides.items()))
+              .groupBy(*keys, "term").agg(*(F.ln(F.sum(s)).alias(s) for s in sides)))  # the logarithm of 0 is null, and so is all that follows
     (u1, u2), (u3, u4), (beta, _) = map(_uniforms, range(3))
     drawn = (counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
-             .select(*keys, "term", "k", "log_weight", (-F.ln(u1 * u2)).alias("r"), F.ln(-F.ln(u3 * u4)).alias("log_c"), beta.alias("beta"))
-             .withColumn("t", F.floor(F.col("log_weight") / F.col("r") + F.col("beta"))))
-    value = F.col("log_c") - F.col("r") * (F.col("t") - F.col("beta") + 1)
-    ranked = F.shiftleft(((value + 200) * F.lit(2.0 ** 37)).cast("long"), 16).bitwiseOR(
-        F.xxhash64("term", "t").bitwiseAND(F.lit(0xFFFF)))
-    best = drawn.groupBy(*keys, "k").agg(F.min(ranked).alias("best"))
-    in_order = F.sort_array(F.collect_list(F.struct("k", F.col("best").bitwiseAND(F.lit(0xFFFF)).alias("sample"))))
-    return best.groupBy(*keys).agg(in_order.alias("found")).select(*keys, F.col("found.sample").alias("samples"))
+             .select(*keys, "term", "k", *sides, (-F.ln(u1 * u2)).alias("r"), F.ln(-F.ln(u3 * u4)).alias("log_c"), beta.alias("beta"))
+             .withColumns({f"{s}_t": F.floor(F.col(s) / F.col("r") + F.col("beta")) for s in sides}))
+
+    def ranked(t: Column) -> Column:
+        value = F.col("log_c") - F.col("r") * (t - F.col("beta") + 1)
+        return F.shiftleft(((value + 200) * F.lit(2.0 ** 37)).cast("long"), 16).bitwiseOR(
+            F.when(t.isNotNull(), F.xxhash64("term", t).bitwiseAND(F.lit(0xFFFF))))
+
+    best = drawn.groupBy(*keys, "k").agg(*(F.min(ranked(F.col(f"{s}_t"))).alias(s) for s in sides))
+    found = best.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("k", *(F.col(s).bitwiseAND(F.lit(0xFFFF)).alias(s) for s in sides)))).alias("found"))
+    return found.select(*keys, *(F.filter(F.col(f"found.{s}"), lambda x: x.isNotNull()).alias(s) for s in sides))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -111,19 +118,17 @@ def compare_with_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter))
     texts = texts.withColumn("edited", edited)
-    sides = texts.select("range", "place", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), "text"), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("s"))
-    words = sides.select("range", "place", F.col("s.side").alias("side"), F.explode(words_of(F.col("s.text"))).alias("word"))
-    none = F.array().cast("array<bigint>")
-    found = weighted_samples(words, ["range", "place", "side"], samples).groupBy("range", "place").agg(
-        F.max(F.when(F.col("side") == 0, F.col("samples"))).alias("own"),
-        F.max(F.when(F.col("side") == 1, F.col("samples"))).alias("other"))
-    facts = texts.select("range", "place", "guest", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    both = facts.join(found, ["range", "place"], "left").withColumns(
-        {"own": F.coalesce("own", none), "other": F.coalesce("other", none)})
+    # Everything else that the result needs goes along with the words, so texts are sorted only once.
+    digest = F.sha2("edited", 256)
+    quarters = {f"edited_{k}": F.conv(F.substring(digest, 16 * k + 1, 16), 16, -10).cast("long") for k in range(4)}
+    facts = ["range", "place", "guest", "doc_id", "n_chars", *quarters]
+    words = (texts.select("range", "place", "guest", "doc_id", n.cast("long").alias("n_chars"), "text", "edited", *(c.alias(k) for k, c in quarters.items()))
+             .select(*facts, F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("text").alias("of")), F.struct(F.lit(1).alias("side"), F.col("edited").alias("of")))).alias("s"))
+             .select(*facts, F.col("s.side").alias("side"), F.explode(F.concat(F.array(F.lit("")), words_of(F.col("s.of")))).alias("word")))
+    both = weighted_samples(words, facts, samples, {"own": F.col("side") == 0, "other": F.col("side") == 1})
     following = F.lead("own").over(Window.partitionBy("range").orderBy("place"))
     return (both.withColumn("following", following).where("guest = 0").select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+        "doc_id", "n_chars", F.lower(F.concat(*(F.lpad(F.hex(q), 16, "0") for q in quarters))).alias("edited_sha256"), as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("other")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("other")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next")))
 

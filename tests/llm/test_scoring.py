@@ -1,5 +1,6 @@
 """Personal data, fingerprints, toxicity and the language model on small made-up texts."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -56,6 +57,24 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert prints == {r.doc_id: r.fingerprint for r in rows}
 
 
+def test_all_columns_beside_edited_and_next_texts(spark):
+    pick = random.Random(8)
+    texts = ["".join(pick.choice("ab é\n😀 ") for _ in range(pick.randint(0, 90))) for _ in range(40)] + ["", None, "one", "one"]
+    ids = [i * i for i in range(len(texts))]
+    rows = {r.doc_id: r for r in compare_with_edits(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()}
+    plain = [t or "" for t in texts]
+    edited = [t[:len(t) - len(t) // 4] + after[:len(t) // 4] for t, after in zip(plain, [*plain[1:], plain[0]])]
+    prints = [{r.doc_id: r.fingerprint for r in fingerprint_documents(spark.createDataFrame(list(zip(ids, t)), "doc_id long, text string")).collect()}
+              for t in (plain, edited)]
+
+    def likeness(a, b):
+        return sum(a[k:k + 4] == b[k:k + 4] for k in range(0, min(len(a), len(b)), 4)) * 4 / max(len(a), len(b)) if a or b else 1.0
+
+    for k, i in enumerate(ids):
+        own, other, following = prints[0][i], prints[1][i], prints[0][ids[(k + 1) % len(ids)]]
+        assert tuple(rows[i]) == (i, len(plain[k]), hashlib.sha256(edited[k].encode()).hexdigest(), own, other, likeness(own, other), likeness(own, following))
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(7)
     insults, rows, labels = ["dolt", "twit", "oaf", "boor"], [], []
