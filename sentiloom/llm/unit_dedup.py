@@ -1,14 +1,11 @@
-"""Removing passages that repeat across a corpus.
+"""Removing lines and sentences that repeat across a corpus.
 
-A passage is a run of at least ``min_words`` words, compared in lower case and without regard
-to white space, wherever it starts or ends in a line or sentence.  The text with the smallest
-doc_id keeps it, at its first place; everywhere else it is cut out, to the word.  Shorter runs
-never count, so short answers, headings and greetings stay.
+Texts are cut into units: lines, and sentences inside them.  Units compare in lower case and without regard to
+white space.  Of equal units the first one stays: the one in the text with the smallest doc_id, and there the first.
+All others are repeats.  A run of repeats next to each other is removed once it has ``min_words`` words, so
+single greetings, headings and short answers stay.
 
-1. Of the shorter runs inside each window of ``min_words`` words, the one with the smallest
-   hash is the window's anchor.  Equal windows have equal anchors, and neighbouring
-   windows mostly share theirs, so a table of anchors is far smaller than one of windows.
-2. Only windows whose anchor occurs more than once are compared themselves.
+Only digests of units are grouped and joined.  Texts move once, to meet the list of their repeats.
 """
 
 from __future__ import annotations
@@ -18,153 +15,103 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.llm.common import read_documents, sieved, stored, texts_of
 
 MIN_WORDS = 20
-#: About so many windows leave a worker at once.
-BATCH_WINDOWS = 200_000
-WORD = re.compile(r"\S+")
-#: Two hashes with different factors tell windows apart.
-FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-
-
-def word_hashes(text: str) -> np.ndarray:
-    import xxhash
-
-    words = text.lower().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def run_hashes(words: np.ndarray, length: int, factor: int = FACTORS[0]) -> np.ndarray:
-    """A hash of each run of ``length`` words."""
-    total = np.zeros(max(len(words) - length + 1, 0), np.uint64)
-    for k in range(length if len(total) else 0):
-        total = total * np.uint64(factor) + words[k:k + len(total)]
-        total ^= total >> np.uint64(29)
-    return total * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def window_anchors(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the short runs, and for each window of ``min_words`` words which of them is its anchor."""
-    short = max(1, min_words * 2 // 5)
-    runs, inside = run_hashes(words, short), min_words - short + 1
-    if len(runs) < inside:
-        return runs, np.zeros(0, np.int64)
-    return runs, np.lib.stride_tricks.sliding_window_view(runs, inside).argmin(axis=1) + np.arange(len(runs) - inside + 1)
-
-
-def joined_spans(windows: list[dict]) -> list[list]:
-    """First word, past word and keep_id of what the sorted windows cover; overlapping ones with one keep_id become one."""
-    spans: list[list] = []
-    for w in windows:
-        start, past, keep_id = w["start"], w["past"], w["keep_id"]
-        if spans and start < spans[-1][1]:
-            if keep_id == spans[-1][2]:
-                spans[-1][1] = max(past, spans[-1][1])
-                continue
-            start = spans[-1][1]
-        if start < past:
-            spans.append([start, past, keep_id])
-    return spans
-
-
-def cut_out(text: str, windows: list[dict]) -> tuple[list[dict], str]:
+#: What stands between units: white space behind the end of a sentence, or with a line feed in it.
+BREAK = re.compile(r"(?<=[.!?…])\s+|\s*\n\s*")
+UNIT = ["d1", "d2"]
+
+
+def units_of(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """First and past character of each unit that has words, and its words in lower case."""
+    at = 0
+    for gap in [*(m.span() for m in BREAK.finditer(text)), (len(text), len(text))]:
+        if words := text[at:gap[0]].lower().split():
+            yield at, gap[0], words
+        at = gap[1]
+
+
+def cut_out(text: str, repeats: dict[int, int | None], min_words: int) -> tuple[list[dict], str]:
     """The removed spans in characters, and the text without them.
 
-    Of the white space on both sides of a span, the side with more line feeds stays.
+    ``repeats`` names for each repeated unit, by its place, the doc_id that keeps it.  Of the white space on both
+    sides of a run, the side with more line feeds stays.
     """
-    if not windows:
-        return [], text
-    words = [m.span() for m in WORD.finditer(text)]
-    removed, left, at = [], [], 0
-    for first, past, keep_id in joined_spans(windows):
-        start, end = words[first][0], words[past - 1][1]
-        before = words[first - 1][1] if first else start
-        after = words[past][0] if past < len(words) else len(text)
-        removed.append({"start": start, "past": end, "keep_id": keep_id})
-        if first and text.count("\n", end, after) > text.count("\n", before, start):
-            left.append(text[at:before])
-            at = end
-        else:
-            left.append(text[at:start])
-            at = after
+    removed, left, at, run = [], [], 0, []
+
+    def close() -> None:
+        nonlocal at
+        if sum(words for *_, words, _ in run) >= min_words:
+            start, past = run[0][0], run[-1][1]
+            before = len(text[:start].rstrip())
+            after = len(text) - len(text[past:].lstrip())
+            for first, end, _, keep_id in run:
+                if removed and removed[-1]["past"] >= run[0][0] and removed[-1]["keep_id"] == keep_id:
+                    removed[-1]["past"] = end
+                else:
+                    removed.append({"start": first, "past": end, "keep_id": keep_id})
+            if before and text.count("\n", past, after) > text.count("\n", before, start):
+                left.append(text[at:before])
+                at = past
+            else:
+                left.append(text[at:start])
+                at = after
+        run.clear()
+
+    for place, (start, past, words) in enumerate(units_of(text)):
+        if place in repeats:
+            run.append((start, past, len(words), repeats[place]))
+        elif run:
+            close()
+    close()
     return removed, "".join([*left, text[at:]])
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per input row: doc_id, n_removed, removed (start, past, keep_id) and the text that is left.
 
-    Offsets count characters of the original text.  ``keep_id`` is the first document with the
-    passage.  Null and empty texts stay empty.  Null ids rank last.  Rows that repeat both id
-    and text count as one text, so they keep the same passages.
+    Offsets count characters of the original text.  ``keep_id`` is the document that keeps the unit; neighbouring
+    units with one keep_id are one span.  Null and empty texts stay empty.  Null ids rank last.  Rows that repeat both
+    id and text count as one text, so they keep the same units.
     """
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                runs, chosen = window_anchors(word_hashes(text.as_py()), min_words)
-                found.append(runs[np.unique(chosen)])
-            keys = np.repeat(batch.column("key").to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found).view(np.int64))], names=["key", "anchor"])
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "key", "start", "digest", "digest2"]
-
-        def table(found: list[tuple]) -> pa.RecordBatch:
-            counts = [len(f[2]) for f in found]
-            ids = pa.array([f[0] for f in found], pa.int64()).take(pa.array(np.repeat(np.arange(len(found)), counts)))
-            keys = np.repeat(np.array([f[1] for f in found], np.int64), counts)
-            return pa.RecordBatch.from_arrays([ids, pa.array(keys), *(pa.array(np.concatenate([f[n] for f in found])) for n in (2, 3, 4))], names=names)
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
 
         for batch in batches:
-            found, size = [], 0
-            for i, k, text, shared in zip(*(batch.column(c) for c in ("doc_id", "key", "text", "anchors"))):
-                words = word_hashes(text.as_py())
-                runs, chosen = window_anchors(words, min_words)
-                at = np.flatnonzero(np.isin(runs, shared.values.to_numpy().view(np.uint64))[chosen])
-                found.append((i.as_py(), k.as_py(), at, *(run_hashes(words, min_words, f)[at].view(np.int64) for f in FACTORS)))
-                size += len(at)
-                if size >= BATCH_WINDOWS:
-                    yield table(found)
-                    found, size = [], 0
-            if found:
-                yield table(found)
+            found = [[xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass")) for *_, words in units_of(t.as_py())] for t in batch.column("text")]
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            digests = np.frombuffer(b"".join(d for ds in found for d in ds), np.int64).reshape(-1, 2)
+            places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            rows = pa.array(np.repeat(np.arange(len(found)), counts))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("key").take(rows), pa.array(places),
+                                              pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy())], names=["doc_id", "key", "place", *UNIT])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.list_(pa.struct([("start", pa.int64()), ("past", pa.int64()), ("keep_id", pa.int64())]))
         for batch in batches:
-            done = [cut_out(t.as_py(), w.as_py()) for t, w in zip(batch.column("text"), batch.column("windows"))]
-            span = pa.list_(pa.struct([("start", pa.int64()), ("past", pa.int64()), ("keep_id", pa.int64())]))
+            done = [cut_out(t.as_py(), {u["place"]: u["keep_id"] for u in r.as_py() or ()}, min_words) for t, r in zip(batch.column("text"), batch.column("repeats"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(r) for r, _ in done], pa.int64()), pa.array([r for r, _ in done], span),
                  pa.array([t for _, t in done], pa.string())], names=["doc_id", "n_removed", "removed", "text"])
 
     texts = texts_of(docs).withColumn("key", F.xxhash64("doc_id", "text"))
-    places = stored(texts.mapInArrow(anchors, "key long, anchor long"), "anchors")
-    repeated = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    shared = stored(sieved(places, "anchor", repeated).join(repeated, "anchor")
-                    .groupBy("key").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
-    passages = sieved(texts, "key", shared).join(shared, "key").mapInArrow(
-        windows, "doc_id long, key long, start long, digest long, digest2 long")
-
-    in_order = Window.partitionBy("digest", "digest2").orderBy(F.col("doc_id").asc_nulls_last(), "key", "start")
-    first = {f"first_{c}": F.first(c).over(in_order) for c in ("doc_id", "key", "start")}
-    # Where a passage overlaps its own first place, as in one word said a hundred times, that place stays whole.
-    start = F.when(F.col("key") == F.col("first_key"), F.greatest("start", F.col("first_start") + min_words)).otherwise(F.col("start"))
-    past = F.col("start") + min_words
-    spans = (passages.withColumns(first).where((F.col("key") != F.col("first_key")) | (F.col("start") != F.col("first_start")))
-             .select("key", F.struct(start.alias("start"), past.alias("past"), F.col("first_doc_id").alias("keep_id")).alias("window"))
-             .where("window.start < window.past")
-             .groupBy("key").agg(F.sort_array(F.collect_set("window")).alias("windows")))
-    kind = "array<struct<start: long, past: long, keep_id: long>>"
-    marked = texts.join(spans, "key", "left").select(
-        "doc_id", "text", F.coalesce(F.col("windows").cast(kind), F.array().cast(kind)).alias("windows"))
-    return marked.mapInArrow(cut, f"doc_id long, n_removed long, removed {kind}, text string")
-
-
-def run_remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one already has."""
-    return remove_repeated_lines(read_documents(spark, data_dir))
+    places = stored(texts.mapInArrow(units, "doc_id long, key long, place long, d1 long, d2 long"), "units")
+    repeated = stored(places.groupBy(*UNIT).count().where("count > 1").select(*UNIT), "repeated-units")
+    shared = stored(sieved(places, "d1", repeated).join(repeated, UNIT), "shared-units")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "place")
+    firsts = shared.groupBy(*UNIT).agg(F.min(order).alias("first"))
+    repeats = (shared.join(firsts, UNIT).where((F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
+               .select("key", "place", F.col("first.doc_id").alias("keep_id")).distinct()
+               .groupBy("key").agg(F.collect_list(F.struct("place", "keep_id")).alias("repeats")))
+    return texts.join(repeats, "key", "left").select("doc_id", "text", "repeats").mapInArrow(
+        cut, "doc_id long, n_removed long, removed array<struct<start: long, past: long, keep_id: long>>, text string")
+
+
+def run_remove_repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines and sentences that an earlier one already has."""
+    return remove_repeated_units(read_documents(spark, data_dir))

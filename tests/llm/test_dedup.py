@@ -1,6 +1,7 @@
 """Exact, near and line deduplication, held against brute force on small made-up texts."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from sentiloom.llm.exact_dedup import exact_duplicates
 from sentiloom.llm.minhash_dedup import BANDS, BAND_REGISTERS, band_keys, estimate, near_duplicates, registers, short
 from sentiloom.llm.near_dedup import class_signatures, similar_groups
-from sentiloom.llm.unit_dedup import remove_repeated_lines
+from sentiloom.llm.unit_dedup import remove_repeated_units
 
 SCHEMA = "doc_id long, text string, key string, row string"
 
@@ -94,22 +95,45 @@ def test_linked_sets_of_very_different_sizes_share_a_signature():
         assert a & b
 
 
-def test_remove_repeated_lines(spark):
+def plain_removal(texts, min_words):
+    """What is left of the texts: a unit stays where it comes first, and runs of repeats go."""
+    seen, out = set(), []
+    for text in texts:
+        units = [u for line in (text or "").split("\n") for u in re.split(r"(?<=[.!?])\s+", line.strip()) if u.split()]
+        repeat = []
+        for u in units:
+            name = tuple(u.lower().split())
+            repeat.append(name in seen)
+            seen.add(name)
+        kept, k = [], 0
+        while k < len(units):
+            end = k
+            while end < len(units) and repeat[end]:
+                end += 1
+            if sum(len(u.split()) for u in units[k:end]) < min_words:
+                kept += units[k:end]
+            kept += units[end:end + 1]
+            k = end + 1
+        out.append(" ".join(" ".join(kept).split()))
+    return out
+
+
+def test_remove_repeated_units(spark):
+    pick = random.Random(9)
+    sentences = [" ".join(pick.choice("abcdefgh") * 2 for _ in range(pick.randint(1, 6))) + pick.choice(".!?") for _ in range(60)]
+    texts = [None, "", " \n ", *("".join(pick.choice(sentences).replace("a", pick.choice("aA")) + pick.choice([" ", "  ", "\n", " \n\n"]) for _ in range(pick.randint(1, 15))) for _ in range(80))]
+    rows = {r.doc_id: r for r in remove_repeated_units(table(spark, texts), min_words=6).collect()}
+    assert [" ".join(rows[i].text.split()) for i in range(len(texts))] == plain_removal(texts, 6)
+    for i, r in rows.items():
+        assert r.n_removed == len(r.removed) and all(s.keep_id <= i and s.start < s.past for s in r.removed)
+        gone = "".join(texts[i][s.start:s.past] for s in r.removed)
+        assert sorted("".join((gone + r.text).split())) == sorted("".join((texts[i] or "").split()))
+    assert remove_repeated_units(table(spark, texts).limit(0)).count() == 0
+
+
+def test_repeated_units_keep_layout(spark):
     shared = "one two three four"
     texts = [None, f"start\n{shared}\nend", f"{shared.upper()} ", f"x\n{shared}\n{shared}\ny", "short\nline", "short\nline"]
-    rows = {r.doc_id: r for r in remove_repeated_lines(table(spark, texts), min_words=4).collect()}
+    rows = {r.doc_id: r for r in remove_repeated_units(table(spark, texts), min_words=4).collect()}
     assert [rows[i].text for i in range(6)] == ["", texts[1], "", "x\ny", texts[4], texts[5]]
-    assert [(s.start, s.past, s.keep_id) for s in rows[3].removed] == [(2, 20, 1), (21, 39, 1)]
-
-
-def test_remove_passages_inside_longer_lines(spark):
-    pick = random.Random(7)
-    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(6))
-    passage, *others = (" ".join(word() for _ in range(25)) for _ in range(6))
-    half = passage.split()[:12]
-    texts = [f"{others[0]} {passage} {others[1]}", f"{others[2]} {passage.upper()} {others[3]}\nend", f"{others[4]} {passage}\nlast line",
-             " ".join(half[:6]) + "\n" + " ".join(passage.split()[6:]), f"{' '.join(half)} only", "no " * 100]
-    rows = {r.doc_id: r for r in remove_repeated_lines(table(spark, texts)).collect()}
-    assert [rows[i].text for i in range(6)] == [
-        texts[0], f"{others[2]} {others[3]}\nend", f"{others[4]}\nlast line", "", texts[4], "no " * 20]
-    assert [(s.start, s.past, s.keep_id) for s in rows[1].removed] == [(len(others[2]) + 1, len(others[2]) + 1 + len(passage), 0)]
+    assert [(s.start, s.past, s.keep_id) for s in rows[3].removed] == [(2, 39, 1)]
