@@ -44,7 +44,7 @@ class PieceEncoder:
     With more than ``max_pieces`` pieces the dictionary starts afresh.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_200_000):
+    def __init__(self, path: str, max_pieces: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
