@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from sentiloom.llm.common import read_documents, row_key, stored, texts_of
 
 MAX_ROWS = 40_000
-#: The strongest words are dealt to this many voters in turn.
-MAX_WORDS, WORD_VOTERS = 1000, 12
+#: The words are dealt to this many voters in turn, the strongest first.
+WORD_VOTERS = 12
 #: A word needs this much evidence: its toxic texts times its log odds of being in one.
 LEAST_EVIDENCE = 20
 PATTERNS = ("shouting", "symbols", "repeated_marks", "few_words")
@@ -55,7 +55,7 @@ def features(votes: np.ndarray, hits: np.ndarray) -> np.ndarray:
 
 
 def choose_words(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
-    """Words of ``sample`` (text, toxic) that speak most strongly for toxic texts."""
+    """All words of ``sample`` (text, toxic) with enough evidence for toxic texts; the size of the sample bounds them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +67,7 @@ def choose_words(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
         F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0"))
     odds = F.log((F.col("n1") + 0.5) / (toxic + 1)) - F.log((F.col("n0") + 0.5) / (clean + 1))
     evidence = F.col("n1") * odds
-    best = counts.where((odds > 2) & (evidence >= LEAST_EVIDENCE)).orderBy(evidence.desc(), "word").limit(MAX_WORDS)
+    best = counts.where((odds > 2) & (evidence >= LEAST_EVIDENCE)).orderBy(evidence.desc(), "word")
     return [bytes(r.word) for r in best.collect()]
 
 
