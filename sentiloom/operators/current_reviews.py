@@ -6,7 +6,7 @@ order is (shop_id, item_id, orderId) and stands as its latest row: the latest wr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
@@ -76,6 +76,34 @@ def label_changes_after_edit(writes: DataFrame, scorer: LexiconScorer) -> DataFr
             .select("write_id", *ORDER, "written_at", "old_result", F.col("result").alias("new_result")))
 
 
+def product_sentiment_timeline(writes: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Per product and day (UTC), how many orders stood and how many of them were good, neutral and bad.
+
+    An edit counts from its day on.  Every product has a row for each day from its first write to the
+    last day of the log.  Orders are reduced to the days on which they changed, and those to sums
+    per product and day, so the days between are only filled in at the end.
+    """
+    last_day = writes.agg(F.max(F.to_date("written_at"))).first()[0]
+    labelled = _label(writes.select(*ORDER, "written_at", "write_id", "reviewText"), scorer).drop("reviewText")
+    stands = labelled.groupBy(*ORDER, F.to_date("written_at").alias("day")).agg(
+        F.max_by("result", F.struct("written_at", "write_id")).alias("result"))
+    order = Window.partitionBy(*ORDER).orderBy("day")
+    changes = stands.withColumns({"before": F.lag("result").over(order), "known": F.lag("day").over(order).isNotNull()})
+
+    def change(label: str) -> Column:
+        now, then = [F.coalesce(F.col(c) == label, F.lit(False)).cast("long") for c in ("result", "before")]
+        return F.sum(now - then)
+
+    counts = {"n_reviews": F.sum((~F.col("known")).cast("long")), "n_good": change("GOOD"),
+              "n_neutral": change("NOMAL"), "n_bad": change("BAD")}
+    per_day = changes.groupBy(*ORDER[:2], "day").agg(*[c.alias(name) for name, c in counts.items()])
+    product = Window.partitionBy(*ORDER[:2]).orderBy("day")
+    so_far = product.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("day").over(product), 1), F.lit(last_day).cast("date"))
+    return (per_day.withColumns({**{name: F.sum(name).over(so_far) for name in counts}, "until": until})
+            .select(*ORDER[:2], F.explode(F.sequence("day", "until")).alias("day"), *counts))
+
+
 #: The label of each text of ``review_writes``, from the words of the text and the effective lexicon (DuckDB dialect).
 _LABELLED_WRITES_SQL = r"""
 WITH terms AS (
@@ -107,3 +135,14 @@ FROM (SELECT *, lag(result) OVER (PARTITION BY shop_id, item_id, orderId ORDER B
       FROM labelled WHERE result IS NOT NULL)
 WHERE old_result <> result
 """
+
+PRODUCT_TIMELINE_SQL = _LABELLED_WRITES_SQL + """
+, days AS (
+    SELECT CAST(unnest(generate_series(min(written_at), max(written_at) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM review_writes)
+SELECT shop_id, item_id, day, count(*) AS n_reviews, count(*) FILTER (WHERE result = 'GOOD') AS n_good,
+       count(*) FILTER (WHERE result = 'NOMAL') AS n_neutral, count(*) FILTER (WHERE result = 'BAD') AS n_bad
+FROM (SELECT day, w.*, row_number() OVER (PARTITION BY day, shop_id, item_id, orderId ORDER BY written_at DESC, write_id DESC) AS place
+      FROM days JOIN labelled w ON CAST(written_at AS DATE) <= day)
+WHERE place = 1 AND day <= (SELECT CAST(max(written_at) AS DATE) FROM review_writes)
+GROUP BY shop_id, item_id, day
+"""

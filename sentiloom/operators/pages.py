@@ -91,6 +91,32 @@ def index_reviews(pages: DataFrame) -> DataFrame:
     return rows.select(*PAGE_KEY, "pos", (F.col("_held") + F.col("pos")).cast("long").alias("row_index"))
 
 
+#: Places that are numbered together when a product's rows are rebuilt.
+PLACES_TOGETHER = 10_000
+
+
+def rebuilt_reviews(pages: DataFrame) -> DataFrame:
+    """Each product's reviews from all its ok pages, every order once: (shop_id, item_id, row_index, reviewText, rate, orderId).
+
+    Wrong offsets and refetches repeat reviews.  Of an order's ratings the one fetched last stays
+    (ties: larger fetch_id, then the earlier place); ratings without an order are kept once per place.
+    ``row_index`` follows the places.  A product's rows are numbered in blocks of places, so
+    a very large product doesn't end up in one task.
+    """
+    rows = flatten_ratings(pages, keep=("fetch_id", *PAGE_KEY, "fetched_at")).withColumn(
+        "place", F.col("request_offset").cast("long") + F.col("pos"))
+    latest = F.struct("fetched_at", "fetch_id", -F.col("place"))
+    kept = (rows.groupBy(*PRODUCT, "orderId", F.when(F.col("orderId").isNull(), F.col("place")).alias("_place"))
+            .agg(F.max_by(F.struct("reviewText", "rate", "place"), latest).alias("r"))
+            .select(*PRODUCT, "orderId", "r.*", F.floor(F.col("r.place") / PLACES_TOGETHER).alias("block")))
+    before = Window.partitionBy(*PRODUCT).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = kept.groupBy(*PRODUCT, "block").agg(F.count(F.lit(1)).alias("n")).select(
+        *PRODUCT, "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    inside = Window.partitionBy(*PRODUCT, "block").orderBy("place", F.asc_nulls_first("orderId"))
+    return kept.withColumn("n", F.row_number().over(inside)).join(blocks, [*PRODUCT, "block"]).select(
+        *PRODUCT, (F.col("base") + F.col("n") - 1).alias("row_index"), "reviewText", "rate", "orderId")
+
+
 def page_status_report(pages: DataFrame) -> DataFrame:
     """Per product: pages by status, ratings on ok pages and the last fetch time (refetches included)."""
     checked = latest_statuses(pages)

@@ -2,15 +2,15 @@
 
 All remote access goes through one picklable, thread-safe callable supplied by the
 caller, ``transport(method, url) -> (status, body)``; :class:`HttpTransport` is the
-plain HTTP one.  Calls run inside ``mapInPandas``: the frame is repartitioned to
-``min(max_concurrency, cluster parallelism)`` partitions and each task keeps up to
-``max_concurrency // partitions`` calls in flight, so at most ``max_concurrency``
-calls run at once across the cluster.  A failed call (an exception in the transport) is recorded in its row
+plain HTTP one.  Calls run inside ``mapInPandas``, in waves: a wave has
+``min(max_concurrency, cluster parallelism)`` tasks, each with up to
+``max_concurrency // tasks`` calls in flight, so at most ``max_concurrency``
+calls run at once across the cluster.  The number of waves grows with the input
+(:func:`call_in_waves`).  A failed call (an exception in the transport) is recorded in its row
 and never stops the job.
 
-Results of remote calls are materialised once into the shared work folder
-(:func:`materialize`) so that later actions and task retries downstream never call
-the service again.
+Results of remote calls are stored wave by wave in the shared work folder, so later
+actions never call the service again, and a lost task repeats only its own share of a wave.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ Transport = Callable[[str, str], tuple[int, str]]
 
 DEFAULT_CONCURRENCY = 64
 MAX_ROWS = 100
+#: Rows that a task makes calls for before its results are stored.
+ROWS_PER_TASK = 2_000
 #: Products whose pages a task holds before it passes them on.
 PRODUCTS_HELD = 256
 
@@ -94,7 +96,7 @@ def _call(transport: Transport, method: str, url: str) -> tuple[int | None, str
 
 
 def call_partitions(df: DataFrame, max_concurrency: int) -> int:
-    """Partitions for a remote-call stage: at most ``max_concurrency`` run at once.
+    """Tasks in one wave of remote calls: at most ``max_concurrency`` run at once.
 
     A cluster smaller than the bound runs at most its own parallelism anyway, so more
     partitions than that would only add task overhead.
@@ -123,6 +125,27 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def call_in_waves(rows: DataFrame, call, schema: T.StructType, tasks: int, purpose: str) -> DataFrame:
+    """The stored results of ``call`` (a function for ``mapInPandas``) over all ``rows``, with at most ``tasks`` tasks at once.
+
+    The rows are stored first and dealt into as many waves as it takes to give a task about
+    ``ROWS_PER_TASK`` rows.  Each wave is a job of its own and is stored before the next one starts.
+    """
+    spark = rows.sparkSession
+    rows, results = materialize(rows, f"{purpose}-calls"), new_work_dir(spark, purpose)
+    waves = max(1, -(-rows.count() // (tasks * ROWS_PER_TASK)))
+    if waves > 1:
+        # Row ids over stored files stay the same when a task is repeated.
+        wave = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(waves)).cast("int")
+        path = new_work_dir(spark, f"{purpose}-waves")
+        rows.withColumn("_wave", wave).repartition("_wave").write.partitionBy("_wave").parquet(path)
+        dealt = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("_wave", T.IntegerType())])).parquet(path)
+    for n in range(waves):
+        part = rows if waves == 1 else dealt.where(F.col("_wave") == n).drop("_wave")
+        part.repartition(tasks).mapInPandas(call, schema).write.mode("append").parquet(results)
+    return spark.read.schema(schema).parquet(results)
+
+
 FIRST_PAGE = T.StructType([
     T.StructField("shop_id", T.StringType()),
     T.StructField("item_id", T.StringType()),
@@ -156,8 +179,9 @@ def fetch_first_page(products: DataFrame, transport: Transport, url_template: st
             out["http_status"] = out["http_status"].astype("Int32")
             yield out
 
-    fetched = src.repartition(partitions).mapInPandas(fetch, schema)
-    return materialize(fetched, "first-pages") if materialized else fetched
+    if materialized:
+        return call_in_waves(src, fetch, schema, partitions, "first-pages")
+    return src.repartition(partitions).mapInPandas(fetch, schema)
 
 
 PAGED = T.StructType([
@@ -179,7 +203,7 @@ def fetch_pages(products: DataFrame, transport: Transport, url_template: str, ma
     ratings received, only while the last page was ok and fewer than ``max_rows``
     ratings are held (a soft cap: pages are taken whole).  The final empty or failed
     page is returned too.  With ``materialized`` (the default) the pages are written
-    once, so later actions never fetch them again.
+    once, so later actions never fetch them again; without it, all products are fetched in one wave.
     """
 
     src = products.select("shop_id", "item_id")
@@ -212,8 +236,9 @@ def fetch_pages(products: DataFrame, transport: Transport, url_template: str, ma
                     out[c] = out[c].astype("Int32")
                 yield out
 
-    fetched = src.repartition(partitions).mapInPandas(fetch, PAGED)
-    return materialize(fetched, "pages") if materialized else fetched
+    if materialized:
+        return call_in_waves(src, fetch, PAGED, partitions, "pages")
+    return src.repartition(partitions).mapInPandas(fetch, PAGED)
 
 
 class ServiceError(RuntimeError):
@@ -257,8 +282,9 @@ def score_with_service(texts: DataFrame, transport: Transport, endpoint: str, on
             out["result"] = [r[1] for r in replies]
             yield out
 
-    scored = texts.repartition(partitions).mapInPandas(score, schema)
-    return materialize(scored, "service-labels") if materialized else scored
+    if materialized:
+        return call_in_waves(texts, score, schema, partitions, "service-labels")
+    return texts.repartition(partitions).mapInPandas(score, schema)
 
 
 def label_distinct_texts(texts: DataFrame, transport: Transport, endpoint: str, on_error: str = "null",

@@ -6,7 +6,7 @@ rows are the rows whose reviewText is neither null nor empty, repeats kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiloom.functions import strings, text
@@ -134,18 +134,29 @@ def top_terms_per_label(reviews: DataFrame, scorer: LexiconScorer, k: int = 20)
 def sample_reviews_per_label(reviews: DataFrame, scorer: LexiconScorer, k: int = 20, seed: int = 7) -> DataFrame:
     """Per label, k labelled rows drawn uniformly without replacement; ``seed`` makes it repeatable.
 
-    The draw key is a seeded hash of the row's identity, so it does not depend on
-    how the input is partitioned; the per-label limit runs map-side first.
+    Every row, copies included, has a random number with an exponential law, and the k smallest
+    win.  Of c equal rows only the k smallest numbers are made: the steps between the sorted
+    numbers of c rows are exponential too, with means 1/c, 1/(c-1) and so on.  Hashes and
+    counts alone are shuffled, and a second pass reads the texts of the winners.
     """
     cols = ["shop_id", "item_id", "fetch_mode", "row_index", "reviewText"]
-    rows = _labelled(reviews, scorer, cols)
-    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    w = Window.partitionBy("result").orderBy(draw, *cols)
-    return (
-        rows.withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") <= k)
-        .select("result", *cols)
-    )
+    row = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])  # the hash alone would skip nulls
+    counts = _labelled(reviews, scorer, cols).groupBy("result", row.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
+
+    def step(i: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_row"), i), 11) + 1) / F.lit(2.0 ** 53)
+        return -F.log(uniform) / (F.col("_copies") - i + 1)
+
+    numbers = F.transform(F.sequence(F.lit(1), F.least("_copies", F.lit(k)).cast("int")), lambda last: F.aggregate(
+        F.sequence(F.lit(1), last), F.lit(0.0), lambda total, i: total + step(i)))
+    w = Window.partitionBy("result").orderBy("_number", "_row")
+    won = (counts.select("result", "_row", F.explode(numbers).alias("_number"))
+           .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+           .groupBy("result", "_row").agg(F.count(F.lit(1)).cast("int").alias("_times")))
+    texts = labelled_rows(reviews).select(*cols).withColumn("_row", row)
+    return (texts.join(F.broadcast(won), "_row").dropDuplicates(["_row"])  # at most k rows per label are broadcast
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select("result", *cols))
 
 
 def lexicon_coverage_by_shop(reviews: DataFrame, scorer: LexiconScorer) -> DataFrame:

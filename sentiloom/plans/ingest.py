@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiloom.functions.pages import EMPTY, ERROR, OK, with_page_status
+from sentiloom.operators.lexicon import LexiconScorer
 from sentiloom.operators.pages import flatten_ratings
-from sentiloom.operators.remote import DEFAULT_CONCURRENCY, MAX_ROWS, Transport, fetch_first_page, fetch_pages
+from sentiloom.operators.remote import DEFAULT_CONCURRENCY, MAX_ROWS, Transport, fetch_first_page, fetch_pages, materialize
 from sentiloom.operators.requests import rejected_requests, valid_requests
-from sentiloom.sources.review_csv import write_product_csv
+from sentiloom.operators.reviews import labelled_rows
+from sentiloom.sources.review_csv import write_product_csv, write_results_csv
 
 PRODUCT = ("shop_id", "item_id")
 
@@ -53,12 +55,31 @@ def ingest_batch(requests: DataFrame, transport: Transport, url_template: str, s
                  max_concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
     """Paged ingest: every distinct valid product is fetched page by page up to the soft cap,
     stored as its paged file (``fetch_mode=paged``) and reported."""
+    return product_report(_fetch_and_store(requests, transport, url_template, store_path, rejects_path, max_rows, max_concurrency))
+
+
+def _fetch_and_store(requests, transport, url_template, store_path, rejects_path, max_rows, max_concurrency) -> DataFrame:
     if rejects_path is not None:
         write_rejects(rejected_requests(requests), rejects_path)
     products = valid_requests(requests).select(*PRODUCT).distinct()
     pages = fetch_pages(products, transport, url_template, max_rows, max_concurrency)
     _store(pages, store_path, "paged")
-    return product_report(pages)
+    return pages
+
+
+def label_requested_products(requests: DataFrame, lexicon: DataFrame, transport: Transport, url_template: str,
+                             store_path: str, results_path: str, rejects_path: str | None = None,
+                             max_rows: int = MAX_ROWS, max_concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
+    """From requests to results in one job: fetch and store the products, label their reviews, write the results folder.
+
+    Returns (shop_id, item_id, row_index, reviewText, result) for every fetched rating with text.
+    The labels are complete before ``results_path`` is replaced.
+    """
+    pages = _fetch_and_store(requests, transport, url_template, store_path, rejects_path, max_rows, max_concurrency)
+    rows = labelled_rows(product_rows(pages)).select(*PRODUCT, "row_index", "reviewText")
+    labelled = materialize(LexiconScorer(lexicon).classify(rows), "labelled-products")
+    write_results_csv(labelled, results_path)
+    return labelled
 
 
 def ingest_first_page_batch(requests: DataFrame, transport: Transport, url_template: str, store_path: str,

@@ -20,3 +20,9 @@ def run_label_changes_after_edit(spark: SparkSession, data_dir: str) -> DataFram
     """Reviews whose label changed when the customer edited them."""
     return current_reviews.label_changes_after_edit(
         tables.review_writes(spark, data_dir), LexiconScorer(tables.sentiment_lexicon(spark, data_dir)))
+
+
+def run_product_sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's current reviews stood on each day."""
+    return current_reviews.product_sentiment_timeline(
+        tables.review_writes(spark, data_dir), LexiconScorer(tables.sentiment_lexicon(spark, data_dir)))

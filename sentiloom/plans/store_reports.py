@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentiloom.operators import (
     aspects,
     campaigns,
     diacritics,
+    label_votes,
     pages,
     requests,
     reviews,
     service_labels,
     store_reports,
     topics,
+    typical_reviews,
     vocabulary,
 )
 from sentiloom.operators.lexicon import LexiconScorer
+from sentiloom.operators.remote import materialize
 from sentiloom.session import new_work_dir
 from sentiloom.sources import flat_csv, tables
+from sentiloom.sources.review_csv import write_product_csv
 
 
 def _reviews(spark, d):
@@ -239,3 +244,26 @@ def run_write_flat_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "flat-store")
     flat_csv.write_flat_product_csv(_reviews(spark, data_dir), path)
     return flat_csv.read_flat_product_csv(spark, path)
+
+
+def run_pick_typical_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of each product: its most typical good, neutral and bad review."""
+    return typical_reviews.pick_typical_reviews(
+        _reviews(spark, data_dir), LexiconScorer(tables.sentiment_lexicon(spark, data_dir)))
+
+
+def run_settle_label_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label for each text that people voted on."""
+    return label_votes.settle_label_votes(tables.label_votes(spark, data_dir))
+
+
+def rebuild_store_from_pages(stored_pages: DataFrame, store_path: str) -> DataFrame:
+    """Write each product's rebuilt reviews as its paged file; products without any keep theirs. Returns the rows."""
+    rows = materialize(pages.rebuilt_reviews(stored_pages), "rebuilt-reviews")
+    write_product_csv(rows.withColumn("fetch_mode", F.lit("paged")), store_path)
+    return rows
+
+
+def run_rebuild_store_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product files rebuilt from the stored pages, in a new store."""
+    return rebuild_store_from_pages(tables.rating_pages(spark, data_dir), new_work_dir(spark, "rebuilt-store"))

@@ -71,6 +71,14 @@ REVIEW_WRITES = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+LABEL_VOTES = T.StructType([
+    T.StructField("vote_id", T.LongType()),
+    T.StructField("comment", T.StringType()),
+    T.StructField("reader_id", T.LongType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("voted_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "fetch_requests": FETCH_REQUESTS,
     "queue_messages": QUEUE_MESSAGES,
@@ -79,6 +87,7 @@ SCHEMAS = {
     "service_replies": SERVICE_REPLIES,
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "review_writes": REVIEW_WRITES,
+    "label_votes": LABEL_VOTES,
 }
 
 
@@ -117,3 +126,7 @@ def sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "review_writes")
+
+
+def label_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "label_votes")

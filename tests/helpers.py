@@ -38,7 +38,7 @@ def duckdb_rows(sql, data_dir, names):
 
 
 PROJECT_TABLES = ("fetch_requests", "queue_messages", "rating_pages", "product_reviews",
-                  "service_replies", "sentiment_lexicon", "review_writes")
+                  "service_replies", "sentiment_lexicon", "review_writes", "label_votes")
 
 
 def assert_same_rows(df, sql, data_dir):

@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sentiloom.operators.current_reviews import CURRENT_REVIEWS_SQL, LABEL_CHANGES_SQL, refresh_current_reviews
+from sentiloom.operators.current_reviews import (
+    CURRENT_REVIEWS_SQL,
+    LABEL_CHANGES_SQL,
+    PRODUCT_TIMELINE_SQL,
+    refresh_current_reviews,
+)
 from sentiloom.plans import review_log
 from sentiloom.sources import tables
 from sentiloom.sources.versioned_store import latest_version
@@ -12,7 +17,8 @@ from tests.helpers import assert_same_rows
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [(review_log.run_refresh_current_reviews, CURRENT_REVIEWS_SQL),
-                                      (review_log.run_label_changes_after_edit, LABEL_CHANGES_SQL)])
+                                      (review_log.run_label_changes_after_edit, LABEL_CHANGES_SQL),
+                                      (review_log.run_product_sentiment_timeline, PRODUCT_TIMELINE_SQL)])
 def test_jobs_match_reference_sql(spark, data_root, folder, job, sql):
     assert_same_rows(job(spark, f"{data_root}/{folder}"), sql, f"{data_root}/{folder}")
 

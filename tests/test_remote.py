@@ -145,3 +145,30 @@ def test_remote_calls_stay_within_the_bound(spark, tmp_dir):
         got = remote.fetch_first_page(products, SlowRecorder(log), URL, max_concurrency=bound).count()
         assert got == 64
         assert 1 < _max_overlap(log) <= bound
+
+
+def test_large_inputs_are_called_in_waves_within_the_bound(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(remote, "ROWS_PER_TASK", 5)
+    products = spark.createDataFrame([("1", str(i % 60)) for i in range(90)], "shop_id string, item_id string")
+    log = f"{tmp_dir}/calls.log"
+    got = remote.fetch_first_page(products, SlowRecorder(log), URL, max_concurrency=3)
+    assert sorted(int(r.item_id) for r in got.collect()) == sorted(i % 60 for i in range(90))
+    assert len(open(log, encoding="utf-8").readlines()) == 90  # each row is called for once
+    assert 1 < _max_overlap(log) <= 3
+    assert len(got.inputFiles()) > 3  # more tasks than may run at once
+
+
+def test_requested_products_are_stored_and_labelled(spark, tmp_dir):
+    from sentiloom.sources.review_csv import read_results_csv
+
+    reqs = spark.createDataFrame([(1, "1", "a"), (2, "1", " a "), (3, "1", "c"), (4, None, "c")],
+                                 "request_id long, shop_id string, item_id string")
+    lexicon = spark.createDataFrame([("44", 1), ("3", -1)], "term string, polarity int")
+    got = ingest.label_requested_products(reqs, lexicon, FakeRatings({"a": 45, "c": 60}, fail={("c", 30)}), URL,
+                                          f"{tmp_dir}/store", f"{tmp_dir}/results", f"{tmp_dir}/rejects").collect()
+    label = {3: "BAD", 44: "GOOD"}
+    assert sorted(map(tuple, got)) == sorted(
+        ("1", item, i, f"review {i}", label.get(i, "NOMAL")) for item, n in (("a", 45), ("c", 30)) for i in range(n))
+    assert read_results_csv(spark, f"{tmp_dir}/results").count() == 75
+    assert scan_review_csv(spark, f"{tmp_dir}/store").count() == 75
+    assert spark.read.json(f"{tmp_dir}/rejects").count() == 1
