@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentiloom.operators import model
 from sentiloom.operators.lexicon_expansion import expand_lexicon
+from sentiloom.operators.remote import materialize
 from sentiloom.operators.reviews import labelled_rows
-from sentiloom.operators.service_labels import service_label_examples
+from sentiloom.operators.service_labels import normalize_service_labels, service_label_examples
 from sentiloom.session import new_work_dir
 from sentiloom.sources import tables
 
@@ -37,17 +39,21 @@ def run_expand_lexicon_iteratively(spark: SparkSession, data_dir: str) -> DataFr
     return expand_lexicon(tables.product_reviews(spark, data_dir), tables.sentiment_lexicon(spark, data_dir))
 
 
-def model_service_agreement_by_week(fitted: PipelineModel, replies: DataFrame) -> DataFrame:
+def model_service_agreement_by_week(replies: DataFrame) -> DataFrame:
     """Per week of the chosen reply (Monday, UTC): texts with a known service label, how many the
-    classifier labels the same way, and the share; a falling share means the service drifts."""
-    from pyspark.sql import functions as F
-
-    from sentiloom.operators.service_labels import normalize_service_labels
-
-    labelled = normalize_service_labels(replies).where(F.col("known") & (F.length("comment") > 0))
-    scored = model.predict(fitted, labelled.select("comment", "label", "replied_at"), text_col="comment",
-                           result_col="predicted")
-    per_week = scored.groupBy(F.date_trunc("week", "replied_at").alias("week_start")).agg(
+    classifier labels the same way, and the share; a falling share means the service drifts.
+
+    The classifier learns from the earlier weeks, up to the one that holds the middle reply, and
+    only later weeks are reported.  So it never judges the service by texts that it learned from.
+    """
+    labelled = normalize_service_labels(replies).where(F.col("known") & (F.length("comment") > 0)).select(
+        F.col("comment").alias("text"), "label", F.date_trunc("week", "replied_at").alias("week_start"))
+    labelled = materialize(labelled, "weekly-labels")
+    middle = F.percentile_approx(F.unix_seconds("week_start"), 0.5)
+    split = F.timestamp_seconds(F.lit(labelled.agg(middle).first()[0]))
+    later = labelled.where(F.col("week_start") > split)
+    scored = model.predict(model.train(labelled.where(F.col("week_start") <= split)), later, text_col="text", result_col="predicted")
+    per_week = scored.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("n_texts"),
         F.count(F.when(F.col("predicted") == F.col("label"), F.lit(1))).alias("n_agree"),
     )
@@ -55,5 +61,4 @@ def model_service_agreement_by_week(fitted: PipelineModel, replies: DataFrame) -
 
 
 def run_model_service_agreement_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted, _ = train_and_save(spark, data_dir, new_work_dir(spark, "sentiment-model"))
-    return model_service_agreement_by_week(fitted, tables.service_replies(spark, data_dir))
+    return model_service_agreement_by_week(tables.service_replies(spark, data_dir))

@@ -7,7 +7,7 @@ from sentiloom.operators import model
 from sentiloom.operators.lexicon import clean_lexicon
 from sentiloom.operators.lexicon_expansion import expand_lexicon
 from sentiloom.operators.reviews import labelled_rows
-from sentiloom.operators.service_labels import service_label_examples
+from sentiloom.operators.service_labels import normalize_service_labels, service_label_examples
 from sentiloom.plans import model_jobs
 from sentiloom.sources import tables
 
@@ -58,12 +58,16 @@ def test_lexicon_expansion_keeps_seeds_and_converges(spark, data_root):
     assert more.count() == len(rows)  # one more round adds nothing
 
 
-def test_weekly_agreement_counts_every_labelled_text(spark, data_root, tmp_dir):
-    d = f"{data_root}/sf0.01"
-    fitted, examples = model_jobs.train_and_save(spark, d, f"{tmp_dir}/m")
-    weekly = model_jobs.model_service_agreement_by_week(fitted, tables.service_replies(spark, d)).collect()
-    assert sum(r.n_texts for r in weekly) == examples.count()
-    predicted = model.predict(fitted, examples.withColumnRenamed("text", "t"), text_col="t", result_col="p")
-    agree = predicted.where(F.col("p") == F.col("label")).count()
-    assert sum(r.n_agree for r in weekly) == agree
-    assert all(r.week_start.weekday() == 0 and 0 <= r.agreement <= 1 for r in weekly)
+def test_weekly_agreement_judges_later_weeks_by_earlier_ones(spark, data_root):
+    replies = tables.service_replies(spark, f"{data_root}/sf0.01")
+    chosen = normalize_service_labels(replies).where(F.col("known") & (F.length("comment") > 0)).select(
+        F.col("comment").alias("text"), "label", F.date_trunc("week", "replied_at").alias("week")).collect()
+    weekly = {r.week_start: r for r in model_jobs.model_service_agreement_by_week(replies).collect()}
+    earlier = [r for r in chosen if r.week < min(weekly)]
+    later = [r for r in chosen if r.week >= min(weekly)]
+    assert len(earlier) >= len(chosen) / 2 and later
+    assert {w: r.n_texts for w, r in weekly.items()} == Counter(r.week for r in later)
+    fitted = model.train(spark.createDataFrame([(r.text, r.label) for r in earlier], "text string, label string"))
+    predicted = model.predict(fitted, spark.createDataFrame(later), text_col="text", result_col="p").collect()
+    agree = Counter(r.week for r in predicted if r.p == r.label)
+    assert all(r.n_agree == agree[w] and r.agreement == r.n_agree / r.n_texts for w, r in weekly.items())
