@@ -7,8 +7,9 @@
 * ``sentiment_score(s)``  -- lexicon score (positive minus negative words);
 * ``sentiment_label(s)``  -- GOOD / NOMAL / BAD, a SQL macro over ``sentiment_score``.
 
-All are Arrow-batched pandas UDFs; the lexicon is counted and shipped once, as for
-:class:`sentiloom.operators.lexicon.LexiconScorer`.
+The lexicon is counted and shipped once to Arrow-batched pandas UDFs, as for
+:class:`sentiloom.operators.lexicon.LexiconScorer`.  With a lexicon too large for that,
+``sentiment_score`` is a subquery that joins the words of the texts with the terms.
 """
 
 from __future__ import annotations
@@ -16,19 +17,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentiloom.functions.text import fold_udf, words_udf
-from sentiloom.operators.lexicon import LexiconScorer
+from sentiloom.operators.lexicon import MAX_BROADCAST_TERMS, LexiconScorer
 
 
-def register_functions(spark: SparkSession, lexicon: DataFrame) -> LexiconScorer:
-    scorer = LexiconScorer(lexicon)
-    if scorer.match_udf is None:
-        raise ValueError("the lexicon is too large to register as a per-row SQL function; "
-                         "use LexiconScorer.classify on a DataFrame instead")
+#: The temporary view that holds a lexicon too large to ship.
+TERMS_VIEW = "sentiment_terms"
+
+
+def register_functions(spark: SparkSession, lexicon: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> LexiconScorer:
+    scorer = LexiconScorer(lexicon, max_broadcast_terms)
     spark.udf.register("fold_text", fold_udf)
     spark.udf.register("review_words", words_udf)
-    spark.udf.register("sentiment_match", scorer.match_udf)
-    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION sentiment_score(s STRING) RETURNS INT "
-              "RETURN coalesce(sentiment_match(s).score, 0)")
+    if scorer.match_udf is not None:
+        spark.udf.register("sentiment_match", scorer.match_udf)
+        score = "sentiment_match(s).score"
+    else:
+        scorer.terms.createOrReplaceTempView(TERMS_VIEW)
+        score = (f"(SELECT CAST(sum(polarity) AS INT) FROM explode(review_words(s)) AS w(word) "
+                 f"JOIN {TERMS_VIEW} ON word = term_key)")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION sentiment_score(s STRING) RETURNS INT RETURN coalesce({score}, 0)")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION sentiment_label(s STRING) RETURNS STRING "
               "RETURN CASE WHEN sentiment_score(s) > 0 THEN 'GOOD' WHEN sentiment_score(s) < 0 THEN 'BAD' "
               "ELSE 'NOMAL' END")

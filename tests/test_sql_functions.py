@@ -1,13 +1,17 @@
 from collections import Counter
 
+import pytest
+
 from sentiloom.functions.sql import register_functions
 from sentiloom.operators.sentiment import label_reviews
 from sentiloom.sources import tables
 
 
-def test_sql_functions_match_dataframe_labelling(spark, sf001):
+@pytest.mark.parametrize("most_shipped", [500_000, 3])
+def test_sql_functions_match_dataframe_labelling(spark, sf001, most_shipped):
     reviews = tables.product_reviews(spark, sf001)
-    scorer = register_functions(spark, tables.sentiment_lexicon(spark, sf001))
+    scorer = register_functions(spark, tables.sentiment_lexicon(spark, sf001), most_shipped)
+    assert (scorer.match_udf is None) == (most_shipped == 3)
     reviews.createOrReplaceTempView("product_reviews_for_sql")
     got = spark.sql("""
         SELECT reviewText, sentiment_label(reviewText) AS result
