@@ -105,7 +105,7 @@ def product_sentiment_timeline(writes: DataFrame, scorer: LexiconScorer) -> Data
 
 
 #: The label of each text of ``review_writes``, from the words of the text and the effective lexicon (DuckDB dialect).
-_LABELLED_WRITES_SQL = r"""
+LABELLED_WRITES_SQL = r"""
 WITH terms AS (
     SELECT key, min(polarity) AS polarity
     FROM (SELECT lower(nfc_normalize(trim(term, E' \t\n\r'))) AS key, polarity FROM sentiment_lexicon
@@ -121,7 +121,7 @@ labelled AS (
     FROM review_writes w LEFT JOIN scores USING (write_id))
 """
 
-CURRENT_REVIEWS_SQL = _LABELLED_WRITES_SQL + """
+CURRENT_REVIEWS_SQL = LABELLED_WRITES_SQL + """
 SELECT shop_id, item_id, orderId, reviewText, rate, written_at, n_writes, result
 FROM (SELECT *, count(*) OVER (PARTITION BY shop_id, item_id, orderId) AS n_writes,
              row_number() OVER (PARTITION BY shop_id, item_id, orderId ORDER BY written_at DESC, write_id DESC) AS place
@@ -129,14 +129,14 @@ FROM (SELECT *, count(*) OVER (PARTITION BY shop_id, item_id, orderId) AS n_writ
 WHERE place = 1
 """
 
-LABEL_CHANGES_SQL = _LABELLED_WRITES_SQL + """
+LABEL_CHANGES_SQL = LABELLED_WRITES_SQL + """
 SELECT write_id, shop_id, item_id, orderId, written_at, old_result, result AS new_result
 FROM (SELECT *, lag(result) OVER (PARTITION BY shop_id, item_id, orderId ORDER BY written_at, write_id) AS old_result
       FROM labelled WHERE result IS NOT NULL)
 WHERE old_result <> result
 """
 
-PRODUCT_TIMELINE_SQL = _LABELLED_WRITES_SQL + """
+PRODUCT_TIMELINE_SQL = LABELLED_WRITES_SQL + """
 , days AS (
     SELECT CAST(unnest(generate_series(min(written_at), max(written_at) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM review_writes)
 SELECT shop_id, item_id, day, count(*) AS n_reviews, count(*) FILTER (WHERE result = 'GOOD') AS n_good,

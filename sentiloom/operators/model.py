@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
 from sentiloom.functions.parallel import spread
 
-LABELS = ("GOOD", "NOMAL", "BAD")
 HELD_OUT_BUCKETS = 5  # one bucket of five: 20%
 
 
@@ -30,13 +29,10 @@ def _features(df: DataFrame, text_col: str) -> DataFrame:
     return spread(df).withColumn("_folded", text.folded(text_col))
 
 
-def _label_index(col: str = "label") -> F.Column:
-    """Fixed class index of a label: its position in ``LABELS``."""
-    return (F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col(col)) - 1).cast("double")
-
-
 def build_pipeline(num_features: int = 1 << 14, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(stages=[
+        # Only labels with examples get an index: naive Bayes numbers its classes without gaps.
+        StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc", handleInvalid="keep"),
         RegexTokenizer(inputCol="_folded", outputCol="_words", pattern=text.TOKEN_PATTERN, gaps=False,
                        toLowercase=False),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
@@ -46,14 +42,13 @@ def build_pipeline(num_features: int = 1 << 14, smoothing: float = 1.0) -> Pipel
 
 def train(examples: DataFrame, text_col: str = "text") -> PipelineModel:
     """Fit on the non-held-out examples (text, label)."""
-    train_rows = _features(examples.where(~held_out(text_col)), text_col).withColumn("label_idx", _label_index())
-    return build_pipeline().fit(train_rows)
+    return build_pipeline().fit(_features(examples.where(~held_out(text_col)), text_col))
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "reviewText", result_col: str = "result") -> DataFrame:
     """Add the predicted label of ``text_col``; equal texts always get equal labels."""
     scored = model.transform(_features(df, text_col))
-    labels = F.array(*[F.lit(x) for x in LABELS])
+    labels = F.array(*[F.lit(x) for x in model.stages[0].labels])
     return scored.withColumn(result_col, F.element_at(labels, F.col("prediction").cast("int") + 1)).select(
         *df.columns, result_col)
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.operators import model
+from sentiloom.operators.label_votes import settle_label_votes
+from sentiloom.operators.labellers import compare_labellers, labeller_agreement
+from sentiloom.operators.lexicon import LexiconScorer
 from sentiloom.operators.lexicon_expansion import expand_lexicon
 from sentiloom.operators.remote import materialize
 from sentiloom.operators.reviews import labelled_rows
@@ -62,3 +65,16 @@ def model_service_agreement_by_week(replies: DataFrame) -> DataFrame:
 
 def run_model_service_agreement_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_service_agreement_by_week(tables.service_replies(spark, data_dir))
+
+
+def compare_labellers_job(votes: DataFrame, replies: DataFrame, lexicon: DataFrame, report_path: str) -> DataFrame:
+    """Set every labeller's labels beside those that people gave, and write each one's agreement to ``report_path``."""
+    settled = settle_label_votes(votes)
+    compared = materialize(compare_labellers(settled, replies, LexiconScorer(lexicon)), "compared-labels")
+    labeller_agreement(compared).coalesce(1).write.mode("overwrite").json(report_path)
+    return compared
+
+
+def run_compare_labellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_labellers_job(tables.label_votes(spark, data_dir), tables.service_replies(spark, data_dir),
+                                 tables.sentiment_lexicon(spark, data_dir), new_work_dir(spark, "labeller-agreement"))

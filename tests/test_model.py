@@ -7,7 +7,7 @@ from sentiloom.operators import model
 from sentiloom.operators.lexicon import clean_lexicon
 from sentiloom.operators.lexicon_expansion import expand_lexicon
 from sentiloom.operators.reviews import labelled_rows
-from sentiloom.operators.service_labels import normalize_service_labels, service_label_examples
+from sentiloom.operators.service_labels import KNOWN_LABELS, normalize_service_labels, service_label_examples
 from sentiloom.plans import model_jobs
 from sentiloom.sources import tables
 
@@ -36,13 +36,20 @@ def test_classifier_beats_majority_and_predicts_consistently(spark, data_root, t
     for r in pred:
         by_text[r.reviewText].add(r.result)
     assert all(len(v) == 1 for v in by_text.values())
-    assert {r.result for r in pred} <= set(model.LABELS)
+    assert {r.result for r in pred} <= set(KNOWN_LABELS)
     service = {r.text: r.label for r in examples.collect()}
     checked = [(r.result, service[r.reviewText]) for r in pred if r.reviewText in service]
     share = Counter(s for _, s in checked).most_common(1)[0][1] / len(checked)
     assert sum(p == s for p, s in checked) / len(checked) > share
 
 
+def test_a_label_without_examples_is_never_given(spark):
+    rows = [(f"slow parcel {i}", "BAD") for i in range(40)] + [(f"fine cloth {i}", "NOMAL") for i in range(40)]
+    examples = spark.createDataFrame(rows, "text string, label string")
+    predicted = model.predict(model.train(examples), examples.select("text"), text_col="text").collect()
+    assert {r.text: r.result for r in predicted} == dict(rows)
+
+
 def test_lexicon_expansion_keeps_seeds_and_converges(spark, data_root):
     d = f"{data_root}/sf0.01"
     seeds = {r.term_key: r.polarity for r in clean_lexicon(tables.sentiment_lexicon(spark, d)).collect()}
