@@ -32,10 +32,12 @@ from sentiloom.session import new_work_dir
 
 Transport = Callable[[str, str], tuple[int, str]]
 
+PRODUCT = ("shop_id", "item_id")
 DEFAULT_CONCURRENCY = 64
 MAX_ROWS = 100
-#: Rows that a task makes calls for before its results are stored.
-ROWS_PER_TASK = 2_000
+#: Products that a task fetches, and texts that it has labelled, before its results are stored.
+#: A label is a few bytes and a product up to hundreds of KB.
+ROWS_PER_TASK, TEXTS_PER_TASK = 2_000, 50_000
 #: Products whose pages a task holds before it passes them on.
 PRODUCTS_HELD = 256
 
@@ -125,24 +127,31 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def call_in_waves(rows: DataFrame, call, schema: T.StructType, tasks: int, purpose: str) -> DataFrame:
+def in_key_order(rows: DataFrame, tasks: int, keys) -> DataFrame:
+    """``rows`` in ``tasks`` parts, each with neighbouring keys and in their order."""
+    return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def call_in_waves(rows: DataFrame, call, schema: T.StructType, tasks: int, purpose: str, keys, rows_per_task: int) -> DataFrame:
     """The stored results of ``call`` (a function for ``mapInPandas``) over all ``rows``, with at most ``tasks`` tasks at once.
 
     The rows are stored first and dealt into as many waves as it takes to give a task about
-    ``ROWS_PER_TASK`` rows.  Each wave is a job of its own and is stored before the next one starts.
+    ``rows_per_task`` rows.  Each wave is a job of its own and is stored before the next one starts.
+    A task makes its calls in the order of ``keys``, so whatever answers them can keep what neighbours share;
+    the rows of a very common key are divided among tasks.
     """
     spark = rows.sparkSession
     rows, results = materialize(rows, f"{purpose}-calls"), new_work_dir(spark, purpose)
-    waves = max(1, -(-rows.count() // (tasks * ROWS_PER_TASK)))
+    waves = max(1, -(-rows.count() // (tasks * rows_per_task)))
+    # Row ids over stored files stay the same when a task is repeated.
+    parts = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(waves * tasks, *keys, "_row").drop("_row")
     if waves > 1:
-        # Row ids over stored files stay the same when a task is repeated.
-        wave = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(waves)).cast("int")
-        path = new_work_dir(spark, f"{purpose}-waves")
-        rows.withColumn("_wave", wave).repartition("_wave").write.partitionBy("_wave").parquet(path)
-        dealt = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("_wave", T.IntegerType())])).parquet(path)
+        path, part = new_work_dir(spark, f"{purpose}-waves"), F.spark_partition_id()
+        parts.withColumns({"_task": part % tasks, "_wave": F.floor(part / tasks).cast("int")}).write.partitionBy("_wave").parquet(path)
+        dealt = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("_task", T.IntegerType()), T.StructField("_wave", T.IntegerType())])).parquet(path)
     for n in range(waves):
-        part = rows if waves == 1 else dealt.where(F.col("_wave") == n).drop("_wave")
-        part.repartition(tasks).mapInPandas(call, schema).write.mode("append").parquet(results)
+        wave = parts if waves == 1 else dealt.where(F.col("_wave") == n).repartitionById(tasks, F.col("_task")).drop("_task", "_wave")
+        wave.sortWithinPartitions(*keys).mapInPandas(call, schema).write.mode("append").parquet(results)
     return spark.read.schema(schema).parquet(results)
 
 
@@ -180,8 +189,8 @@ def fetch_first_page(products: DataFrame, transport: Transport, url_template: st
             yield out
 
     if materialized:
-        return call_in_waves(src, fetch, schema, partitions, "first-pages")
-    return src.repartition(partitions).mapInPandas(fetch, schema)
+        return call_in_waves(src, fetch, schema, partitions, "first-pages", PRODUCT, ROWS_PER_TASK)
+    return in_key_order(src, partitions, PRODUCT).mapInPandas(fetch, schema)
 
 
 PAGED = T.StructType([
@@ -237,8 +246,8 @@ def fetch_pages(products: DataFrame, transport: Transport, url_template: str, ma
                 yield out
 
     if materialized:
-        return call_in_waves(src, fetch, PAGED, partitions, "pages")
-    return src.repartition(partitions).mapInPandas(fetch, PAGED)
+        return call_in_waves(src, fetch, PAGED, partitions, "pages", PRODUCT, ROWS_PER_TASK)
+    return in_key_order(src, partitions, PRODUCT).mapInPandas(fetch, PAGED)
 
 
 class ServiceError(RuntimeError):
@@ -283,8 +292,8 @@ def score_with_service(texts: DataFrame, transport: Transport, endpoint: str, on
             yield out
 
     if materialized:
-        return call_in_waves(texts, score, schema, partitions, "service-labels")
-    return texts.repartition(partitions).mapInPandas(score, schema)
+        return call_in_waves(texts, score, schema, partitions, "service-labels", [text_col], TEXTS_PER_TASK)
+    return in_key_order(texts, partitions, [text_col]).mapInPandas(score, schema)
 
 
 def label_distinct_texts(texts: DataFrame, transport: Transport, endpoint: str, on_error: str = "null",

@@ -172,3 +172,27 @@ def test_requested_products_are_stored_and_labelled(spark, tmp_dir):
     assert read_results_csv(spark, f"{tmp_dir}/results").count() == 75
     assert scan_review_csv(spark, f"{tmp_dir}/store").count() == 75
     assert spark.read.json(f"{tmp_dir}/rejects").count() == 1
+
+
+class CallLog:
+    """A made-up endpoint that logs what it is asked for and finds every text good and every page empty."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def __call__(self, method, url):
+        with open(self.log_path, "a", encoding="utf-8") as f:
+            f.write(url + "\n")
+        return 200, "GOOD" if method == "POST" else '{"data":{"ratings":[]}}'
+
+    def calls(self):
+        return open(self.log_path, encoding="utf-8").read().splitlines()
+
+
+def test_texts_are_sent_in_order_and_repeats_one_after_the_other(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(remote, "TEXTS_PER_TASK", 20)
+    log = CallLog(f"{tmp_dir}/calls.log")
+    texts = spark.createDataFrame([(f"t{i * 7 % 30:02}", i) for i in range(90)], "reviewText string, k int")
+    got = remote.score_with_service(texts, log, "e", max_concurrency=1)
+    assert sorted(r.k for r in got.collect()) == list(range(90))
+    assert log.calls() == sorted(f"e?comment=t{i % 30:02}" for i in range(90))
