@@ -196,3 +196,12 @@ def test_texts_are_sent_in_order_and_repeats_one_after_the_other(spark, tmp_dir,
     got = remote.score_with_service(texts, log, "e", max_concurrency=1)
     assert sorted(r.k for r in got.collect()) == list(range(90))
     assert log.calls() == sorted(f"e?comment=t{i % 30:02}" for i in range(90))
+
+
+def test_distinct_texts_are_sent_once_and_in_order(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(remote, "TEXTS_PER_TASK", 7)
+    log = CallLog(f"{tmp_dir}/calls.log")
+    texts = spark.createDataFrame([(f"t{i * 7 % 30:02}",) for i in range(90)], "reviewText string")
+    got = remote.label_distinct_texts(texts, log, "e", max_concurrency=1)
+    assert {tuple(r) for r in got.select("reviewText", "n_rows", "result").collect()} == {(f"t{i:02}", 3, "GOOD") for i in range(30)}
+    assert log.calls() == [f"e?comment=t{i:02}" for i in range(30)]
