@@ -205,3 +205,13 @@ def test_distinct_texts_are_sent_once_and_in_order(spark, tmp_dir, monkeypatch):
     got = remote.label_distinct_texts(texts, log, "e", max_concurrency=1)
     assert {tuple(r) for r in got.select("reviewText", "n_rows", "result").collect()} == {(f"t{i:02}", 3, "GOOD") for i in range(30)}
     assert log.calls() == [f"e?comment=t{i:02}" for i in range(30)]
+
+
+@pytest.mark.parametrize("materialized", [True, False])
+def test_products_are_fetched_in_order(spark, tmp_dir, monkeypatch, materialized):
+    monkeypatch.setattr(remote, "ROWS_PER_TASK", 7)
+    items = [f"{i * 7 % 30:02}" for i in range(30)]
+    for fetch in (remote.fetch_first_page, remote.fetch_pages):
+        log = CallLog(f"{tmp_dir}/{fetch.__name__}.log")
+        assert len(fetch(_products(spark, items), log, "{item_id}?", max_concurrency=1, materialized=materialized).collect()) == 30
+        assert [c.split("?")[0] for c in log.calls()] == sorted(items)
