@@ -3,22 +3,16 @@
 Other readers expect ``{shop_id}_{item_id}.csv`` for a product fetched page by page and ``{shop_id}_{item_id}_2.csv``
 for its single page, with the header ``,reviewText,rate,orderId`` and the row number in the first column.
 
-Spark chooses the names of the files that it writes, so here the tasks write them, one row batch at a
-time.  A file is written under a hidden name of its own for each attempt and moved to its place when it is
-complete.  So readers never see half a file, a repeated task puts the same file there again, and files of other
-products stay as they are.  The folder can be on any store that PyArrow reaches (file, hdfs, s3, gs).
+The files are written as :mod:`sentiloom.sources.product_files` says.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.session import new_work_dir
+from sentiloom.sources.product_files import write_product_files
 from sentiloom.sources.review_csv import CSV_READ_OPTIONS, PRODUCT_FILE, PRODUCT_FILE_COLUMNS
 
 HEADER = ",reviewText,rate,orderId\n"
@@ -30,60 +24,12 @@ def _field(value) -> str:
     return '"' + text.replace('"', '""') + '"' if any(c in text for c in ',"\r\n') else text
 
 
-class _ProductFile:
-    """A file that takes its final name when it is closed."""
-
-    def __init__(self, fs, folder: str, name: str, attempt: int):
-        self.fs, self.hidden, self.path = fs, f"{folder}/.{name}.{attempt}", f"{folder}/{name}"
-        self.name, self.out = name, fs.open_output_stream(self.hidden)
-        self.out.write(HEADER.encode())
-
-    def finish(self) -> None:
-        self.out.close()
-        self.fs.move(self.hidden, self.path)
-
-    def give_up(self) -> None:
-        self.out.close()
-        self.fs.delete_file(self.hidden)
-
-
 def write_flat_product_csv(reviews: DataFrame, path: str) -> DataFrame:
     """Write one file per product and fetch mode in order of row_index; return (file_name, n_rows) of the files written."""
     name = F.concat("shop_id", F.lit("_"), "item_id", F.when(F.col("fetch_mode") == "single", F.lit("_2.csv")).otherwise(F.lit(".csv")))
     rows = reviews.select(name.alias("file_name"), *PRODUCT_FILE_COLUMNS)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        fs, folder = FileSystem.from_uri(path)
-        fs.create_dir(folder)
-        now, count, attempt = None, 0, TaskContext.get().taskAttemptId()
-        try:
-            for batch in batches:
-                done = []
-                for file_name, *fields in zip(*(c.to_pylist() for c in batch.columns)):
-                    if now is None or file_name != now.name:
-                        if now is not None:
-                            now.finish()
-                            done.append((now.name, count))
-                        now, count = None, 0
-                        now = _ProductFile(fs, folder, file_name, attempt)
-                    now.out.write((",".join(map(_field, fields)) + "\n").encode("utf-8", "surrogatepass"))
-                    count += 1
-                yield _written(done)
-            if now is not None:
-                now.finish()
-                last, now = (now.name, count), None
-                yield _written([last])
-        finally:
-            if now is not None:
-                now.give_up()
-
-    def _written(done: list[tuple[str, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([n for n, _ in done], pa.string()), pa.array([k for _, k in done], pa.int64())], names=["file_name", "n_rows"])
-
-    written = (rows.repartition(int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name").sortWithinPartitions("file_name", "row_index")
-             .mapInArrow(write, "file_name string, n_rows long"))
+    written = write_product_files(rows, ["file_name"], "row_index", path, HEADER, lambda name: name, _field)
     log = new_work_dir(reviews.sparkSession, "flat-files")
     written.write.parquet(log)
     return reviews.sparkSession.read.schema(written.schema).parquet(log)

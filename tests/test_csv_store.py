@@ -1,5 +1,7 @@
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sentiloom.sources.review_csv import (
@@ -37,6 +39,19 @@ def test_product_store_round_trip_and_dynamic_replace(spark, tmp_dir):
     assert back.where("shop_id = '7'").count() == len(ODD_TEXTS) + 2
 
 
+def test_tasks_write_whole_product_files(spark, tmp_dir):
+    store = f"{tmp_dir}/store"
+    odd = _reviews(spark, "a/b=1", "50% ^", "paged", ["x"]).unionByName(_reviews(spark, "1", "2", "paged", ["y", None, ""]).withColumn("rate", F.lit("")))
+    write_product_csv(odd, store)
+    files = {os.path.relpath(os.path.join(at, f), store) for at, _, found in os.walk(store) for f in found}
+    assert files == {"fetch_mode=paged/shop_id=a%2Fb%3D1/item_id=50%25 %5E/reviews.csv", "fetch_mode=paged/shop_id=1/item_id=2/reviews.csv"}
+    assert {(r.shop_id, r.item_id, r.reviewText, r.rate) for r in scan_review_csv(spark, store).collect()} == {
+        ("a/b=1", "50% ^", "x", "1"), ("1", "2", "y", ""), ("1", "2", None, "")}
+    open(f"{store}/fetch_mode=paged/shop_id=1/item_id=2/part-0.csv", "w").close()
+    with pytest.raises(Exception, match="another writer"):
+        write_product_csv(odd, store)
+
+
 def test_results_round_trip_and_failed_labelling_keeps_output(spark, tmp_dir):
     out = f"{tmp_dir}/results"
     rows = spark.createDataFrame([(t, "GOOD") for t in ODD_TEXTS], "reviewText string, result string")
