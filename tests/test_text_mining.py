@@ -1,15 +1,17 @@
 """Campaigns, restored diacritics and compound words against plain Python over the stored reviews."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 import regex
 
 from sentiloom.functions.diacritics import bare, is_accented
 from sentiloom.functions.text import fold, words
-from sentiloom.operators.campaigns import copied_review_campaigns
+from sentiloom.operators.campaigns import block_keys, copied_review_campaigns
 from sentiloom.operators.diacritics import restore_diacritics
 from sentiloom.operators.vocabulary import find_compound_words
 from sentiloom.sources import tables
@@ -61,6 +63,16 @@ def test_campaigns_of_made_up_texts(spark, slice_sets):
     assert {tuple(r) for r in copied_review_campaigns(df, slice_sets=slice_sets).collect()} == plain_campaigns(df.collect())
 
 
+def test_linked_word_sets_share_a_block_key():
+    pick, sets = np.random.default_rng(3), []
+    for size in (*range(5, 60), 200, 1000):
+        whole = pick.integers(0, 2**64 - 1, size, dtype=np.uint64)
+        sets += [whole, whole[:math.ceil(size * 0.8)]]  # just similar enough
+    owner, keys = block_keys(np.concatenate(sets), np.array([len(s) for s in sets]), 0.8)
+    for i in range(0, len(sets), 2):
+        assert set(keys[owner == i]) & set(keys[owner == i + 1]), len(sets[i])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_campaigns_of_stored_reviews(spark, data_root, folder):
     reviews = tables.product_reviews(spark, f"{data_root}/{folder}")
