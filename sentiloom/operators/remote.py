@@ -16,6 +16,7 @@ actions never call the service again, and a lost task repeats only its own share
 from __future__ import annotations
 
 import json
+import time
 import urllib.error
 from concurrent.futures import ThreadPoolExecutor
 import urllib.parse
@@ -40,6 +41,8 @@ MAX_ROWS = 100
 ROWS_PER_TASK, TEXTS_PER_TASK = 2_000, 50_000
 #: Products whose pages a task holds before it passes them on.
 PRODUCTS_HELD = 256
+#: A call that takes longer is worth a thread; the calls of each thread before that is judged again.
+QUICK_SECONDS, CALLS_PER_THREAD = 0.002, 20
 
 
 class HttpTransport:
@@ -112,10 +115,22 @@ def calls_per_task(partitions: int, max_concurrency: int) -> int:
 
 
 def _map_calls(fn, items, threads: int) -> list:
-    """``[fn(x) for x in items]``, with up to ``threads`` calls in flight; order is kept."""
-    if threads <= 1 or len(items) <= 1:
-        return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+    """``[fn(x) for x in items]``, with up to ``threads`` calls in flight; order is kept.
+
+    Threads only help with calls that wait.  Quick ones are made one after another, and each slow one
+    is followed by a run of calls at once.
+    """
+    results = []
+    while len(results) < len(items):
+        began = time.monotonic()
+        results.append(fn(items[len(results)]))
+        if threads > 1 and time.monotonic() - began > QUICK_SECONDS:
+            results += _calls_at_once(fn, items[len(results):len(results) + CALLS_PER_THREAD * threads], threads)
+    return results
+
+
+def _calls_at_once(fn, items, threads: int) -> list:
+    with ThreadPoolExecutor(max_workers=threads) as pool:
         return list(pool.map(fn, items))
 
 

@@ -1,5 +1,7 @@
 import json
 import sys
+import threading
+import time
 import urllib.parse
 
 import pytest
@@ -147,6 +149,20 @@ def test_remote_calls_stay_within_the_bound(spark, tmp_dir):
         assert 1 < _max_overlap(log) <= bound
 
 
+def test_only_calls_that_wait_get_threads():
+    def answer_after(seconds):
+        def call(i):
+            time.sleep(seconds)
+            return i, threading.get_ident()
+        return call
+
+    quick = remote._map_calls(lambda i: (i, threading.get_ident()), range(5_000), 8)
+    slow = remote._map_calls(answer_after(0.02), range(60), 8)
+    assert [i for i, _ in quick] == list(range(5_000)) and [i for i, _ in slow] == list(range(60))
+    assert sum(thread == threading.get_ident() for _, thread in quick) > 2_500
+    assert len({thread for _, thread in slow}) > 4
+
+
 def test_large_inputs_are_called_in_waves_within_the_bound(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(remote, "ROWS_PER_TASK", 5)
     products = spark.createDataFrame([("1", str(i % 60)) for i in range(90)], "shop_id string, item_id string")
