@@ -27,7 +27,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiloom.llm.common import read_documents, sieved, stored, texts_of
@@ -65,28 +65,30 @@ def shingle_set(text: str, words: int) -> np.ndarray:
 
 
 def class_signatures(s: np.ndarray, threshold: float) -> np.ndarray:
-    """Hashes of the set's classes, such that linked sets have one in common.
+    """Hashes of some of the set's classes, such that linked sets have one in common.
 
-    Sets of sizes up to ``top`` that link differ in at most ``differ`` elements.  With
-    ``differ + spare + 1`` classes at least ``spare + 1`` are equal, and one of those has
-    elements unless more than ``spare`` are empty; only then do empty classes count too.
+    Sets of sizes up to ``top`` are cut into the same classes, some more than the ``most`` elements in which linked
+    ones differ.  A set and its partners differ in at most ``differ`` elements, and so in as many classes.  Of
+    the classes that they have in common, the one with the most elements is thus among the ``differ + 1`` largest
+    of each set, and the others aren't needed.  Spare classes let these have elements, mostly.
     """
     n, out = len(s), []
+    apart = (1 - threshold) / (1 + threshold)
     band = int(np.floor(np.log(n) / np.log(BAND) + 1e-9))
     for b in count(band):
         if b > band and n / threshold < BAND ** b * (1 - 1e-9):
             break  # no partner can be in this band or a later one
         top = BAND ** (b + 1)
-        differ = int(2 * top * (1 - threshold) / (1 + threshold) + 1e-9)
-        spare = 3 + differ // 3 if differ else 0
-        m = differ + spare + 1
+        most = int(2 * top * apart + 1e-9)
+        differ = min(most, int((n + min(top, n / threshold)) * apart + 1e-6))
+        m = most + (3 + most // 3 if most else 0) + 1
         edges = np.searchsorted(s, np.array([(k << 64) // m for k in range(1, m)], np.uint64))
         starts, ends = np.append(0, edges), np.append(edges, n)
         full = np.flatnonzero(ends > starts)
         mixed = (s ^ (s >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
         sums = np.zeros(m, np.uint64)
         sums[full] = np.add.reduceat(mixed ^ (mixed >> np.uint64(30)), starts[full])
-        kept = full if m - len(full) <= spare else np.arange(m)
+        kept = np.argsort(starts - ends, kind="stable")[:differ + 1]
         keys = sums[kept] + np.uint64(b * 0xD6E8FEB86659FD93 % (1 << 64)) + kept.astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
         out.append(keys ^ (keys >> np.uint64(32)))
     return np.concatenate(out).view(np.int64)
@@ -206,9 +208,10 @@ def likely_regions(blocks: DataFrame, sketches: DataFrame, threshold: float, nea
             at = end
         return pd.DataFrame({"a": keys, "b": keys[label]})[label != np.arange(len(label))]
 
-    shared = (blocks.groupBy("block").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("who"))
-              .where("n > 1").groupBy("n", "low", "who").agg(F.min("block").alias("block")))
-    candidates = stored(blocks.join(stored(shared.select("block", "n", "low"), "shared-blocks"), "block"), "candidates")
+    block = Window.partitionBy("block")
+    met = blocks.select("key", "block", F.count("*").over(block).alias("n"), F.min("key").over(block).alias("low"),
+                        F.sum(F.xxhash64("key").cast("decimal(38,0)")).over(block).alias("who")).where("n > 1")
+    candidates = stored(met.groupBy("n", "low", "who", "key").agg(F.min("block").alias("block")), "candidates")
     small, large = F.col("n") <= block_docs, (F.col("n") > block_docs) & (F.col("key") != F.col("low"))
     tasks = max(1, candidates.where(small).count() // TASK_ROWS)
     likely = (candidates.where(small).join(sketches, "key").groupBy(F.pmod(F.xxhash64("block"), F.lit(tasks)).alias("task"))

@@ -95,6 +95,20 @@ def test_linked_sets_of_very_different_sizes_share_a_signature():
         assert a & b
 
 
+def test_linked_sets_share_one_of_few_signatures():
+    rng = np.random.default_rng(5)
+    for size in (1, 2, 5, 9, 10, 30, 100, 290, 300, 700):
+        for threshold in (0.8, 0.9):
+            for kept in {int(np.ceil(threshold * size)), size}:  # the smallest partner that links, and one of equal size
+                for _ in range(20):
+                    common = int(np.ceil(threshold * (size + kept) / (1 + threshold) - 1e-9))
+                    drawn = rng.integers(0, 2 ** 64, size + kept - common, np.uint64)
+                    a, b = (set(class_signatures(np.sort(s), threshold)) for s in (drawn[:size], drawn[size - common:]))
+                    assert a & b
+    # A set of 300 elements and any partner of its band differ in 33 at most.
+    assert len(class_signatures(np.sort(rng.integers(0, 2 ** 64, 300, np.uint64)), 0.9)) <= 34
+
+
 def plain_removal(texts, min_words):
     """What is left of the texts: a unit stays where it comes first, and runs of repeats go."""
     seen, out = set(), []
