@@ -52,6 +52,24 @@ def test_tasks_write_whole_product_files(spark, tmp_dir):
         write_product_csv(odd, store)
 
 
+def test_tasks_list_many_folders_of_a_store(spark, tmp_dir):
+    most, setting = 4 * spark.sparkContext.defaultParallelism, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    shops = most + 40
+    for shop in range(shops):
+        folder = f"{tmp_dir}/store/fetch_mode=paged/shop_id={shop}/item_id=1"
+        os.makedirs(folder)
+        with open(f"{folder}/reviews.csv", "w") as f:
+            f.write("row_index,reviewText,rate,orderId\n0,fine,5,1\n")
+    before, sc = spark.conf.get(setting), spark.sparkContext
+    sc.setJobGroup("listing", "list the store")
+    rows = scan_review_csv(spark, f"{tmp_dir}/store")
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("listing")]
+    sc.setJobGroup("rows", "read the store")
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= most
+    assert spark.conf.get(setting) == before and rows.count() == shops
+
+
 def test_results_round_trip_and_failed_labelling_keeps_output(spark, tmp_dir):
     out = f"{tmp_dir}/results"
     rows = spark.createDataFrame([(t, "GOOD") for t in ODD_TEXTS], "reviewText string, result string")
