@@ -27,25 +27,29 @@ def _decoded_id(parsed: Column, raw: Column, field: str) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
     as_text = F.try_variant_get(parsed, f"$.{field}", "string")
     source = raw[field]
-    is_integer = kind.rlike("INT$|^DECIMAL|^DOUBLE$") & source.rlike(r"^-?[0-9]+$")
-    value = F.when(kind == "STRING", strings.strip(as_text)).when(is_integer, source)
-    return F.when(F.length(value) > 0, value)
+
+    def value(kind: Column) -> Column:
+        is_integer = kind.rlike("INT$|^DECIMAL|^DOUBLE$") & source.rlike(r"^-?[0-9]+$")
+        return F.when(kind == "STRING", strings.strip(as_text)).when(is_integer, source)
+
+    return strings.once(strings.once(kind, value), lambda v: F.when(F.length(v) > 0, v))
 
 
 def decode_body(value: Column | str) -> Column:
     """struct(shop_id, item_id, error) for one message body; error is null, malformed or missing_id."""
-    v = _c(value)
-    v = strings.strip(v)
-    parsed = strings.whole_json(v)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    raw = F.from_json(v, "struct<shop_id: string, item_id: string>")
-    shop = F.when(is_object, _decoded_id(parsed, raw, "shop_id"))
-    item = F.when(is_object, _decoded_id(parsed, raw, "item_id"))
-    error = (
-        F.when(~is_object, F.lit(MALFORMED))
-        .when(shop.isNull() | item.isNull(), F.lit(MISSING_ID))
-    )
-    return F.struct(shop.alias("shop_id"), item.alias("item_id"), error.alias("error"))
+    def ids(text: Column, parsed: Column) -> Column:
+        is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+        source = F.from_json(text, "struct<shop_id: string, item_id: string>")
+        found = strings.once(source, lambda raw: F.struct(*[_decoded_id(parsed, raw, f).alias(f) for f in ID_FIELDS]))
+        return F.struct(is_object.alias("is_object"), F.when(is_object, found).alias("found"))
+
+    def result(d: Column) -> Column:
+        shop, item = (d["found"][f] for f in ID_FIELDS)
+        error = F.when(~d["is_object"], F.lit(MALFORMED)).when(shop.isNull() | item.isNull(), F.lit(MISSING_ID))
+        return F.struct(shop.alias("shop_id"), item.alias("item_id"), error.alias("error"))
+
+    decoded = strings.once(strings.strip(_c(value)), lambda text: strings.once(strings.whole_json(text), lambda parsed: ids(text, parsed)))
+    return strings.once(decoded, result)
 
 
 def encode_request(shop_id: Column | str, item_id: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def strip(col: Column | str) -> Column:
     """Remove leading and trailing white space."""
     return F.trim(_c(col), F.lit(WHITE_SPACE))
@@ -57,6 +64,8 @@ def whole_json(text: Column) -> Column:
     A parser stops after the first value and never sees what follows.  So the text is parsed
     as the first element of an array whose second one is a mark that the text can't contain.
     """
-    mark = F.sha2(text, 256)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(parsed, "$[1]", "string") == mark, F.try_variant_get(parsed, "$[0]", "variant"))
+    def first(mark: Column) -> Column:
+        parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+        return once(parsed, lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == mark, F.try_variant_get(p, "$[0]", "variant")))
+
+    return once(F.sha2(text, 256), first)

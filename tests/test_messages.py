@@ -40,3 +40,9 @@ def test_encode_round_trips_ids_exactly(spark):
     for (s, i), r in zip(rows, df.select(encode_request("shop_id", "item_id").alias("v")).collect()):
         assert "\n" not in r.v
         assert json.loads(r.v) == {"shop_id": s, "item_id": i}
+
+
+def test_each_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([(1, "{}")], "message_id long, value string")
+    decoded = messages.select("message_id", decode_body("value").alias("d")).select("message_id", "d.shop_id", "d.item_id", "d.error")
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
