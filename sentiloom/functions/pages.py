@@ -37,12 +37,8 @@ def raw_ratings(body: Column | str) -> Column:
 
 
 def _complete(element: Column) -> Column:
-    keys = F.json_object_keys(element)
-    checks = [F.array_contains(keys, k) for k in REQUIRED_KEYS]
-    out = keys.isNotNull()
-    for c in checks:
-        out = out & c
-    return out
+    found = F.array_intersect(F.json_object_keys(element), F.array(*map(F.lit, REQUIRED_KEYS)))
+    return F.coalesce(F.array_size(found) == len(REQUIRED_KEYS), F.lit(False))
 
 
 def page_status(ratings: Column) -> Column:
@@ -56,14 +52,19 @@ def page_status(ratings: Column) -> Column:
     )
 
 
-def with_page_status(df, body_col: str = "body", keep_ratings: bool = False):
+def with_page_status(df, body_col: str = "body"):
     """Add ``status`` and ``n_ratings`` (array length if ok, 0 if empty, null on error)."""
-    out = df.withColumn("_ratings", raw_ratings(body_col)).withColumn("status", page_status(F.col("_ratings")))
-    out = out.withColumn(
-        "n_ratings",
-        F.when(F.col("status") == OK, F.size("_ratings")).when(F.col("status") == EMPTY, F.lit(0)).cast("int"),
-    )
-    return out if keep_ratings else out.drop("_ratings")
+    page = strings.once(raw_ratings(body_col), lambda ratings: F.struct(
+        page_status(ratings).alias("status"), F.array_size(ratings).alias("n")))
+    return df.withColumn("_page", page).withColumns({
+        "status": F.col("_page.status"),
+        "n_ratings": F.when(F.col("_page.status") != ERROR, F.col("_page.n")),
+    }).drop("_page")
+
+
+def ok_ratings(body: Column | str) -> Column:
+    """The raw JSON text of each rating of an ok page; null for any other page."""
+    return strings.once(raw_ratings(body), lambda ratings: F.when(page_status(ratings) == OK, ratings))
 
 
 def rating_fields(raw: Column) -> Column:

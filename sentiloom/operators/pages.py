@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiloom.functions.pages import OK, rating_fields, with_page_status
+from sentiloom.functions.pages import OK, ok_ratings, rating_fields, with_page_status
 
 PRODUCT = ("shop_id", "item_id")
 PAGE_KEY = ("shop_id", "item_id", "request_offset")
@@ -48,8 +48,7 @@ def flatten_ratings(pages: DataFrame, keep=("fetch_id", "shop_id", "item_id", "r
 
     comment -> reviewText, rating -> rate, orderid -> orderId; numbers keep their JSON text.
     """
-    checked = with_page_status(pages, keep_ratings=True).where(F.col("status") == OK)
-    exploded = checked.select(*keep, F.posexplode("_ratings").alias("pos", "raw"))
+    exploded = pages.select(*keep, F.posexplode(ok_ratings("body")).alias("pos", "raw"))
     return exploded.withColumn("r", rating_fields(F.col("raw"))).select(
         *keep[:1], F.col("pos").cast("int").alias("pos"), *keep[1:],
         F.col("r.comment").alias("reviewText"),

@@ -109,3 +109,10 @@ def test_offset_anomalies(spark):
     ]
     got = {(r.item_id, r.request_offset, r.kind) for r in pages.page_offset_anomalies(_stored(spark, rows)).collect()}
     assert got == {("overlap", 1, "gap_or_overlap"), ("late", 5, "first_not_zero"), ("changed", 0, "refetch_changed")}
+
+
+def test_each_page_is_parsed_once(spark):
+    import datetime
+    stored = _stored(spark, [(1, "7", "2", 0, 200, _page(2), datetime.datetime(2026, 1, 1))])
+    for result in (pages.flatten_ratings(stored), pages.validate_pages(stored)):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
