@@ -2,7 +2,9 @@
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from sentiloom.operators.lexicon import LexiconScorer
 from sentiloom.operators.pages import rebuilt_reviews
 from sentiloom.operators.remote import page_outcome
 from sentiloom.operators.sentiment import sample_reviews_per_label
+from sentiloom.operators.typical_reviews import pick_typical_reviews
 from sentiloom.plans import store_reports as st
 from sentiloom.sources import tables
 from sentiloom.sources.review_csv import scan_review_csv
@@ -80,6 +83,14 @@ def test_typical_reviews(spark, data_root, scale):
     assert got == want
 
 
+def test_words_of_typical_reviews_are_not_shuffled(spark):
+    reviews = spark.createDataFrame([("1", "2", "one two three four five")], "shop_id string, item_id string, reviewText string")
+    lexicon = spark.createDataFrame([("one", 1, "en", datetime(2026, 1, 1))], tables.SENTIMENT_LEXICON)
+    plan = pick_typical_reviews(reviews, LexiconScorer(lexicon))._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"hashpartitioning\(.*", plan)
+    assert shuffled and not any("word#" in by for by in shuffled)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_rebuilt_reviews(spark, data_root, scale, monkeypatch):
     monkeypatch.setattr("sentiloom.operators.pages.PLACES_TOGETHER", 7)
